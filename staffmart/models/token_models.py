@@ -1,0 +1,42 @@
+"""Linear models over :mod:`~staffmart.models.features`, trained by Spark MLlib on all records."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import Column, DataFrame
+
+from staffmart.errors import SourceError
+from staffmart.models.features import TokenFeatures
+
+
+@dataclass(frozen=True)
+class TokenModel:
+    """A fitted model, with the features and the number of records that it learned from."""
+
+    features: TokenFeatures
+    fitted: LogisticRegressionModel | LinearRegressionModel
+    training_records: int
+
+    @classmethod
+    def fit(
+        cls,
+        estimator: LogisticRegression | LinearRegression,
+        training: DataFrame,
+        attributes: Sequence[str],
+        label: Column,
+        penalty: float,
+    ) -> "TokenModel":
+        """Train with a ridge ``penalty`` that is fixed in total, so it only shrinks rare tokens."""
+        records = training.count()
+        if not records:
+            raise SourceError("there are no labelled records to learn from")
+        features = TokenFeatures.fit(training, attributes)
+        examples = features.encode(training).select("features", label.cast("double").alias("label"))
+        settings = {estimator.regParam: penalty / records, estimator.standardization: False}
+        return cls(features, estimator.fit(examples, settings), records)
+
+    def score(self, records: DataFrame) -> DataFrame:
+        """Add ``tokens``, ``prediction`` and, for a classifier, the ``probability`` vector."""
+        return self.fitted.transform(self.features.encode(records))

@@ -1,0 +1,63 @@
+"""A Parquet table cut into hash buckets, so that an update rewrites only the buckets it touches."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staffmart.operators.joins import lookup_join
+from staffmart.runtime import pin
+from staffmart.sources import filesystem
+from staffmart.sources.parquet import replace_partitions
+
+BUCKET = "bucket"
+
+_BUCKET_COUNT_NOTE = "_BUCKETS"
+
+
+class BucketedTable:
+    """Rows of a given schema in folders by the hash of ``key``. A new path is an empty table.
+
+    The number of buckets is fixed when the table is made; the default is one per core.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, buckets: int | None = None
+    ):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.key = key
+        note = f"{path}/{_BUCKET_COUNT_NOTE}"
+        fixed = filesystem.read_note(spark, note)
+        self.buckets = int(fixed or buckets or spark.sparkContext.defaultParallelism)
+        if not fixed:
+            filesystem.write_note(spark, note, str(self.buckets))
+
+    def bucket(self) -> Column:
+        """The bucket that a row belongs in."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int").alias(BUCKET)
+
+    def buckets_of(self, rows: DataFrame) -> dict[int, int]:
+        """The buckets that ``rows`` fall in, with the number of rows for each."""
+        return dict(rows.groupBy(self.bucket()).count().collect())
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some buckets, in which case the other folders are not scanned."""
+        rows = self.spark.read.schema(f"{self.schema}, {BUCKET} int").parquet(self.path)
+        chosen = rows if buckets is None else rows.where(F.col(BUCKET).isin(list(buckets)))
+        return chosen.drop(BUCKET)
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the buckets that they fall in."""
+        replace_partitions(rows.select("*", self.bucket()), self.path, BUCKET)
+
+    def replace_keys(self, rows: DataFrame) -> int:
+        """Put ``rows`` in the place of all stored rows with one of their keys; return how many."""
+        rows = pin(rows)
+        touched = self.buckets_of(rows)
+        if touched:
+            keys = rows.select(self.key).distinct()
+            kept = lookup_join(self.read(touched), keys, [self.key], "left_anti")
+            self.rewrite(kept.unionByName(rows))
+        return sum(touched.values())
