@@ -48,9 +48,8 @@ def record_positions(header_line: Column | str) -> Column:
 
 def record_fields(fields: str, positions: str) -> dict[str, Column]:
     """The text of each record column in a line, given its file's :func:`record_positions`."""
-    return {
-        name: F.get(fields, F.col(positions)[index] - 1) for index, name in enumerate(RECORD_COLUMNS)
-    }
+    places = F.col(positions)
+    return {name: F.get(fields, places[index] - 1) for index, name in enumerate(RECORD_COLUMNS)}
 
 
 def typed_record(fields: str, positions: str) -> list[Column]:

@@ -56,7 +56,7 @@ def csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the loadable CSV files as a typed record, with the id of its file."""
     source = _restored_delivery(spark, data_dir)
     files = csv_files.list_files(spark, source)
-    delivery.report_refused(delivery.judge_files(files))
+    delivery.report_refused(delivery.assess_files(files))
     records = csv_files.read_records(spark, source, files)
     return records.withColumn("file_id", restored_file_id("file_id"))
 

@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def assess_files(files: DataFrame) -> DataFrame:
     """Give each listed file a verdict: no_header, missing_columns, no_rows or ok."""
     absent = {name: F.col("positions")[index] == 0 for index, name in enumerate(RECORD_COLUMNS)}
     verdict = (
@@ -54,8 +54,8 @@ def report_refused(verdicts: DataFrame) -> None:
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Judge the listed files, report the refused ones, and fail if none can be loaded."""
-    verdicts = pin(judge_files(files))
+    """Assess the listed files, report the refused ones, and fail if none can be loaded."""
+    verdicts = pin(assess_files(files))
     report_refused(verdicts)
     if verdicts.where(F.col("verdict") == "ok").isEmpty():
         raise SourceError("no delivered file has both a complete header and data")
@@ -96,7 +96,7 @@ def infer_schemas(landing: Landing) -> DataFrame:
     )
 
 
-def judge_lines(landing: Landing) -> DataFrame:
+def assess_lines(landing: Landing) -> DataFrame:
     """The data lines of loadable files, split into ``fields``, with the ``reason`` of any fault."""
     layouts = csv_files.record_layouts(landing.files).select(
         "file_id", "header_line", "positions", F.size(split_fields("header_line")).alias("width")
@@ -123,9 +123,9 @@ def quarantine_lines(landing: Landing, root: str) -> Sorted:
     """Store the lines that a tolerant read would pad, cut or null apart from the typed others."""
     faulty = F.col("reason").isNotNull()
     line_columns = ("line_id", "file_id", "reason", "line_text")
-    judged = (
-        judge_lines(landing)
+    assessed = (
+        assess_lines(landing)
         .withColumn("line_text", F.when(faulty, F.col("line_text")))
         .select(*line_columns, *typed_record("fields", "positions"))
     )
-    return set_aside(judged, faulty, root, ("line_id", "file_id", *RECORD_COLUMNS), line_columns)
+    return set_aside(assessed, faulty, root, ("line_id", "file_id", *RECORD_COLUMNS), line_columns)

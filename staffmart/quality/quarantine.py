@@ -1,4 +1,4 @@
-"""Parting judged rows into accepted and quarantined ones, with proof that none was lost."""
+"""Parting assessed rows into accepted and quarantined ones, with proof that none was lost."""
 
 import logging
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ class Sorted(NamedTuple):
 
 
 def set_aside(
-    judged: DataFrame,
+    assessed: DataFrame,
     faulty: Column,
     root: str,
     accepted_columns: Sequence[Column | str],
@@ -30,17 +30,17 @@ def set_aside(
 ) -> Sorted:
     """Replace ``root/accepted`` and ``root/quarantined``. ``faulty`` must never be null."""
     sides = {
-        "accepted": judged.where(~faulty).select(*accepted_columns),
-        "quarantined": judged.where(faulty).select(*quarantined_columns),
+        "accepted": assessed.where(~faulty).select(*accepted_columns),
+        "quarantined": assessed.where(faulty).select(*quarantined_columns),
     }
 
     def store(side: str) -> DataFrame:
         return overwrite_and_read(sides[side], f"{root}/{side}")
 
-    with cached(judged):
-        stored = Sorted(*run_together(judged.sparkSession, store, sides))
-        counts = row_counts({"judged": judged, **stored._asdict()})
+    with cached(assessed):
+        stored = Sorted(*run_together(assessed.sparkSession, store, sides))
+        counts = row_counts({"assessed": assessed, **stored._asdict()})
     stored_rows = counts["accepted"] + counts["quarantined"]
-    require_equal(f"rows stored under {root}", counts["judged"], stored_rows)
+    require_equal(f"rows stored under {root}", counts["assessed"], stored_rows)
     log.info("accepted %(accepted)d and quarantined %(quarantined)d rows", counts)
     return stored

@@ -40,8 +40,8 @@ def broken_rules() -> Column:
 
 def quarantine_records(records: DataFrame, root: str) -> Sorted:
     """Store the records that break a rule, with all their ``reasons``, apart from the others."""
-    judged = records.withColumn("reasons", broken_rules())
-    return set_aside(judged, F.col("reasons") != "", root, records.columns, judged.columns)
+    assessed = records.withColumn("reasons", broken_rules())
+    return set_aside(assessed, F.col("reasons") != "", root, records.columns, assessed.columns)
 
 
 def cleaning_summary(raw: DataFrame) -> DataFrame:
@@ -51,9 +51,11 @@ def cleaning_summary(raw: DataFrame) -> DataFrame:
     or NaN, and satisfaction is known or null. One bit for each of these six kinds lets a single
     shuffle count the distinct records both before and after the fill.
     """
-    productivity = F.col("productivity_change_pct")
-    kind = F.when(productivity.isNull(), 0b000100).when(F.isnan(productivity), 0b010000).otherwise(1)
-    kind *= F.when(F.isnull("job_satisfaction"), 2).otherwise(1)
+    kind = (
+        F.when(F.isnull("productivity_change_pct"), 0b000100)
+        .when(F.isnan("productivity_change_pct"), 0b010000)
+        .otherwise(0b000001)
+    ) * F.when(F.isnull("job_satisfaction"), 0b10).otherwise(0b01)
     any_kind, productivity_gaps, satisfaction_gaps = 0b111111, 0b111100, 0b101010
 
     def records_of(kinds: int) -> Column:
@@ -81,7 +83,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """Gaps, exact distinct counts, ranges and text lengths of a table of text and numbers."""
 
     def cell(number: int, name: str, kind: str) -> Column:
-        text, amount = (F.col(name), F.lit(None)) if kind == "string" else (F.lit(None), F.col(name))
+        value, nothing = F.col(name), F.lit(None)
+        text, amount = (value, nothing) if kind == "string" else (nothing, value)
         return F.struct(
             F.lit(number).alias("column_no"),
             text.cast("string").alias("text"),

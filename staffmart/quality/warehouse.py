@@ -16,7 +16,7 @@ from staffmart.sources.warehouse import Warehouse, conform
 
 
 def audit_folders(store: StarStore, *, strict: bool = False) -> DataFrame:
-    """The state, rows and Parquet files of each table. If ``strict``, fail unless all are usable."""
+    """The state, rows and Parquet files of each table. If ``strict``, all must be usable."""
     if strict:
         store.require_complete()
     folders = {name: store.inspect(name) for name in STAR_TABLE_NAMES}

@@ -67,13 +67,14 @@ def status_association(records: DataFrame) -> DataFrame:
     smaller_side = F.least("values", "statuses")
     chi_square = F.when(smaller_side > 1, F.sum(sum(map(deviation, JOB_STATUSES))))
     freedom = F.when(smaller_side > 1, (F.col("values") - 1) * (F.col("statuses") - 1))
+    cramers_v = F.sqrt(F.try_divide(chi_square, F.col("records") * (smaller_side - 1)))
     figures = (
         observed.join(F.broadcast(margins), "attribute")
         .groupBy("attribute", "records", "values", "statuses")
         .agg(
             chi_square.alias("chi_square"),
             freedom.alias("degrees_of_freedom"),
-            F.sqrt(F.try_divide(chi_square, F.col("records") * (smaller_side - 1))).alias("cramers_v"),
+            cramers_v.alias("cramers_v"),
         )
         .drop("values", "statuses")
     )

@@ -21,7 +21,8 @@ def avg_salary_by_industry(cleaned: DataFrame) -> DataFrame:
 
 def avg_productivity_by_industry(cleaned: DataFrame) -> DataFrame:
     """Mean productivity change. Cleaning has set unknown changes to 0, so they count."""
-    return cleaned.groupBy("industry").agg(F.avg("productivity_change_pct").alias("avg_productivity"))
+    mean = F.avg("productivity_change_pct")
+    return cleaned.groupBy("industry").agg(mean.alias("avg_productivity"))
 
 
 def top_industries(cleaned: DataFrame, size: int = 20) -> DataFrame:

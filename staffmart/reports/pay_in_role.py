@@ -31,8 +31,8 @@ def rank_in_role(records: DataFrame) -> DataFrame:
         (F.col("total") - at_or_below + 1).alias("pay_rank"),
         (at_or_below / F.col("total")).alias("share_at_or_below"),
     )
-    placed = lookup_join(lookup_join(salaries, medians, ["job_role"]), places, ["job_role", _SALARY])
-    return placed.select(
+    with_medians = lookup_join(salaries, medians, ["job_role"])
+    return lookup_join(with_medians, places, ["job_role", _SALARY]).select(
         *salaries.columns,
         "pay_rank",
         "share_at_or_below",
@@ -52,8 +52,8 @@ def outliers(records: DataFrame, fence: float = 3.0, min_records: int = 20) -> D
     salary, q1, q3 = F.col(_SALARY), F.col("q1"), F.col("q3")
     reach = (q3 - q1) * fence
     side = F.when(salary < q1 - reach, "low").when(salary > q3 + reach, "high")
-    judged = lookup_join(salaries, pin(quartiles), ["job_role"], "inner").withColumn("side", side)
-    return judged.dropna(subset="side")
+    assessed = lookup_join(salaries, pin(quartiles), ["job_role"], "inner").withColumn("side", side)
+    return assessed.dropna(subset="side")
 
 
 def usual_salaries(records: DataFrame) -> DataFrame:

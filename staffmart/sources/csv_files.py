@@ -22,7 +22,9 @@ Paths = str | Sequence[str]
 _DIALECT = {"header": True, "escape": '"', "recursiveFileLookup": True}
 
 
-def read_csv(spark: SparkSession, paths: Paths, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: Paths, schema: StructType | str | None = None
+) -> DataFrame:
     """Headed CSV files of one layout, with any columns. Types are inferred unless given."""
     return spark.read.csv(paths, schema=schema, inferSchema=schema is None, **_DIALECT)
 

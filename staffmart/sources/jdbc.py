@@ -17,6 +17,7 @@ from staffmart.sources.warehouse import DEFAULT_NAMESPACE, checked_namespace
 URL_SETTING = "spark.staffmart.jdbc.url"
 
 _NUMBER_TYPES = {"int": "INTEGER", "double": "DOUBLE PRECISION"}
+_DERBY_WITHOUT_LOG_FILE = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
 _DERBY_DATABASE_DROPPED = "08006"
 
 
@@ -191,7 +192,7 @@ def session_database(spark: SparkSession) -> Iterator[str]:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise SetupError(f"set {URL_SETTING} to a database that all executors can reach")
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    java.lang.System.setProperty(*_DERBY_WITHOUT_LOG_FILE)
     url = f"jdbc:derby:memory:staffmart_{uuid.uuid4().hex}"
     java.sql.DriverManager.getConnection(f"{url};create=true").close()
     try:

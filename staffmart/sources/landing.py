@@ -17,7 +17,7 @@ _MAX_PART_LINES = 1_000_000
 
 @dataclass(frozen=True)
 class Landing:
-    """``files`` has file_id, file_name and header_line; ``lines`` has line_id, file_id, line_text."""
+    """``files`` (file_id, file_name, header_line) and ``lines`` (line_id, file_id, line_text)."""
 
     files: DataFrame
     lines: DataFrame
@@ -63,11 +63,11 @@ class Landing:
         A long file becomes several parts that each start with its header, so that no task has to
         write a whole file. Every line is in exactly one part.
         """
-        spark = self.files.sparkSession
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
         sizes = self.lines.groupBy("file_id").count()
         files = pin(self.files.join(sizes, "file_id", "left").fillna({"count": 1}))
-        per_core = (files.agg(F.sum("count")).first()[0] or 0) // spark.sparkContext.defaultParallelism
-        part_lines = min(max(per_core // 2, _MIN_PART_LINES), _MAX_PART_LINES)
+        all_lines = files.agg(F.sum("count")).first()[0] or 0
+        part_lines = min(max(all_lines // (2 * cores), _MIN_PART_LINES), _MAX_PART_LINES)
         files = files.withColumn("parts", F.ceil(F.col("count") / part_lines))
 
         headers = files.select(

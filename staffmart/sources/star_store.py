@@ -1,6 +1,7 @@
 """The stored star: one Parquet folder per table under a common root."""
 
 import logging
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
@@ -73,13 +74,15 @@ class StarStore:
     ) -> None:
         """Replace several tables. They are separate writes, not one transaction.
 
-        Tables are marked with ``run_id`` as they are finished, and a restart under the same id
-        writes only the rest. They are written side by side, unless there is an ``after_table``
-        hook: then they go one by one, and an error in the hook stops the run there.
+        Each finished table is marked with the id of the run, which shows up a star that is half
+        old and half new, and lets a restart under the same ``run_id`` write only the rest.
+        Tables are written side by side, unless there is an ``after_table`` hook: then they go one
+        by one, and an error in the hook stops the run there.
         """
+        run_id = run_id or uuid.uuid4().hex
 
         def store(name: str) -> None:
-            if run_id is not None and self.run_id(name) == run_id:
+            if self.run_id(name) == run_id:
                 log.info("%s is already stored by run %s", name, run_id)
             else:
                 self.write(name, tables[name], max_files, run_id)

@@ -8,15 +8,15 @@ from staffmart.operators.cleaning import drop_duplicate_rows
 from staffmart.schema import CHANGE_COLUMNS, COLUMN_TYPES, RECORD_COLUMNS, SNAPSHOT_COLUMNS
 
 
-def _read(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str]) -> DataFrame:
-    """Select by name, so that a missing column fails instead of reading as nulls."""
+def read_typed(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The named columns of a Parquet table. A missing one fails instead of reading as nulls."""
     typed = (f"CAST({name} AS {COLUMN_TYPES[name]}) AS {name}" for name in columns)
-    return spark.read.parquet(f"{data_dir}/{table}.parquet").selectExpr(*typed)
+    return spark.read.parquet(path).selectExpr(*typed)
 
 
 def raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One full extract: typed, but with repeats and gaps."""
-    return _read(spark, data_dir, "workforce_records", RECORD_COLUMNS)
+    return read_typed(spark, f"{data_dir}/workforce_records.parquet", RECORD_COLUMNS)
 
 
 def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +26,9 @@ def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily full extracts: records under a ``snapshot_date``."""
-    return _read(spark, data_dir, "workforce_snapshots", SNAPSHOT_COLUMNS)
+    return read_typed(spark, f"{data_dir}/workforce_snapshots.parquet", SNAPSHOT_COLUMNS)
 
 
 def raw_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed: inserts, updates and deletes, some late and some delivered twice."""
-    return _read(spark, data_dir, "workforce_changes", CHANGE_COLUMNS)
+    return read_typed(spark, f"{data_dir}/workforce_changes.parquet", CHANGE_COLUMNS)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from staffmart.operators.cleaning import enrich_distinct
 from staffmart.operators.star import fact_table
-from staffmart.quality.delivery import judge_files, report_refused
+from staffmart.quality.delivery import assess_files, report_refused
 from staffmart.runtime import cached, run_together
 from staffmart.schema import FACT_TABLE, RECORD_COLUMNS, STAR_TABLES, TableSpec, ddl
 from staffmart.sources import csv_files
@@ -32,7 +32,7 @@ class CsvToStar(StreamJob):
         if not paths:
             return
         files = csv_files.list_files(self.spark, paths)
-        report_refused(judge_files(files))
+        report_refused(assess_files(files))
         with cached(csv_files.read_records(self.spark, paths, files).drop("file_id")) as records:
             unseen = self.table(_SEEN_RECORDS).add_unseen(records, batch_id)
 

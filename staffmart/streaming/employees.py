@@ -40,8 +40,8 @@ class ReplacementAlerts(StreamJob):
     """An alert for each change that turns an employee's job from another status to replaced.
 
     A late change can land between any two earlier ones, so all statuses are kept, and a batch
-    judges the employees it names afresh. The alert table has a row for every change to a replaced
-    job; withdrawing an alert clears its ``raised`` flag.
+    looks afresh at the employees it names. The alert table has a row for every change to a
+    replaced job; withdrawing an alert clears its ``raised`` flag.
     """
 
     def stream(self) -> DataFrame:

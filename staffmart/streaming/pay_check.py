@@ -11,6 +11,7 @@ from staffmart.schema import CHANGE_COLUMNS, ddl
 from staffmart.sources.batch_log import BatchLog
 from staffmart.streaming.job import StreamJob
 
+_BENCHMARK = "usual_salaries"
 _CHECKED_COLUMNS = ("change_id", "employee_id", "job_role", "salary_after_ai")
 
 
@@ -19,9 +20,10 @@ class PayCheck(StreamJob):
 
     tolerated_ratio = 2
 
-    def set_benchmark(self, records: DataFrame) -> None:
+    @staticmethod
+    def store_benchmark(records: DataFrame, root: str) -> None:
         """Take the usual salaries from an extract's distinct records. Needed before a first run."""
-        usual_salaries(records).write.parquet(self._benchmark_path(), mode="overwrite")
+        usual_salaries(records).write.parquet(f"{root}/{_BENCHMARK}", mode="overwrite")
 
     def stream(self) -> DataFrame:
         changes = upserts(self._parquet_feed(CHANGE_COLUMNS))
@@ -34,19 +36,16 @@ class PayCheck(StreamJob):
             .when(salary < usual / self.tolerated_ratio, "low")
             .when(salary > usual * self.tolerated_ratio, "high")
         )
-        benchmark = self.spark.read.parquet(self._benchmark_path())
-        judged = lookup_join(batch, benchmark, ["job_role"]).withColumn("finding", finding)
+        benchmark = self.spark.read.parquet(f"{self.root}/{_BENCHMARK}")
+        assessed = lookup_join(batch, benchmark, ["job_role"]).withColumn("finding", finding)
         # A repeat is told by its id, since the benchmark may have changed between deliveries.
         diverted = self._doubtful().before(batch_id).select("change_id")
-        doubtful = judged.dropna(subset="finding").distinct()
+        doubtful = assessed.dropna(subset="finding").distinct()
         self._doubtful().put(doubtful.join(diverted, "change_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self._doubtful().read()
 
-    def _benchmark_path(self) -> str:
-        return f"{self.root}/usual_salaries"
-
     def _doubtful(self) -> BatchLog:
         schema = f"{ddl(_CHECKED_COLUMNS)}, usual_salary double, finding string"
         return BatchLog(self.spark, f"{self.root}/doubtful_changes", schema)

@@ -60,5 +60,5 @@ def stream_replacement_alerts(spark: SparkSession, data_dir: str, batches: int =
 def stream_pay_check(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The changes whose salary is far from what their role earns in the full extract."""
     job = PayCheck(spark, *_new_folders(spark))
-    job.set_benchmark(distinct_records(spark, data_dir))
+    job.store_benchmark(distinct_records(spark, data_dir), job.root)
     return job.backfill(_arriving_changes(spark, data_dir, batches))
