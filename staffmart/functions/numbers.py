@@ -40,6 +40,13 @@ def change_percent(before: Column | str, after: Column | str) -> Column:
     return F.try_divide(change(before, after), as_column(before)) * 100
 
 
+def binary_parts(value: Column | str) -> tuple[Column, Column]:
+    """Whole numbers m and e for which a finite double is exactly m * 2**e."""
+    # A bit to spare, in case the logarithm errs upward. No double is finer than 2**-1074.
+    exponent = F.greatest(F.floor(F.log2(F.abs(value))) - 53, F.lit(-1074))
+    return (as_column(value) / F.pow(2.0, exponent)).cast("bigint"), exponent
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

@@ -12,8 +12,8 @@ from staffmart.operators.changes import CHANGE_ORDER, is_delete
 def status_counts_by_run(changes: DataFrame, run_time: timedelta = timedelta(hours=6)) -> DataFrame:
     """The employees per job status at each run. There is a run on every date with an arrival.
 
-    Employees are never expanded to every run. Each holds a status over a span of runs; equal spans
-    are counted first, and only those counts are spread over their runs.
+    Employees are never expanded to every run. Each enters a status at one run and leaves it at a
+    later one, and the counts are running sums of these steps. All windows hold one row per run.
     """
     arrival_date = F.col("arrived_at").cast("date")
     runs = Calendar.of(changes, arrival_date)
@@ -29,18 +29,24 @@ def status_counts_by_run(changes: DataFrame, run_time: timedelta = timedelta(hou
     )
 
     by_run = Window.partitionBy("employee_id").orderBy("first_run")
-    spans = (
-        news.select(
-            "first_run",
-            (F.lead("first_run", default=len(runs)).over(by_run) - 1).alias("last_run"),
-            F.max("change").over(by_run).alias("latest"),
-        )
-        .where(~F.col("latest.deleted"))
-        .groupBy("first_run", "last_run", F.col("latest.job_status").alias("job_status"))
-        .count()
+    spans = news.select(
+        "first_run",
+        F.lead("first_run", default=len(runs)).over(by_run).alias("end_run"),
+        F.max("change").over(by_run).alias("latest"),
     )
+    counts = _count_spans(spans.where(~F.col("latest.deleted")).select("*", "latest.job_status"))
+    return counts.select(runs.date_of("run").alias("run_date"), "job_status", "employees")
+
+
+def _count_spans(spans: DataFrame) -> DataFrame:
+    """Per job status and ``run``, the spans that have begun and not ended, where there are any."""
+    steps = F.stack(F.lit(2), "first_run", F.lit(1), "end_run", F.lit(-1)).alias("run", "step")
+    by_run = Window.partitionBy("job_status").orderBy("run")
     return (
-        spans.withColumn("run", F.explode(F.sequence("first_run", "last_run")))
-        .groupBy(runs.date_of("run").alias("run_date"), "job_status")
-        .agg(F.sum("count").alias("employees"))
+        spans.select("job_status", steps)
+        .groupBy("job_status", "run")
+        .agg(F.sum("step").alias("step"))
+        .withColumns({"employees": F.sum("step").over(by_run), "until": F.lead("run").over(by_run)})
+        .where(F.col("employees") > 0)
+        .withColumn("run", F.explode(F.sequence("run", F.col("until") - 1)))
     )

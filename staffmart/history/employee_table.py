@@ -10,7 +10,7 @@ from staffmart.operators.changes import CHANGE_ORDER, latest_changes
 from staffmart.operators.cleaning import enrich, enrich_distinct
 from staffmart.runtime import pin
 from staffmart.schema import COLUMN_TYPES, FACT_TABLE, ddl
-from staffmart.sources.bucketed_table import BucketedTable
+from staffmart.sources.layered_table import LayeredTable
 
 
 class EmployeeTable:
@@ -21,48 +21,58 @@ class EmployeeTable:
     changes are batched, delayed or repeated.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Sequence[str], buckets: int | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]):
         self.columns = tuple(columns)
         schema = f"{ddl((*columns, *CHANGE_ORDER))}, deleted boolean"
-        self.storage = BucketedTable(spark, path, schema, "employee_id", buckets)
+        self.storage = LayeredTable(spark, path, schema, "employee_id")
+
+    def require_new(self) -> None:
+        if self.storage.next_layer() > 0:
+            raise SetupError(f"the table at {self.storage.path} is already loaded")
 
     def load(self, rows: DataFrame) -> None:
         """Fill a new table from a full extract. Ids may repeat or be null; any change is newer."""
-        if self.storage.read().inputFiles():
-            raise SetupError(f"the table at {self.storage.path} is already loaded")
+        self.require_new()
         no_change = {name: F.lit(None).cast(COLUMN_TYPES[name]) for name in CHANGE_ORDER}
-        self.storage.rewrite(
+        self.storage.replace_keys(
             rows.select(*self.columns).withColumns(no_change | {"deleted": F.lit(False)})
         )
 
-    def merge(self, changes: DataFrame) -> int:
-        """Let each id's latest change replace or delete all its rows; return the ids changed.
-
-        Only the buckets of the ids in ``changes`` are read, and only those that change are written.
-        """
+    def updates_from(self, changes: DataFrame) -> DataFrame:
+        """The row or ``deleted`` marker of each id whose latest change is not yet in the table."""
         details = [name for name in self.columns if name != "employee_id"]
         latest = pin(latest_changes(changes, details))
         version = F.struct(*CHANGE_ORDER)
         # An id has at most one row that came from a change, so neither side has a hot key.
-        applied = self.storage.read(self.storage.buckets_of(latest)).dropna(subset="change_id")
-        newer = latest.join(
-            applied.select("employee_id", version.alias("applied")), "employee_id", "left"
-        ).where(F.isnull("applied") | (version > F.col("applied")))
-        return self.storage.replace_keys(newer.drop("applied"))
+        applied = (
+            self.storage.read(latest.select("employee_id"))
+            .dropna(subset="change_id")
+            .select("employee_id", version.alias("applied"))
+        )
+        is_newer = F.isnull("applied") | (version > F.col("applied"))
+        return pin(latest.join(applied, "employee_id", "left").where(is_newer).drop("applied"))
+
+    def apply(self, updates: DataFrame) -> int:
+        """Store the result of :meth:`updates_from`, and return the number of ids changed."""
+        changed = updates.count()
+        if changed:
+            self.storage.replace_keys(updates)
+        return changed
+
+    def merge(self, changes: DataFrame) -> int:
+        """Let each id's latest change replace or delete all its rows; return the ids changed."""
+        return self.apply(self.updates_from(changes))
 
-    def read(self, *, with_change_id: bool = False) -> DataFrame:
-        """The current rows. Those that no change has touched have a null ``change_id``."""
-        columns = (*self.columns, "change_id") if with_change_id else self.columns
-        return self.storage.read().where(~F.col("deleted")).select(*columns)
+    def read(self, ids: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of some ids. ``change_id`` is null in rows of the extract."""
+        return self.storage.read(ids).where(~F.col("deleted")).select(*self.columns, "change_id")
 
 
 class MergedFacts:
     """The fact table, kept current from the change feed instead of being rebuilt."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self._table = EmployeeTable(spark, path, FACT_TABLE.columns, buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = EmployeeTable(spark, path, FACT_TABLE.columns)
 
     def load(self, raw: DataFrame) -> None:
         """Start with one fact per distinct raw record."""
@@ -73,4 +83,4 @@ class MergedFacts:
         return self._table.merge(enrich_distinct(changes))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop("change_id")

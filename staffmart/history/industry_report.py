@@ -1,71 +1,92 @@
 """The pay and productivity report by industry, kept current as changes arrive."""
 
-from collections.abc import Collection
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffmart.functions.numbers import finite_or_null, sum_or_zero
+from staffmart.functions.numbers import binary_parts, finite_or_null
 from staffmart.history.employee_table import EmployeeTable
 from staffmart.operators.cleaning import drop_duplicate_rows
-from staffmart.sources.bucketed_table import BUCKET
-from staffmart.sources.parquet import replace_partitions
+from staffmart.runtime import cached
+from staffmart.sources.running_totals import add_to_totals
 
 _COLUMNS = ("employee_id", "industry", "salary_after_ai", "productivity_change_pct")
+_TOTALS_KEYS = ("industry", "measure", "exponent")
 
 
 class IndustryReport:
-    """Three tables under ``root``: the records, their subtotals per bucket, and the report.
+    """Three tables under ``root``: the records, their totals, and the report.
+
+    A batch adds its new records to the totals and subtracts those they displace. The totals are
+    whole numbers, kept apart by binary exponent, so subtracting is exact: neither rounding errors
+    nor a trace of some absurd salary stay behind.
 
-    A batch redoes the subtotals of the buckets it touches. Nothing is ever subtracted from a sum,
-    so rounding errors do not pile up, and a batch that stopped halfway can be applied again.
+    Totals are numbered by the update of the records that they belong to, and written before it. A
+    load or a batch that stopped halfway can therefore be run again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
-        self._records = EmployeeTable(spark, f"{root}/records", _COLUMNS, buckets)
-        self._subtotals_path = f"{root}/subtotals"
-        self._report_path = f"{root}/report"
+        self._root = root
+        self._records = EmployeeTable(spark, f"{root}/records", _COLUMNS)
 
     def load(self, raw: DataFrame) -> None:
         """Store the report of a full extract."""
-        self._records.load(drop_duplicate_rows(raw))
-        self._refresh(None)
+        self._records.require_new()
+        with cached(drop_duplicate_rows(raw).select(*_COLUMNS)) as records:
+            self._publish(_contributions(records, +1))
+            self._records.load(records)
 
     def merge(self, changes: DataFrame) -> int:
         """Bring the stored report up to date with a batch of changes; return the ids changed."""
-        changed = self._records.merge(changes)
-        self._refresh(self._records.storage.buckets_of(changes))
-        return changed
+        updates = self._records.updates_from(changes)
+        added = _contributions(updates.where(~F.col("deleted")), +1)
+        displaced = _contributions(self._records.read(updates.select("employee_id")), -1)
+        self._publish(added.unionByName(displaced))
+        return self._records.apply(updates)
 
     def read(self) -> DataFrame:
-        return self._spark.read.parquet(self._report_path)
-
-    def _refresh(self, buckets: Collection[int] | None) -> None:
-        storage, live = self._records.storage, ~F.col("deleted")
-        salary = F.when(live, finite_or_null("salary_after_ai"))
-        productivity = F.when(live, finite_or_null("productivity_change_pct"))
-        # Markers of deleted employees stay in, so that an emptied bucket's subtotals are replaced.
-        fresh = (
-            storage.read(buckets)
-            .groupBy(storage.bucket(), "industry")
-            .agg(
-                F.count_if(live).alias("records"),
-                F.count(salary).alias("salaries"),
-                sum_or_zero(salary).alias("salary_sum"),
-                sum_or_zero(productivity).alias("productivity_sum"),
-            )
+        return self._spark.read.parquet(f"{self._root}/report")
+
+    def _publish(self, contributions: DataFrame) -> None:
+        step = self._records.storage.next_layer()
+        totals = add_to_totals(contributions, _TOTALS_KEYS, f"{self._root}/totals", step)
+        _report(totals).write.parquet(f"{self._root}/report", mode="overwrite")
+
+
+def _contributions(records: DataFrame, sign: int) -> DataFrame:
+    """What records add to the totals. Each has a productivity; only some have a usable salary."""
+    measures = [
+        finite_or_null("salary_after_ai").alias("salary"),
+        F.coalesce(finite_or_null("productivity_change_pct"), F.lit(0.0)).alias("productivity"),
+    ]
+    mantissa, exponent = binary_parts("value")
+    return (
+        records.unpivot("industry", measures, "measure", "value")
+        .dropna(subset="value")
+        .select(
+            "industry",
+            "measure",
+            exponent.alias("exponent"),
+            F.lit(sign).alias("values"),
+            (mantissa * sign).cast("decimal(38,0)").alias("mantissas"),
         )
-        replace_partitions(fresh, self._subtotals_path, BUCKET)
-
-        subtotals = self._spark.read.schema(fresh.schema).parquet(self._subtotals_path)
-        report = (
-            subtotals.where(F.col("records") > 0)
-            .groupBy("industry")
-            .agg(
-                F.sum("records").alias("records"),
-                F.try_divide(F.sum("salary_sum"), F.sum("salaries")).alias("avg_salary_after"),
-                (F.sum("productivity_sum") / F.sum("records")).alias("avg_productivity"),
-            )
+    )
+
+
+def _report(totals: DataFrame) -> DataFrame:
+    def total(measure: str, amount: Column) -> Column:
+        return F.sum(F.when(F.col("measure") == measure, amount))
+
+    def mean(measure: str) -> Column:
+        amount = F.col("mantissas").cast("double") * F.pow(2.0, "exponent")
+        return total(measure, amount) / total(measure, F.col("values"))
+
+    return (
+        totals.where(F.col("values") > 0)
+        .groupBy("industry")
+        .agg(
+            total("productivity", F.col("values")).alias("records"),
+            mean("salary").alias("avg_salary_after"),
+            mean("productivity").alias("avg_productivity"),
         )
-        report.write.parquet(self._report_path, mode="overwrite")
+    )

@@ -7,6 +7,7 @@ in cents, learns what a gap means, and ignores labels that it has not seen.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -23,18 +24,20 @@ _VOCABULARY_SIZE = 2_000
 
 @dataclass(frozen=True)
 class TokenFeatures:
-    """The bin edges of the number attributes, and each known token's count in training."""
+    """The bin edges of the number attributes, and each known token's count in ``records``."""
 
     attributes: tuple[str, ...]
     edges: Mapping[str, Sequence[float]]
     vocabulary: Mapping[str, int]
+    records: int
 
     @classmethod
     def fit(cls, training: DataFrame, attributes: Sequence[str]) -> "TokenFeatures":
         numbers = [name for name in attributes if COLUMN_TYPES[name] != "string"]
         fractions = [step / _BINS for step in range(1, _BINS)]
-        cuts = training.agg(
-            *(F.percentile_approx(finite_or_null(name), fractions, 200) for name in numbers)
+        records, *cuts = training.agg(
+            F.count("*"),
+            *(F.percentile_approx(finite_or_null(name), fractions, 200) for name in numbers),
         ).first()
         edges = {name: sorted(set(found or ())) for name, found in zip(numbers, cuts)}
         commonest = (
@@ -45,15 +48,18 @@ class TokenFeatures:
             .orderBy(F.desc("count"), "token")
             .limit(_VOCABULARY_SIZE)
         )
-        return cls(tuple(attributes), edges, dict(commonest.collect()))
+        return cls(tuple(attributes), edges, dict(commonest.collect()), records)
 
-    def encode(self, records: DataFrame) -> DataFrame:
-        """Add ``tokens``, one per attribute, and ``features``, their sparse 0/1 vector."""
-        vectorizer = CountVectorizerModel.from_vocabulary(
+    def tokenize(self, records: DataFrame) -> DataFrame:
+        """Add ``tokens``, one per attribute."""
+        return records.withColumn("tokens", _tokens(self.attributes, self.edges))
+
+    @cached_property
+    def vectorizer(self) -> CountVectorizerModel:
+        """Turns ``tokens`` into ``features``, a sparse 0/1 vector."""
+        return CountVectorizerModel.from_vocabulary(
             list(self.vocabulary) or [""], inputCol="tokens", outputCol="features"
         )
-        tokens = _tokens(self.attributes, self.edges)
-        return vectorizer.transform(records.withColumn("tokens", tokens))
 
 
 def attribute_of(token: str) -> str:

@@ -39,6 +39,7 @@ def predict_status(records: DataFrame) -> DataFrame:
         (*_JOB_AND_OUTCOME, "job_satisfaction"),
         F.array_position(statuses, F.col("job_status")) - 1,
         penalty=8.0,
+        neutral_labels=range(len(JOB_STATUSES)),
     )
     predicted = statuses[F.col("prediction").cast("int")].alias("predicted_status")
     scored = pin(model.score(prepared).select("employee_id", "job_status", "held_out", predicted))
@@ -62,6 +63,7 @@ def predict_satisfaction(records: DataFrame) -> DataFrame:
         (*_JOB_AND_OUTCOME, "job_status"),
         answer,
         penalty=30.0,
+        neutral_labels=SATISFACTION_SCALE,
     )
     lowest, highest = (F.lit(float(end)) for end in SATISFACTION_SCALE)
     predicted = F.least(F.greatest("prediction", lowest), highest).alias("predicted_satisfaction")

@@ -81,9 +81,14 @@ def explain_risk(records: DataFrame, min_risk: float = 0.2, reasons: int = 3) ->
 
 
 def _fit(prepared: DataFrame) -> TokenModel:
-    training = prepared.where(~F.col("held_out") & F.col("job_status").isin(*JOB_STATUSES))
-    estimator = LogisticRegression(family="binomial", maxIter=40, tol=1e-4)
-    return TokenModel.fit(estimator, training, KNOWN_BEFOREHAND, is_replaced(), penalty=8.0)
+    return TokenModel.fit(
+        LogisticRegression(family="binomial", maxIter=40, tol=1e-4),
+        prepared.where(~F.col("held_out") & F.col("job_status").isin(*JOB_STATUSES)),
+        KNOWN_BEFOREHAND,
+        is_replaced(),
+        penalty=8.0,
+        neutral_labels=(0, 1),
+    )
 
 
 def _with_risk(model: TokenModel, records: DataFrame) -> DataFrame:
@@ -95,7 +100,7 @@ def _with_effects(model: TokenModel, scored: DataFrame) -> DataFrame:
     weights = dict(zip(model.features.vocabulary, model.fitted.coefficients.toArray().tolist()))
     average = defaultdict(float)
     for token, count in model.features.vocabulary.items():
-        average[attribute_of(token)] += weights[token] * count / model.training_records
+        average[attribute_of(token)] += weights[token] * count / model.features.records
 
     # One row per token of the bounded vocabulary.
     table = local_frame(scored.sparkSession, weights.items(), "token string, weight double")

@@ -1,23 +1,26 @@
 """Linear models over :mod:`~staffmart.models.features`, trained by Spark MLlib on all records."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from staffmart.errors import SourceError
 from staffmart.models.features import TokenFeatures
+from staffmart.runtime import local_frame
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TokenModel:
-    """A fitted model, with the features and the number of records that it learned from."""
+    """A fitted model, with the features that it learned from."""
 
     features: TokenFeatures
     fitted: LogisticRegressionModel | LinearRegressionModel
-    training_records: int
 
     @classmethod
     def fit(
@@ -26,17 +29,28 @@ class TokenModel:
         training: DataFrame,
         attributes: Sequence[str],
         label: Column,
+        *,
         penalty: float,
+        neutral_labels: Sequence[float],
     ) -> "TokenModel":
-        """Train with a ridge ``penalty`` that is fixed in total, so it only shrinks rare tokens."""
-        records = training.count()
-        if not records:
-            raise SourceError("there are no labelled records to learn from")
+        """Train with a ridge ``penalty`` that is fixed in total, so it only shrinks rare tokens.
+
+        With nothing to learn from, the model is fitted to featureless ``neutral_labels``.
+        """
         features = TokenFeatures.fit(training, attributes)
-        examples = features.encode(training).select("features", label.cast("double").alias("label"))
-        settings = {estimator.regParam: penalty / records, estimator.standardization: False}
-        return cls(features, estimator.fit(examples, settings), records)
+        if features.records:
+            labelled = features.tokenize(training).withColumn("label", label.cast("double"))
+        else:
+            log.warning("no labelled records to learn from; all predictions will be the same")
+            labelled = local_frame(training.sparkSession, zip(neutral_labels), "label double")
+            labelled = labelled.withColumn("tokens", F.array().cast("array<string>"))
+        settings = {
+            estimator.regParam: penalty / max(features.records, 1),
+            estimator.standardization: False,
+        }
+        return cls(features, estimator.fit(features.vectorizer.transform(labelled), settings))
 
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``tokens``, ``prediction`` and, for a classifier, the ``probability`` vector."""
-        return self.fitted.transform(self.features.encode(records))
+        tokenized = self.features.tokenize(records)
+        return self.fitted.transform(self.features.vectorizer.transform(tokenized))

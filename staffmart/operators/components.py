@@ -5,9 +5,12 @@ shrink geometrically, the number of edges never grows, and a hub is only ever ag
 looked up, never gathered in one task.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffmart.operators.frames import union_all
 from staffmart.operators.joins import lookup_join
 from staffmart.runtime import pin, pin_as_table
 
@@ -18,38 +21,39 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ``edges`` has two non-null columns. Roots themselves get no row.
     """
     ends = edges.columns
-    graph = pin(
+    graph = pin_as_table(
         edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
-    # The graph is a set of stars once neither kind of step moves an edge.
-    step, other_step, idle_steps = _large_star, _small_star, 0
-    while idle_steps < 2:
-        graph = pin_as_table(step(graph).groupBy("high", "low").agg(F.max("moved").alias("moved")))
-        idle_steps = 0 if graph.agg(F.max("moved")).first()[0] else idle_steps + 1
-        step, other_step = other_step, step
-    return graph.select(F.col("high").alias("node"), F.col("low").alias("root"))
-
-
-def _with_least_neighbour(graph: DataFrame, end: str) -> DataFrame:
-    """Add ``least``: the least neighbour of each edge's ``end``, if it has one below itself."""
-    least = graph.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
-    return lookup_join(graph.select("high", "low"), pin(least), [end])
+    steps = cycle((_large_star, _small_star))
+    while not (inner := pin(_inner_nodes(graph))).isEmpty():
+        graph = pin_as_table(next(steps)(graph, inner).distinct())
+    return graph.toDF("node", "root")
+
+
+def _inner_nodes(graph: DataFrame) -> DataFrame:
+    """The nodes that are neither a star's centre nor its leaf, each with its least neighbour."""
+    neighbours = union_all([graph.toDF("node", "lesser"), graph.select("low").toDF("node")])
+    return (
+        neighbours.groupBy("node")
+        .agg(F.min("lesser").alias("least"), F.count("*").alias("degree"))
+        .where(F.isnotnull("least") & (F.col("degree") > 1))
+        .drop("degree")
+    )
 
 
-def _large_star(graph: DataFrame) -> DataFrame:
-    """Every node hands its greater neighbours on to its least one."""
-    return _with_least_neighbour(graph, "low").select(
-        "high", F.coalesce("least", "low").alias("low"), F.isnotnull("least").alias("moved")
+def _large_star(graph: DataFrame, inner: DataFrame) -> DataFrame:
+    """Every inner node hands its greater neighbours on to its least one."""
+    return lookup_join(graph, inner.toDF("low", "least"), ["low"]).select(
+        "high", F.coalesce("least", "low").alias("low")
     )
 
 
-def _small_star(graph: DataFrame) -> DataFrame:
-    """Every node keeps its least neighbour and hands its other lesser neighbours on to that."""
-    moved = F.col("low") != F.col("least")
-    return _with_least_neighbour(graph, "high").select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("least").alias("low"),
-        moved.alias("moved"),
+def _small_star(graph: DataFrame, inner: DataFrame) -> DataFrame:
+    """Every inner node keeps its least neighbour and hands its other lesser ones on to that."""
+    handed_on = F.col("low") != F.col("least")
+    return lookup_join(graph, inner.toDF("high", "least"), ["high"]).select(
+        F.when(handed_on, F.col("low")).otherwise(F.col("high")).alias("high"),
+        F.coalesce("least", "low").alias("low"),
     )

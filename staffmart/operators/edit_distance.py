@@ -1,10 +1,10 @@
-"""Finding all pairs of labels within two edits of each other without comparing all pairs.
+"""Finding each label's best target within two edits, without comparing all pairs.
 
-Labels meet only if they share a signature, and two labels within two edits always share one:
+A label meets a target only if they share a signature, and texts within two edits always share one:
 
-* Short labels: deleting at most two characters from each leaves a common text. Few labels that are
-  not close share such a text, but the number of texts grows with the square of the length.
-* Long labels: of a target's three thirds, two edits leave at least one whole and move it by at most
+* Short texts: deleting at most two characters from each leaves a common text. The number of such
+  signatures grows with the square of the length.
+* Long texts: of a target's three thirds, two edits leave at least one whole and move it by at most
   two places (Li et al., "Pass-Join", 2011). The number of signatures does not depend on length.
 """
 
@@ -14,33 +14,49 @@ from pyspark.sql import functions as F
 MAX_EDITS = 2
 
 _SEGMENTS = MAX_EDITS + 1
-_SHORT_LABEL = 64
+_SHORT_TEXT = 64
 
 
-def close_pairs(labels: DataFrame, targets: DataFrame) -> DataFrame:
-    """Every ``label`` and ``target`` at an edit ``distance`` of at most two code points.
+def closest_targets(labels: DataFrame, targets: DataFrame, min_ratio: int) -> DataFrame:
+    """Each label's best target that is within two edits and has ``min_ratio`` times its weight.
 
-    Each input is one column of distinct, non-null text.
+    Both inputs have a distinct, non-null ``text`` and a positive ``weight``. Edits are of single
+    code points. The best target is the nearest, then the heaviest, then the first in text order.
+    The result has ``label``, ``target``, ``distance``, ``label_weight`` and ``target_weight``.
     """
-    labels, targets = labels.toDF("text"), targets.toDF("text")
     length = F.length("text")
-
-    probes = _deletion_signatures(labels.where(length <= _SHORT_LABEL + MAX_EDITS)).union(
-        _segment_signatures(labels.where(length > _SHORT_LABEL - MAX_EDITS), MAX_EDITS)
-    )
-    index = _deletion_signatures(targets.where(length <= _SHORT_LABEL)).union(
-        _segment_signatures(targets.where(length > _SHORT_LABEL), 0)
-    )
+    short_labels = labels.where(length <= _SHORT_TEXT + MAX_EDITS)
+    long_labels = labels.where(length > _SHORT_TEXT - MAX_EDITS)
+    probes = _deletion_signatures(short_labels).drop("deleted")
+    probes = probes.union(_segment_signatures(long_labels, slack=MAX_EDITS))
+    index = _best_per_pattern(_deletion_signatures(targets.where(length <= _SHORT_TEXT)))
+    index = index.union(_segment_signatures(targets.where(length > _SHORT_TEXT), slack=0))
+
+    match = F.struct("distance", (-F.col("target_weight")).alias("lightness"), "target")
     return (
-        probes.toDF("label", "signature")
-        # Spark's size estimate ignores how many signatures a label has, so it must not broadcast.
-        .join(index.toDF("target", "signature").hint("merge"), "signature")
-        .select("label", "target", F.levenshtein("label", "target", MAX_EDITS).alias("distance"))
+        probes.toDF("label", "label_weight", "signature")
+        # Spark's size estimate ignores how many signatures a text has, so it must not broadcast.
+        .join(index.toDF("target", "target_weight", "signature").hint("merge"), "signature")
+        .where(F.col("target_weight") >= F.col("label_weight") * min_ratio)
+        .withColumn("distance", F.levenshtein("label", "target", MAX_EDITS))
         .where(F.col("distance") >= 0)
-        .distinct()
+        .groupBy("label", "label_weight")
+        .agg(F.min_by(F.struct("target", "distance", "target_weight"), match).alias("best"))
+        .select("label", "best.target", "best.distance", "label_weight", "best.target_weight")
     )
 
 
+def _best_per_pattern(signatures: DataFrame) -> DataFrame:
+    """Of targets that differ only in their deleted characters, keep the one that wins ties.
+
+    The edits that reach one of them through this signature reach all of them, so no other can be
+    a label's best. This bounds the targets that a label meets, however many are alike.
+    """
+    best = F.min_by(F.struct("text", "weight"), F.struct(-F.col("weight"), "text"))
+    patterns = signatures.groupBy("signature", "deleted").agg(best.alias("best"))
+    return patterns.select("best.*", "signature")
+
+
 def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
@@ -52,10 +68,17 @@ def _without(text: Column, position: str) -> Column:
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
+    """What is left of a text for every choice of up to two ``deleted`` positions."""
+    remainder = _without(_without(F.col("text"), "later"), "earlier")
     return (
         texts.withColumn("later", _each(0, F.length("text")))
         .withColumn("earlier", _each(0, F.greatest(F.col("later") - 1, F.lit(0))))
-        .select("text", F.xxhash64(_without(_without(F.col("text"), "later"), "earlier")))
+        .select(
+            "text",
+            "weight",
+            F.xxhash64(remainder).alias("signature"),
+            F.struct("earlier", "later").alias("deleted"),
+        )
     )
 
 
@@ -70,5 +93,5 @@ def _segment_signatures(texts: DataFrame, slack: int) -> DataFrame:
         .withColumn("segment", _each(0, _SEGMENTS - 1))
         .withColumn("shift", _each(-slack, slack))
         .where(start + F.col("shift") >= 0)
-        .select("text", F.xxhash64(length, segment, piece))
+        .select("text", "weight", F.xxhash64(length, segment, piece).alias("signature"))
     )

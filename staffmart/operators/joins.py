@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffmart.functions.numbers import sum_or_zero
-from staffmart.runtime import pin
+from staffmart.runtime import pin, shuffle_partitions
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -38,7 +38,8 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_in_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size, not an estimate of it, is within the session's limit."""
-    return measure_bytes(table) <= broadcast_limit(table.sparkSession)
+    limit = broadcast_limit(table.sparkSession)
+    return limit >= 0 and measure_bytes(table) <= limit
 
 
 def null_safe_join(
@@ -68,8 +69,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """Shuffle join that deals a hot key's rows into pieces and copies its table rows to each."""
     hot = F.broadcast(_hot_keys(rows, keys))
     pieces = F.coalesce("_pieces", F.lit(1))
-    # The partition id parts equal rows and, unlike a random number, is the same in a retried task.
-    piece = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
+    # Unlike a hash, the partition id parts equal rows; unlike a random number, it survives a retry.
+    piece = F.pmod(F.spark_partition_id(), pieces)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     dealt = null_safe_join(rows, hot, keys, "left").select(*rows.columns, piece.alias("_piece"))
     copied = null_safe_join(table, hot, keys, "left").select(
@@ -81,8 +82,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The busiest keys, each with the number of ``_pieces`` to split it into."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.least(F.ceil(F.col("count") / _PROBED_ROWS_PER_PIECE), F.lit(4 * partitions))
+    most_pieces = 4 * shuffle_partitions(rows.sparkSession)
+    pieces = F.least(F.ceil(F.col("count") / _PROBED_ROWS_PER_PIECE), F.lit(most_pieces))
     return pin(
         rows.select(*keys)
         .sample(_PROBE_FRACTION, seed=0)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffmart.operators.joins import null_safe_join
-from staffmart.runtime import local_frame, pin
+from staffmart.runtime import local_frame, pin, shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -23,6 +23,15 @@ def _sliced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return pin(df.repartitionByRange(*keys).withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _with_handover(sliced: DataFrame, handover: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join what slices learn from their neighbours, and lay rows out for windows within a slice.
+
+    Left to itself a window would hash the slice numbers, and give some tasks several slices.
+    """
+    by_slice = sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+    return null_safe_join(by_slice, F.broadcast(handover), keys, "left")
+
+
 def with_running_total(df: DataFrame, group: Sequence[str], order: str, weight: str) -> DataFrame:
     """Add ``below``, the weight of the group's earlier rows, and ``total``, that of all of them.
 
@@ -49,7 +58,7 @@ def with_running_total(df: DataFrame, group: Sequence[str], order: str, weight:
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     below = F.coalesce("_before", F.lit(0)) + F.sum(weight).over(so_far) - F.col(weight)
-    return null_safe_join(sliced, F.broadcast(spanning), piece_keys, "left").select(
+    return _with_handover(sliced, spanning, piece_keys).select(
         *df.columns,
         below.alias("below"),
         F.coalesce("_whole", F.sum(weight).over(whole)).alias("total"),
@@ -80,7 +89,7 @@ def with_predecessor(
 
     piece_keys = [_SLICE, *group]
     in_slice = F.lag(F.struct(*columns)).over(Window.partitionBy(*piece_keys).orderBy(*order))
-    return null_safe_join(sliced, F.broadcast(handed_on), piece_keys, "left").select(
+    return _with_handover(sliced, handed_on, piece_keys).select(
         *df.columns, F.coalesce(in_slice, "_handed_on").alias("previous")
     )
 

@@ -117,11 +117,9 @@ def join_on_full_keys(star: Star) -> DataFrame:
     return joined
 
 
-def join_on_surrogate_keys(
-    star: Star, dimensions: tuple[DimensionSpec, ...] = DIMENSIONS
-) -> DataFrame:
-    """Keyed facts with the columns of the chosen dimensions."""
+def join_on_surrogate_keys(star: Star) -> DataFrame:
+    """Keyed facts with the columns of their dimensions."""
     joined = star[FACT_TABLE.name]
-    for spec in dimensions:
+    for spec in DIMENSIONS:
         joined = lookup_join(joined, star[spec.name], [spec.surrogate_key], "inner")
     return joined

@@ -47,11 +47,6 @@ def _stored_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFr
     return store.read(spec.name)
 
 
-def _joined_keyed_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    stored = star_etl.store_keyed_star(raw_records(spark, data_dir), StarStore.in_scratch(spark))
-    return star.join_on_surrogate_keys(stored)
-
-
 def csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the loadable CSV files as a typed record, with the id of its file."""
     source = _restored_delivery(spark, data_dir)
@@ -137,10 +132,12 @@ def star_join_full_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_key_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored surrogate-key facts with their three keys and the values those stand for."""
+    stored = star_etl.store_keyed_star(raw_records(spark, data_dir), StarStore.in_scratch(spark))
     keys = [spec.surrogate_key for spec in DIMENSIONS]
-    return _joined_keyed_star(spark, data_dir).select(*keys, *DIMENSION_COLUMNS, "job_status")
+    return star.join_on_surrogate_keys(stored).select(*keys, *DIMENSION_COLUMNS, "job_status")
 
 
 def star_upskilling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upskilling needs by industry, education and automation risk, answered from a stored star."""
-    return upskilling_needs(_joined_keyed_star(spark, data_dir))
+    stored = _stored_star(spark, data_dir, full_keys=True).read_all()
+    return upskilling_needs(star.join_on_full_keys(stored))

@@ -19,7 +19,6 @@ from staffmart.functions.csv_text import (
 from staffmart.functions.rows import names_where
 from staffmart.operators.joins import lookup_join
 from staffmart.quality.quarantine import Sorted, set_aside
-from staffmart.runtime import pin
 from staffmart.schema import NUMBER_COLUMNS, RECORD_COLUMNS, RECORD_TYPES
 from staffmart.sources import csv_files
 from staffmart.sources.landing import Landing
@@ -55,7 +54,7 @@ def report_refused(verdicts: DataFrame) -> None:
 
 def check_files(files: DataFrame) -> DataFrame:
     """Assess the listed files, report the refused ones, and fail if none can be loaded."""
-    verdicts = pin(assess_files(files))
+    verdicts = assess_files(files)
     report_refused(verdicts)
     if verdicts.where(F.col("verdict") == "ok").isEmpty():
         raise SourceError("no delivered file has both a complete header and data")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffmart.operators.edit_distance import close_pairs
+from staffmart.operators.edit_distance import closest_targets
 from staffmart.operators.joins import lookup_join
 from staffmart.runtime import pin
 from staffmart.schema import LABEL_COLUMNS
@@ -38,28 +38,11 @@ def standard_labels(records: DataFrame) -> DataFrame:
 
 def role_typos(records: DataFrame, times_more_common: int = 10) -> DataFrame:
     """For each job role within two edits of a much more common one, the likeliest intended role."""
-    roles = pin(records.dropna(subset="job_role").groupBy("job_role").count())
-    most_records = roles.agg(F.max("count")).first()[0] or 0
-    rare = roles.where(F.col("count") * times_more_common <= most_records).toDF("label", "records")
-    common = roles.where(F.col("count") >= times_more_common).toDF("target", "suggested_records")
-
-    best = F.min_by(
-        F.struct("target", "distance", "suggested_records"),
-        F.struct("distance", -F.col("suggested_records"), "target"),
-    )
-    return (
-        close_pairs(rare.select("label"), common.select("target"))
-        .where(F.col("distance") > 0)
-        .join(common, "target")
-        .join(rare, "label")
-        .where(F.col("suggested_records") >= F.col("records") * times_more_common)
-        .groupBy("label", "records")
-        .agg(best.alias("best"))
-        .select(
-            F.col("label").alias("job_role"),
-            F.col("best.target").alias("suggested_role"),
-            "best.distance",
-            "records",
-            "best.suggested_records",
-        )
+    counts = records.dropna(subset="job_role").groupBy("job_role").count()
+    roles = pin(counts.toDF("text", "weight"))
+    most_records = roles.agg(F.max("weight")).first()[0] or 0
+    rare = roles.where(F.col("weight") * times_more_common <= most_records)
+    common = roles.where(F.col("weight") >= times_more_common)
+    return closest_targets(rare, common, times_more_common).toDF(
+        "job_role", "suggested_role", "distance", "records", "suggested_records"
     )

@@ -1,6 +1,8 @@
 """Checks on the star: its folders, its keys, its fit in the warehouse and its published copy."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,22 +31,33 @@ def audit_folders(store: StarStore, *, strict: bool = False) -> DataFrame:
 
 
 def length_violations(star: Star) -> DataFrame:
-    """For every text column of the star, its longest value and the rows too long to publish."""
-    reports = []
+    """For every text column of the star, its longest value and the rows too long to publish.
+
+    The two figures are separate queries so that a star that is not yet stored need not be built:
+    a maximum does not care about repeats, and a count has to drop them among overlong rows only.
+    """
+    figures = []
     for spec in STAR_TABLES:
-        findings = [
-            F.struct(
-                F.lit(spec.name).alias("table_name"),
-                F.lit(name).alias("column_name"),
-                F.lit(TEXT_LIMITS[name]).alias("max_allowed"),
-                F.max(F.length(name)).alias("longest"),
-                F.count_if(F.length(name) > TEXT_LIMITS[name]).alias("too_long_rows"),
-            )
-            for name in spec.text_columns
-        ]
-        summary = star[spec.name].agg(F.array(*findings).alias("findings"))
-        reports.append(summary.select(F.inline("findings")))
-    return union_all(reports)
+        table = star[spec.name]
+        too_long = {name: F.length(name) > TEXT_LIMITS[name] for name in spec.text_columns}
+        overlong = table.where(reduce(operator.or_, too_long.values()))
+        summaries = {
+            "longest": table.agg(*(F.max(F.length(name)).alias(name) for name in too_long)),
+            "too_long_rows": overlong.agg(*(F.count_if(too_long[n]).alias(n) for n in too_long)),
+        }
+        for figure, summary in summaries.items():
+            by_column = summary.unpivot([], None, "column_name", figure)
+            figures.append(by_column.withColumn("table_name", F.lit(spec.name)))
+
+    limits = F.map_from_arrays(F.lit(list(TEXT_LIMITS)), F.lit(list(TEXT_LIMITS.values())))
+    return (
+        union_all(figures)
+        .groupBy("table_name", "column_name")
+        .agg(
+            limits[F.col("column_name")].alias("max_allowed"),
+            *(F.max(figure).alias(figure) for figure in ("longest", "too_long_rows")),
+        )
+    )
 
 
 def audit_keys(star: Star, *, surrogate: bool = False) -> DataFrame:

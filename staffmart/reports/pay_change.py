@@ -8,7 +8,7 @@ from staffmart.functions.workforce import comparable_change_percent, experience_
 from staffmart.operators import quantiles
 from staffmart.operators.frames import union_all
 from staffmart.reports.subtotals import cells_for_subtotals, occurs
-from staffmart.runtime import local_frame
+from staffmart.runtime import local_frame, pin
 
 _SALARIES = {"before": "salary_before_ai", "after": "salary_after_ai"}
 
@@ -123,7 +123,7 @@ def gender_pay_gap(records: DataFrame) -> DataFrame:
 
 def decile_mobility(records: DataFrame) -> DataFrame:
     """How many employees moved from each pay decile to each other. Equal pay shares a decile."""
-    paid = _with_both_salaries(records)
+    paid = pin(_with_both_salaries(records).select(*_SALARIES.values()))
     # The lowest salary of each decile in each period: at most twenty rows.
     floors = (
         _rank_salaries(paid, [])

@@ -39,6 +39,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where losing an executor cannot change it."""
     shared_folder(df.sparkSession)

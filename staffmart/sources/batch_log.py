@@ -23,7 +23,7 @@ class BatchLog:
 
     def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return it as stored."""
-        return overwrite_and_read(rows, self._folder(batch_id))
+        return overwrite_and_read(rows, f"{self.path}/{BATCH_ID}={batch_id}")
 
     def add_unseen(
         self, rows: DataFrame, batch_id: int, ordered_by: str | None = None
@@ -48,10 +48,6 @@ class BatchLog:
         counted = sightings.groupBy(*rows.columns).agg(F.count("_seen").alias("_seen"))
         return self.put(counted.where(F.col("_seen") == 0).drop("_seen"), batch_id)
 
-    def batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch; none if it was never stored."""
-        return self._scan(self._folder(batch_id), self.schema)
-
     def before(self, batch_id: int) -> DataFrame:
         """The rows of earlier batches: the same when a batch is replayed as when it first ran."""
         return self._all().where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
@@ -60,13 +56,8 @@ class BatchLog:
         """The rows of all batches."""
         return self._all().drop(BATCH_ID)
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/{BATCH_ID}={batch_id}"
-
     def _all(self) -> DataFrame:
-        return self._scan(self.path, f"{self.schema}, {BATCH_ID} bigint")
-
-    def _scan(self, path: str, schema: str) -> DataFrame:
-        if not filesystem.exists(self.spark, path):
+        schema = f"{self.schema}, {BATCH_ID} bigint"
+        if not filesystem.exists(self.spark, self.path):
             return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self.spark.read.schema(schema).parquet(self.path)

@@ -46,6 +46,18 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
+    """The names of the folders directly under ``parent`` that have a file of the given name."""
+    filesystem, pattern = _resolve(spark, f"{parent}/*/{file_name}")
+    return [file.getPath().getParent().getName() for file in filesystem.globStatus(pattern) or ()]
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def count_parquet_files(spark: SparkSession, folder: str) -> int:
     """The Parquet files under a folder, leaving out the leftovers of unfinished writes."""
     listing = spark.read.load(

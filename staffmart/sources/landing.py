@@ -52,10 +52,9 @@ class Landing:
 
     def list_files(self) -> DataFrame:
         """One row per file: ``file_id``, ``file_name``, ``header_line`` and ``data_lines``."""
-        sizes = self.data_lines().groupBy("file_id").count()
-        return self.files.join(sizes, "file_id", "left").select(
-            "file_id", "file_name", "header_line", F.coalesce("count", F.lit(0)).alias("data_lines")
-        )
+        sizes = self.data_lines().groupBy("file_id").agg(F.count("*").alias("data_lines"))
+        files = self.files.select("file_id", "file_name", "header_line")
+        return pin(files.join(sizes, "file_id", "left").fillna({"data_lines": 0}))
 
     def restore_csv(self, folder: str) -> None:
         """Add the delivery to a folder as headed CSV files, under ``file_id=<id>/``.

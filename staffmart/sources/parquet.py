@@ -12,8 +12,8 @@ def overwrite_and_read(rows: DataFrame, path: str) -> DataFrame:
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the ``column=value`` folders that ``rows`` has values for, and leave the others.
 
-    Spark swaps the folders in only once every task has succeeded, so ``rows`` may be read from the
-    same path. The rebalance gives files of even size: it merges small values and splits large ones.
+    Spark swaps the folders in only once every task has succeeded. The rebalance gives files of
+    even size: it merges small values and splits large ones.
     """
     writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=column)

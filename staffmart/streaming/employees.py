@@ -10,10 +10,11 @@ from staffmart.operators.joins import lookup_join
 from staffmart.operators.ordering import with_predecessor
 from staffmart.schema import CHANGE_COLUMNS, RECORD_COLUMNS, REPLACED, ddl
 from staffmart.sources.batch_log import BatchLog
-from staffmart.sources.bucketed_table import BucketedTable
+from staffmart.sources.layered_table import LayeredTable
 from staffmart.streaming.job import StreamJob
 
 _STATUS_COLUMNS = ("employee_id", *CHANGE_ORDER, "job_role", "job_status")
+_PREDECESSOR_COLUMNS = ("change_id", "job_status")
 _ALERT_SCHEMA = (
     "change_id bigint, employee_id string, job_role string, "
     "previous_change_id bigint, previous_status string, raised boolean"
@@ -30,7 +31,7 @@ class CurrentEmployees(StreamJob):
         self._table().merge(batch)
 
     def result(self) -> DataFrame:
-        return self._table().read(with_change_id=True)
+        return self._table().read()
 
     def _table(self) -> EmployeeTable:
         return EmployeeTable(self.spark, f"{self.root}/employees", RECORD_COLUMNS)
@@ -50,12 +51,11 @@ class ReplacementAlerts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         statuses = BatchLog(self.spark, f"{self.root}/statuses", ddl(_STATUS_COLUMNS))
-        arrived = statuses.add_unseen(batch, batch_id, ordered_by="change_id")
+        arrived = statuses.put(batch, batch_id)
         employees = arrived.select("employee_id").distinct()
         earlier = lookup_join(statuses.before(batch_id), employees, ["employee_id"], "left_semi")
-        ordered = with_predecessor(
-            earlier.unionByName(arrived), ["employee_id"], CHANGE_ORDER, ["change_id", "job_status"]
-        )
+        known = earlier.unionByName(arrived).distinct()
+        ordered = with_predecessor(known, ["employee_id"], CHANGE_ORDER, _PREDECESSOR_COLUMNS)
         verdicts = ordered.where(is_replaced()).select(
             "change_id",
             "employee_id",
@@ -69,5 +69,5 @@ class ReplacementAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self._alerts().read().where("raised").drop("raised")
 
-    def _alerts(self) -> BucketedTable:
-        return BucketedTable(self.spark, f"{self.root}/alerts", _ALERT_SCHEMA, "employee_id")
+    def _alerts(self) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.root}/alerts", _ALERT_SCHEMA, "employee_id")

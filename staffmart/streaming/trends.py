@@ -12,15 +12,12 @@ from staffmart.operators.changes import upserts
 from staffmart.operators.cleaning import fill_defaults
 from staffmart.schema import CHANGE_COLUMNS, SNAPSHOT_COLUMNS, ddl
 from staffmart.sources.batch_log import BatchLog
+from staffmart.sources.running_totals import add_to_totals
 from staffmart.streaming.job import StreamJob, first_sightings
 
 
 class RunningReport(StreamJob):
-    """A report made of sums per group. It is stored under ``root/report`` after every batch.
-
-    Each batch stores the totals of the batch before plus its own sums. A replay starts from the
-    same earlier totals, so nothing is counted twice.
-    """
+    """A report made of sums per group. It is stored under ``root/report`` after every batch."""
 
     keys: tuple[str, ...]
 
@@ -33,14 +30,8 @@ class RunningReport(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         added = self.sums(batch, batch_id)
-        history = BatchLog(self.spark, f"{self.root}/totals", added.schema.toDDL())
-        totals = (
-            added.unionByName(history.batch(batch_id - 1))
-            .groupBy(*self.keys)
-            .agg(*(F.sum(name).alias(name) for name in added.columns if name not in self.keys))
-        )
-        report = self.report(history.put(totals, batch_id))
-        report.write.parquet(f"{self.root}/report", mode="overwrite")
+        totals = add_to_totals(added, self.keys, f"{self.root}/totals", batch_id)
+        self.report(totals).write.parquet(f"{self.root}/report", mode="overwrite")
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/report")

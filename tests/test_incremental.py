@@ -1,4 +1,7 @@
+import math
+import sys
 from datetime import date
+from fractions import Fraction
 from pathlib import Path
 
 import pytest
@@ -6,11 +9,15 @@ from pyspark.sql import functions as F
 
 from staffmart.definitions import definition
 from staffmart.errors import SetupError
+from staffmart.functions.numbers import binary_parts
 from staffmart.history.employee_table import MergedFacts
 from staffmart.history.fact_archive import archive_facts, read_archive
 from staffmart.history.growing_dimension import GrowingDimension
 from staffmart.history.industry_report import IndustryReport
+from staffmart.runtime import local_frame
 from staffmart.schema import SNAPSHOT_COLUMNS
+from staffmart.sources import filesystem, layered_table
+from staffmart.sources.layered_table import LayeredTable
 from staffmart.sources.tables import raw_changes, raw_records
 from tests.support import assert_matches_sql, assert_same_rows, change, change_frame, frame, record
 
@@ -19,8 +26,12 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def fail(*arguments) -> None:
+    raise InterruptedError
+
+
 def test_merged_facts_do_not_depend_on_batching(spark, awkward_dir, tmp_path):
-    facts, changes = MergedFacts(spark, str(tmp_path), 3), raw_changes(spark, awkward_dir)
+    facts, changes = MergedFacts(spark, str(tmp_path)), raw_changes(spark, awkward_dir)
     facts.load(raw_records(spark, awkward_dir))
     for lot in (2, 0, 1):
         facts.merge(changes.where(F.pmod("change_id", F.lit(3)) == lot))
@@ -28,32 +39,65 @@ def test_merged_facts_do_not_depend_on_batching(spark, awkward_dir, tmp_path):
     assert_matches_sql(facts.read(), definition("history.fact_upsert"), awkward_dir)
 
 
-def test_a_merge_rewrites_only_the_buckets_it_changes(spark, edge_records, tmp_path):
-    MergedFacts(spark, str(tmp_path), buckets=16).load(edge_records)
+def test_a_small_merge_leaves_the_stored_files_alone(spark, tmp_path):
+    facts = MergedFacts(spark, str(tmp_path))
+    facts.load(frame(spark, [record(f"E{n}", salary_after_ai=n / 7) for n in range(3000)]))
     before = data_files(tmp_path)
-    reopened = MergedFacts(spark, str(tmp_path))
-    assert reopened.merge(change_frame(spark, change(1, "E6", 0, job_role="Pilot"))) == 1
-    assert len(before) > 1
-    assert len(before - data_files(tmp_path)) == 1
-    assert_same_rows(reopened.read().where("employee_id = 'E6'").select("job_role"), [("Pilot",)])
-
-
-def test_a_loaded_table_is_not_loaded_over(spark, edge_records, tmp_path):
-    facts = MergedFacts(spark, str(tmp_path), 1)
-    facts.load(edge_records)
+    assert facts.merge(change_frame(spark, change(1, "E6", 0, job_role="Baker"))) == 1
+    assert facts.merge(change_frame(spark, change(2, "E6", 1, job_role="Pilot"))) == 1
+    assert before < data_files(tmp_path)
+    assert_same_rows(facts.read().groupBy("job_role").count(), [("Analyst", 2999), ("Pilot", 1)])
+
+
+def test_a_write_that_fails_before_its_mark_changes_nothing(spark, tmp_path, monkeypatch):
+    schema = "key string, value int"
+    table = LayeredTable(spark, str(tmp_path), schema, "key")
+    monkeypatch.setattr(layered_table, "_MAX_UPDATE_SHARE", 100)
+    table.replace_keys(local_frame(spark, [("a", 1), ("a", 1), (None, 2)], schema))
+    table.replace_keys(local_frame(spark, [("a", 3)], schema))
+    with monkeypatch.context() as broken:
+        broken.setattr(filesystem, "write_note", fail)
+        with pytest.raises(InterruptedError):
+            table.replace_keys(local_frame(spark, [("a", 4)], schema))
+        with pytest.raises(InterruptedError):
+            table.fold()
+    assert_same_rows(table.read(), [("a", 3), (None, 2)])
+
+
+def test_folding_keeps_the_rows_and_reuses_its_folders(spark, tmp_path):
+    schema = "key int, value int"
+    table = LayeredTable(spark, str(tmp_path), schema, "key")
+    for value in range(5):
+        table.replace_keys(local_frame(spark, [(value % 3, value)], schema))
+    assert_same_rows(table.read(), [(0, 3), (1, 4), (2, 2)])
+    assert {file.parent.name for file in data_files(tmp_path)} == {"layer=3", "layer=4"}
+
+
+@pytest.mark.parametrize("kind", [MergedFacts, IndustryReport])
+def test_a_loaded_table_is_not_loaded_over(spark, edge_records, tmp_path, kind):
+    table = kind(spark, str(tmp_path))
+    table.load(edge_records)
     with pytest.raises(SetupError, match="already loaded"):
-        facts.load(edge_records)
+        table.load(edge_records)
 
 
-def test_the_industry_report_follows_moves_and_deletes(spark, tmp_path):
-    report = IndustryReport(spark, str(tmp_path), buckets=4)
+def test_the_industry_report_follows_moves_and_deletes_across_a_stop(spark, tmp_path, monkeypatch):
+    report = IndustryReport(spark, str(tmp_path))
     staff = [record("A", industry="Mining"), record("B", salary_after_ai=1e300), record("C")]
     report.load(frame(spark, staff))
-    report.merge(change_frame(spark, change(2, "A", 5, "delete"), change(3, "B", 5, industry=None)))
-    expected = [("Retail", 1, 55_000.0, 4.0), (None, 1, 55_000.0, 4.0)]
-    assert_same_rows(report.read(), expected)
+    batch = change_frame(spark, change(2, "A", 5, "delete"), change(3, "B", 5, industry=None))
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(filesystem, "write_note", fail)
+        report.merge(batch)
+    assert report.merge(batch) == 2
     assert report.merge(change_frame(spark, change(9, "A", 1, industry="Mining"))) == 0
-    assert_same_rows(report.read(), expected)
+    assert_same_rows(report.read(), [("Retail", 1, 55_000.0, 4.0), (None, 1, 55_000.0, 4.0)])
+
+
+def test_binary_parts_are_exact(spark):
+    values = [0.0, 0.1, -1.0, 5e-324, sys.float_info.max, math.nextafter(2.0**40, 0), 2.0**-29]
+    parts = local_frame(spark, zip(values), "value double").select(*binary_parts("value"))
+    assert [m * Fraction(2) ** e for m, e in parts.collect()] == list(map(Fraction, values))
 
 
 def test_a_growing_dimension_keeps_its_old_keys(spark, tmp_path):

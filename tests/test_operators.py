@@ -69,7 +69,8 @@ def test_row_numbers_follow_the_order(skewed, many_slices):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_keeps_every_row(spark, how):
-    rows = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 90 END key")
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 90 END key"
+    rows = spark.range(0, 30_000, 1, 4).selectExpr(key)
     table = spark.range(50).selectExpr("nullif(id, 7) key", "id * 2 value")
     found = joins.salted_join(rows, table, ["key"], how)
     expected = joins.null_safe_join(rows, table, ["key"], how)
@@ -77,7 +78,7 @@ def test_a_salted_join_keeps_every_row(spark, how):
 
 
 def test_a_table_over_the_limit_is_joined_without_a_hot_task(spark, many_slices):
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) key", "id")
+    rows = spark.range(0, 90_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) key", "id")
     joined = joins.lookup_join(rows, spark.range(90_000).selectExpr("id key", "id value"), ["key"])
     per_task = joined.groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in per_task.collect()) < 25_000

@@ -4,19 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from staffmart.errors import SourceError
 from staffmart.models import imputation, replacement_risk
 from staffmart.queries import QUERIES
 from staffmart.schema import JOB_STATUSES
 from staffmart.sources.tables import distinct_records
 from tests.support import frame, record
 
-PREDICTORS = (
-    replacement_risk.score_risk,
-    imputation.predict_status,
-    imputation.predict_satisfaction,
-)
-
 
 def split(scored, column: str, labels) -> tuple[pd.DataFrame, pd.DataFrame]:
     """The labelled training and held-out records."""
@@ -77,10 +70,18 @@ def test_every_awkward_record_gets_a_valid_prediction(spark, awkward_dir, predic
         assert predict(records).where(valid).count() == records.count()
 
 
-@pytest.mark.parametrize("predict", PREDICTORS)
-def test_held_out_records_are_never_learned_from(spark, predict):
-    with pytest.raises(SourceError, match="no labelled records"):
-        predict(frame(spark, [record("E10"), record("E21")]))
+@pytest.mark.parametrize(
+    ("predict", "neutral"),
+    [
+        (replacement_risk.score_risk, 0.5),
+        (imputation.predict_status, "Unchanged"),
+        (imputation.predict_satisfaction, 5.5),
+    ],
+)
+def test_held_out_records_are_never_learned_from(spark, predict, neutral, caplog):
+    held_out = [record(name, job_status="Replaced", job_satisfaction=1) for name in ("E10", "E21")]
+    assert [row[-1] for row in predict(frame(spark, held_out)).collect()] == [neutral] * 2
+    assert "no labelled records" in caplog.text
 
 
 def test_explanations_name_the_attribute_that_causes_the_risk(spark):

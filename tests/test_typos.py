@@ -3,11 +3,11 @@ from collections import Counter
 
 import pytest
 
-from staffmart.operators.edit_distance import close_pairs
+from staffmart.operators.edit_distance import closest_targets
 from staffmart.quality.labels import role_typos
 from staffmart.runtime import local_frame
 from staffmart.sources.tables import distinct_records
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, record, rows_of
 
 
 def edit_distance(one: str, other: str) -> int:
@@ -27,31 +27,34 @@ def misspell(rng: random.Random, text: str) -> str:
     return text
 
 
-@pytest.mark.parametrize("lengths", [(0, 1, 3, 9), (63, 65), (120,)])
-def test_all_close_pairs_are_found(spark, lengths):
+def best_of_all_pairs(weights: dict[str, int], min_ratio: int) -> list[tuple]:
+    matches = []
+    for label, weight in weights.items():
+        candidates = [
+            (edit_distance(label, target), -target_weight, target)
+            for target, target_weight in weights.items()
+            if target_weight >= min_ratio * weight
+        ]
+        distance, _, best = min(candidates, default=(3, 0, None))
+        if distance <= 2:
+            matches.append((label, best, distance, weight, weights[best]))
+    assert matches
+    return matches
+
+
+@pytest.mark.parametrize("lengths", [(0, 1, 2, 3, 3, 4, 5, 9, 9), (63, 64, 65), (120,)])
+def test_closest_targets_equal_those_of_comparing_all_pairs(spark, lengths):
     rng = random.Random(0)
     stems = ["".join(rng.choices("ab é😀", k=length)) for length in lengths]
-    labels = sorted({misspell(rng, stem) for stem in stems for _ in range(20)})
-    table = local_frame(spark, zip(labels), "text string")
-    distances = ((a, b, edit_distance(a, b)) for a in labels for b in labels)
-    assert_same_rows(close_pairs(table, table), [pair for pair in distances if pair[2] <= 2])
+    weights = {misspell(rng, stem): rng.choice((1, 1, 2, 4)) for stem in stems for _ in range(40)}
+    table = local_frame(spark, weights.items(), "text string, weight bigint")
+    assert_same_rows(closest_targets(table, table, 2), best_of_all_pairs(weights, 2))
 
 
-def test_suggestions_equal_those_of_comparing_all_pairs(spark, awkward_dir):
+def test_role_suggestions_equal_those_of_comparing_all_pairs(spark, awkward_dir):
     records = distinct_records(spark, awkward_dir)
     counts = Counter(role for (role,) in rows_of(records.select("job_role").dropna()))
-    expected = []
-    for role, count in counts.items():
-        candidates = [
-            (edit_distance(role, other), -other_count, other)
-            for other, other_count in counts.items()
-            if other_count >= 10 * count
-        ]
-        distance, fewer, best = min(candidates, default=(3, 0, None))
-        if distance <= 2:
-            expected.append((role, best, distance, count, -fewer))
-    assert expected
-    assert_same_rows(role_typos(records), expected)
+    assert_same_rows(role_typos(records), best_of_all_pairs(counts, 10))
 
 
 def test_the_nearest_then_commonest_then_first_role_is_suggested(spark):
