@@ -1,10 +1,12 @@
 """Expressions over CSV lines: fields, headers and strictly read numbers."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from staffmart.functions.rows import as_column
-from staffmart.schema import CSV_HEADER_NAMES, RECORD_COLUMNS, RECORD_TYPES
+from staffmart.schema import CSV_HEADER_NAMES
 
 # A comma and the field after it, captured without the quotes that may enclose it.
 _FIELD = r',"?((?<=")(?:[^"]++|"")*+|[^,]*+)'
@@ -40,21 +42,8 @@ def parse_field(field: Column, kind: str) -> Column:
 
 
 def record_positions(header_line: Column | str) -> Column:
-    """Where a header has each record column: an array of positions from 1, with 0 for absent."""
-    names = split_fields(F.lower(F.coalesce(as_column(header_line), F.lit(""))))
+    """Where a header has each record column: an array of positions from 0, -1 for absent."""
+    header = F.coalesce(as_column(header_line), F.lit(""))
+    names = split_fields(F.translate(header, ascii_uppercase, ascii_lowercase))
     wanted = F.lit(list(CSV_HEADER_NAMES.values()))
-    return F.transform(wanted, lambda name: F.array_position(names, name).cast("int"))
-
-
-def record_fields(fields: str, positions: str) -> dict[str, Column]:
-    """The text of each record column in a line, given its file's :func:`record_positions`."""
-    places = F.col(positions)
-    return {name: F.get(fields, places[index] - 1) for index, name in enumerate(RECORD_COLUMNS)}
-
-
-def typed_record(fields: str, positions: str) -> list[Column]:
-    """The 16 typed record columns of a line. A bad field nulls nothing but itself."""
-    return [
-        parse_field(text, RECORD_TYPES[name]).alias(name)
-        for name, text in record_fields(fields, positions).items()
-    ]
+    return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)

@@ -5,21 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staffmart.sources.parquet import overwrite_and_read
+from staffmart.sources.parquet import replace_partitions
 
 # 2**14 registers: a few KiB per sketch, and a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
 
 def store_sketches(snapshots: DataFrame, path: str) -> DataFrame:
-    """Store one ``sketch`` of the employee ids per date and industry, and read them back."""
+    """Store one ``sketch`` of the employee ids per date and industry; return all stored ones.
+
+    Sketches of other dates stay, so each day needs to add only its own.
+    """
     sketches = (
         snapshots.dropna(subset="employee_id")
         .groupBy("snapshot_date", "industry")
         # Hashed first, because a sketch would ignore the empty id.
         .agg(F.hll_sketch_agg(F.xxhash64("employee_id"), _LOG_REGISTERS).alias("sketch"))
     )
-    return overwrite_and_read(sketches, path)
+    replace_partitions(sketches, path, "snapshot_date")
+    return snapshots.sparkSession.read.schema(sketches.schema).parquet(path)
 
 
 def running_headcount(sketches: DataFrame) -> DataFrame:

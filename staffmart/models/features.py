@@ -1,15 +1,14 @@
-"""Turning dirty records into feature vectors of a bounded size.
+"""Turning dirty attributes into a bounded number of levels.
 
-Every attribute becomes one token, such as ``industry=Retail``; numbers are first cut into bins of
-equal frequency. A linear model over tokens can bend with a number, is not thrown by a salary keyed
-in cents, learns what a gap means, and ignores labels that it has not seen.
+A number's levels are bins of equal frequency; a label's are its common values. Level 0 takes all
+the rest: gaps, infinities, typos and labels never seen. A model with one weight per level can bend
+with a number, is not thrown by a salary keyed in cents, and can score any record.
 """
 
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,61 +16,53 @@ from staffmart.functions.numbers import finite_or_null, is_finite
 from staffmart.schema import COLUMN_TYPES
 
 _BINS = 16
-# Rarer tokens get no weight of their own. The size keeps linear regression to a single pass.
-_MIN_TOKEN_RECORDS = 10
-_VOCABULARY_SIZE = 2_000
+_MIN_LABEL_RECORDS = 10
+# Over all attributes. It bounds the model, and keeps linear regression to a single pass.
+_MAX_LABELS = 2_000
 
 
 @dataclass(frozen=True)
-class TokenFeatures:
-    """The bin edges of the number attributes, and each known token's count in ``records``."""
-
-    attributes: tuple[str, ...]
-    edges: Mapping[str, Sequence[float]]
-    vocabulary: Mapping[str, int]
-    records: int
-
-    @classmethod
-    def fit(cls, training: DataFrame, attributes: Sequence[str]) -> "TokenFeatures":
-        numbers = [name for name in attributes if COLUMN_TYPES[name] != "string"]
-        fractions = [step / _BINS for step in range(1, _BINS)]
-        records, *cuts = training.agg(
-            F.count("*"),
-            *(F.percentile_approx(finite_or_null(name), fractions, 200) for name in numbers),
-        ).first()
-        edges = {name: sorted(set(found or ())) for name, found in zip(numbers, cuts)}
-        commonest = (
-            training.select(F.explode(_tokens(attributes, edges)).alias("token"))
-            .groupBy("token")
-            .count()
-            .where(F.col("count") >= _MIN_TOKEN_RECORDS)
-            .orderBy(F.desc("count"), "token")
-            .limit(_VOCABULARY_SIZE)
-        )
-        return cls(tuple(attributes), edges, dict(commonest.collect()), records)
-
-    def tokenize(self, records: DataFrame) -> DataFrame:
-        """Add ``tokens``, one per attribute."""
-        return records.withColumn("tokens", _tokens(self.attributes, self.edges))
-
-    @cached_property
-    def vectorizer(self) -> CountVectorizerModel:
-        """Turns ``tokens`` into ``features``, a sparse 0/1 vector."""
-        return CountVectorizerModel.from_vocabulary(
-            list(self.vocabulary) or [""], inputCol="tokens", outputCol="features"
-        )
-
-
-def attribute_of(token: str) -> str:
-    """The attribute that a token describes. The token of a gap is the attribute's bare name."""
-    return token.partition("=")[0]
-
-
-def _tokens(attributes: Sequence[str], edges: Mapping[str, Sequence[float]]) -> Column:
-    def value(name: str) -> Column:
-        if name not in edges:
-            return F.col(name)
-        edges_passed = " + ".join(["0", *(f"int({name} > {edge!r}D)" for edge in edges[name])])
-        return F.when(is_finite(name), F.expr(edges_passed)).cast("string")
-
-    return F.array(*(F.concat_ws("=", F.lit(name), value(name)) for name in attributes))
+class Feature:
+    """An attribute, the expression for its ``level`` from 0, and the number of its levels."""
+
+    attribute: str
+    level: Column
+    size: int
+
+
+def fit_features(training: DataFrame, attributes: Sequence[str]) -> list[Feature]:
+    """Choose the levels of some number and label attributes, in one pass for each kind."""
+    labels = [name for name in attributes if COLUMN_TYPES[name] == "string"]
+    numbers = [name for name in attributes if name not in labels]
+    return [*_label_features(training, labels), *_number_features(training, numbers)]
+
+
+def _label_features(training: DataFrame, names: list[str]) -> list[Feature]:
+    commonest = (
+        training.unpivot([], names, "attribute", "label")
+        .dropna()
+        .groupBy("attribute", "label")
+        .count()
+        .where(F.col("count") >= _MIN_LABEL_RECORDS)
+        .orderBy(F.desc("count"), "attribute", "label")
+        .limit(_MAX_LABELS)
+        .collect()
+    )
+    features = []
+    for name in names:
+        known = [row.label for row in commonest if row.attribute == name]
+        position = F.array_position(F.lit(known).cast("array<string>"), F.col(name))
+        features.append(Feature(name, F.coalesce(position.cast("int"), F.lit(0)), len(known) + 1))
+    return features
+
+
+def _number_features(training: DataFrame, names: list[str]) -> list[Feature]:
+    fractions = [step / _BINS for step in range(1, _BINS)]
+    quantiles = (F.percentile_approx(finite_or_null(name), fractions, 200) for name in names)
+    features = []
+    for name, edges in zip(names, training.agg(*quantiles).first()):
+        tops = sorted({*(edges or ()), sys.float_info.max})
+        bins = " ".join(f"WHEN {name} <= {top!r}D THEN {n}" for n, top in enumerate(tops, start=1))
+        level = F.when(is_finite(name), F.expr(f"CASE {bins} END")).otherwise(0)
+        features.append(Feature(name, level, len(tops) + 1))
+    return features

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.models import holdout
-from staffmart.models.token_models import TokenModel
+from staffmart.models.scorecard import fit_scorecards
 from staffmart.runtime import pin
 from staffmart.schema import JOB_STATUSES
 
@@ -33,16 +33,19 @@ _JOB_AND_OUTCOME = (
 def predict_status(records: DataFrame) -> DataFrame:
     """Every record's ``predicted_status``. The confusion on held-out records is logged."""
     prepared, statuses = holdout.prepare(records), F.lit(list(JOB_STATUSES))
-    model = TokenModel.fit(
+    cards = fit_scorecards(
         LogisticRegression(family="multinomial", maxIter=25, tol=1e-3),
         prepared.where(~F.col("held_out") & F.col("job_status").isin(*JOB_STATUSES)),
         (*_JOB_AND_OUTCOME, "job_satisfaction"),
         F.array_position(statuses, F.col("job_status")) - 1,
         penalty=8.0,
-        neutral_labels=range(len(JOB_STATUSES)),
     )
-    predicted = statuses[F.col("prediction").cast("int")].alias("predicted_status")
-    scored = pin(model.score(prepared).select("employee_id", "job_status", "held_out", predicted))
+    options = [
+        F.struct(card.score().alias("score"), F.lit(status).alias("status"))
+        for card, status in zip(cards, JOB_STATUSES)
+    ]
+    predicted = F.array_max(F.array(*options))["status"].alias("predicted_status")
+    scored = pin(prepared.select("employee_id", "job_status", "held_out", predicted))
     log.info("held-out records by known and predicted status: %s", status_confusion(scored))
     return scored
 
@@ -57,17 +60,17 @@ def status_confusion(scored: DataFrame) -> dict[tuple[str, str], int]:
 def predict_satisfaction(records: DataFrame) -> DataFrame:
     """Every record's ``predicted_satisfaction``. The error on held-out records is logged."""
     prepared, answer = holdout.prepare(records), F.col("job_satisfaction")
-    model = TokenModel.fit(
+    (card,) = fit_scorecards(
         LinearRegression(solver="normal"),
         prepared.where(~F.col("held_out") & answer.between(*SATISFACTION_SCALE)),
         (*_JOB_AND_OUTCOME, "job_status"),
         answer,
         penalty=30.0,
-        neutral_labels=SATISFACTION_SCALE,
+        default_score=sum(SATISFACTION_SCALE) / 2,
     )
     lowest, highest = (F.lit(float(end)) for end in SATISFACTION_SCALE)
-    predicted = F.least(F.greatest("prediction", lowest), highest).alias("predicted_satisfaction")
-    scored = pin(model.score(prepared).select("employee_id", answer, "held_out", predicted))
+    predicted = F.least(F.greatest(card.score(), lowest), highest).alias("predicted_satisfaction")
+    scored = pin(prepared.select("employee_id", answer, "held_out", predicted))
     log.info("satisfaction on held-out records: %s", satisfaction_error(scored))
     return scored
 

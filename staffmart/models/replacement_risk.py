@@ -1,18 +1,15 @@
 """How likely a job is to be replaced, from what is known beforehand, and why."""
 
 import logging
-from collections import defaultdict
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.functions.workforce import is_replaced
 from staffmart.models import holdout
-from staffmart.models.features import attribute_of
-from staffmart.models.token_models import TokenModel
-from staffmart.runtime import local_frame, pin
+from staffmart.models.scorecard import Scorecard, fit_scorecards
+from staffmart.runtime import pin
 from staffmart.schema import JOB_STATUSES
 
 log = logging.getLogger(__name__)
@@ -62,12 +59,12 @@ def explain_risk(records: DataFrame, min_risk: float = 0.2, reasons: int = 3) ->
     against the average employee's value of that attribute.
     """
     prepared = holdout.prepare(records)
-    model = _fit(prepared)
-    at_risk = _with_risk(model, prepared).where(F.col("replacement_risk") >= min_risk)
-    strongest = F.slice(F.sort_array("effects", asc=False), 1, reasons)
+    card = _fit(prepared)
+    scored = _with_risk(card, prepared)
+    strongest = F.slice(F.sort_array(_effects(card, scored), asc=False), 1, reasons)
+    listed = F.posexplode(F.when(F.col("replacement_risk") >= min_risk, strongest))
     return (
-        _with_effects(model, at_risk)
-        .select("employee_id", "replacement_risk", F.posexplode(strongest).alias("index", "effect"))
+        scored.select("employee_id", "replacement_risk", listed.alias("index", "effect"))
         .where(F.col("effect.odds_factor") > 1)
         .select(
             "employee_id",
@@ -80,40 +77,32 @@ def explain_risk(records: DataFrame, min_risk: float = 0.2, reasons: int = 3) ->
     )
 
 
-def _fit(prepared: DataFrame) -> TokenModel:
-    return TokenModel.fit(
+def _fit(prepared: DataFrame) -> Scorecard:
+    """The log-odds of replacement."""
+    (card,) = fit_scorecards(
         LogisticRegression(family="binomial", maxIter=40, tol=1e-4),
         prepared.where(~F.col("held_out") & F.col("job_status").isin(*JOB_STATUSES)),
         KNOWN_BEFOREHAND,
         is_replaced(),
         penalty=8.0,
-        neutral_labels=(0, 1),
     )
+    return card
 
 
-def _with_risk(model: TokenModel, records: DataFrame) -> DataFrame:
-    return model.score(records).withColumn("replacement_risk", vector_to_array("probability")[1])
-
-
-def _with_effects(model: TokenModel, scored: DataFrame) -> DataFrame:
-    """Add ``effects``: the odds factor, name and value of each attribute."""
-    weights = dict(zip(model.features.vocabulary, model.fitted.coefficients.toArray().tolist()))
-    average = defaultdict(float)
-    for token, count in model.features.vocabulary.items():
-        average[attribute_of(token)] += weights[token] * count / model.features.records
-
-    # One row per token of the bounded vocabulary.
-    table = local_frame(scored.sparkSession, weights.items(), "token string, weight double")
-    effects = []
-    for index, name in enumerate(KNOWN_BEFOREHAND):
-        token, weight = f"{name}_token", f"{name}_weight"
-        same_token = F.col("tokens")[index] == F.col(token)
-        scored = scored.join(F.broadcast(table.toDF(token, weight)), same_token, "left")
-        effects.append(
-            F.struct(
-                F.exp(F.coalesce(weight, F.lit(0.0)) - average[name]).alias("odds_factor"),
-                F.lit(name).alias("attribute"),
-                F.col(name).cast("string").alias("value"),
-            )
-        )
-    return scored.withColumn("effects", F.array(*effects))
+def _with_risk(card: Scorecard, records: DataFrame) -> DataFrame:
+    """Add ``<attribute>_points`` for each attribute, and the ``replacement_risk`` they make."""
+    points = {f"{name}_points": value for name, value in card.points().items()}
+    log_odds = sum(map(F.col, points), F.lit(card.intercept))
+    return records.withColumns(points).withColumn("replacement_risk", 1 / (1 + F.exp(-log_odds)))
+
+
+def _effects(card: Scorecard, scored: DataFrame) -> Column:
+    """The odds factor, name and value of each attribute of a scored record, as an array."""
+    points = {feature.attribute: F.col(f"{feature.attribute}_points") for feature in card.features}
+    averages = scored.agg(F.array(*map(F.avg, points.values()))).first()[0]
+    effects = (
+        F.struct(F.exp(own - average), F.lit(name), F.col(name).cast("string"))
+        for (name, own), average in zip(points.items(), averages)
+    )
+    fields = "odds_factor double, attribute string, value string"
+    return F.array(*effects).cast(f"array<struct<{fields}>>")

@@ -10,7 +10,6 @@ from staffmart.functions.numbers import sum_or_zero
 from staffmart.operators.frames import checksum
 from staffmart.runtime import local_frame, run_together
 from staffmart.schema import STAR_TABLE_NAMES
-from staffmart.sources.parquet import overwrite_and_read
 from staffmart.sources.star_store import StarStore
 
 log = logging.getLogger(__name__)
@@ -19,11 +18,12 @@ log = logging.getLogger(__name__)
 def write_balanced(rows: DataFrame, path: str, files: int = 2) -> DataFrame:
     """Deal rows in turn to ``files`` files, so that skewed values cannot make them uneven.
 
-    Returns one row that sums up the written files. Files without rows are not counted.
+    ``path`` must be new. Returns one row that sums up the written files that have rows.
     """
+    rows.repartition(files).write.parquet(path)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return (
-        overwrite_and_read(rows.repartition(files), path)
-        .groupBy(F.col("_metadata.file_path"))
+        written.groupBy(F.col("_metadata.file_path"))
         .count()
         .agg(
             sum_or_zero("count").alias("total_rows"),

@@ -83,7 +83,7 @@ def store_keyed_star(records: DataFrame, store: StarStore) -> star.Star:
 
 
 def store_latest_extract(snapshots: DataFrame, store: StarStore) -> star.Star:
-    """Replace the star with the newest daily extract's. Extracts are whole, so others can go."""
+    """Replace the star with that of the newest full extract. Missed days need no catching up."""
     day = latest_date(snapshots)
     if day is None:
         raise SourceError("there is no extract to load")

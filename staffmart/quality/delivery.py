@@ -8,18 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffmart.errors import SourceError
-from staffmart.functions.csv_text import (
-    is_blank,
-    parse_field,
-    record_fields,
-    record_positions,
-    split_fields,
-    typed_record,
-)
+from staffmart.functions.csv_text import is_blank, parse_field, record_positions, split_fields
 from staffmart.functions.rows import names_where
 from staffmart.operators.joins import lookup_join
 from staffmart.quality.quarantine import Sorted, set_aside
-from staffmart.schema import NUMBER_COLUMNS, RECORD_COLUMNS, RECORD_TYPES
+from staffmart.schema import NUMBER_COLUMNS, RECORD_COLUMNS
 from staffmart.sources import csv_files
 from staffmart.sources.landing import Landing
 
@@ -31,7 +24,7 @@ _INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 def assess_files(files: DataFrame) -> DataFrame:
     """Give each listed file a verdict: no_header, missing_columns, no_rows or ok."""
-    absent = {name: F.col("positions")[index] == 0 for index, name in enumerate(RECORD_COLUMNS)}
+    absent = {name: F.col("positions")[index] < 0 for index, name in enumerate(RECORD_COLUMNS)}
     verdict = (
         F.when(is_blank("header_line"), "no_header")
         .when(F.col("missing_columns") != "", "missing_columns")
@@ -96,26 +89,20 @@ def infer_schemas(landing: Landing) -> DataFrame:
 
 
 def assess_lines(landing: Landing) -> DataFrame:
-    """The data lines of loadable files, split into ``fields``, with the ``reason`` of any fault."""
+    """The data lines of loadable files, with their typed record and the ``reason`` of any fault."""
     layouts = csv_files.record_layouts(landing.files).select(
         "file_id", "header_line", "positions", F.size(split_fields("header_line")).alias("width")
     )
-    texts = record_fields("fields", "positions")
-    unparsable = (
-        (texts[name] != "") & parse_field(texts[name], RECORD_TYPES[name]).isNull()
-        for name in NUMBER_COLUMNS
-    )
+    unparsable = ((F.col(f"{name}_text") != "") & F.isnull(name) for name in NUMBER_COLUMNS)
     reason = (
         F.when(F.col("line_text") == F.col("header_line"), "repeated_header")
         .when(F.size("fields") < F.col("width"), "too_few_fields")
         .when(F.size("fields") > F.col("width"), "too_many_fields")
         .when(reduce(operator.or_, unparsable), "bad_number")
     )
-    return (
-        lookup_join(landing.data_lines(), layouts, ["file_id"], "inner")
-        .withColumn("fields", split_fields("line_text"))
-        .withColumn("reason", reason)
-    )
+    lines = lookup_join(landing.data_lines(), layouts, ["file_id"], "inner")
+    records = csv_files.bind_record(lines.withColumn("fields", split_fields("line_text")))
+    return records.withColumn("reason", reason)
 
 
 def quarantine_lines(landing: Landing, root: str) -> Sorted:
@@ -125,6 +112,6 @@ def quarantine_lines(landing: Landing, root: str) -> Sorted:
     assessed = (
         assess_lines(landing)
         .withColumn("line_text", F.when(faulty, F.col("line_text")))
-        .select(*line_columns, *typed_record("fields", "positions"))
+        .select(*line_columns, *RECORD_COLUMNS)
     )
     return set_aside(assessed, faulty, root, ("line_id", "file_id", *RECORD_COLUMNS), line_columns)

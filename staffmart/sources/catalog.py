@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staffmart.errors import require_equal
 from staffmart.runtime import scratch_path
 from staffmart.schema import COLUMN_TYPES, TEXT_LIMITS, TableSpec
+from staffmart.sources import filesystem
 from staffmart.sources.warehouse import DEFAULT_NAMESPACE, checked_namespace
 
 
@@ -51,9 +52,12 @@ class CatalogWarehouse:
             f"{published} {self._column_type(stored)}"
             for stored, published in spec.warehouse_columns.items()
         )
-        folder = _literal(self._idle_folder(spec))
+        folder = self._idle_folder(spec)
+        filesystem.make_folder(self.spark, folder)
         self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
-        self.spark.sql(f"CREATE TABLE {staged} ({columns}) USING parquet LOCATION {folder}")
+        self.spark.sql(
+            f"CREATE TABLE {staged} ({columns}) USING parquet LOCATION {_literal(folder)}"
+        )
         rows.write.insertInto(staged, overwrite=True)
         require_equal(f"rows in {staged}", expected_rows, self.spark.table(staged).count())
 

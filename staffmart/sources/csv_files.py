@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staffmart.errors import SourceError
-from staffmart.functions.csv_text import is_blank, record_positions, typed_record
+from staffmart.functions.csv_text import is_blank, parse_field, record_positions
 from staffmart.operators.joins import lookup_join
 from staffmart.runtime import local_frame, pin
+from staffmart.schema import RECORD_COLUMNS, RECORD_TYPES
 
 Paths = str | Sequence[str]
 
@@ -40,7 +41,8 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     in_first_split = F.col("_metadata.file_block_start") == 0
     lines = text.select(
         F.col("_metadata.file_path").alias("file_id"),
-        F.col("value").alias("line"),
+        (~is_blank("value")).alias("filled"),
+        F.when(in_first_split, F.col("value")).alias("line"),
         F.when(in_first_split, F.monotonically_increasing_id()).alias("position"),
     )
     # A scan skips files of zero bytes, so they are taken from Spark's own file listing.
@@ -53,7 +55,7 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
         .agg(
             _file_name(F.col("file_id")).alias("file_name"),
             header.alias("header_line"),
-            (F.count_if(~is_blank("line")) - (~is_blank(header)).cast("int")).alias("data_lines"),
+            (F.count_if("filled") - (~is_blank(header)).cast("int")).alias("data_lines"),
         )
     )
 
@@ -71,7 +73,7 @@ def read_fields(spark: SparkSession, paths: Paths, width: int) -> DataFrame:
 def record_layouts(files: DataFrame) -> DataFrame:
     """The files whose header has every record column, with the ``positions`` of those columns."""
     located = files.withColumn("positions", record_positions("header_line"))
-    return located.where(F.array_min("positions") > 0)
+    return located.where(F.array_min("positions") >= 0)
 
 
 def read_records(spark: SparkSession, paths: Paths, files: DataFrame) -> DataFrame:
@@ -80,9 +82,23 @@ def read_records(spark: SparkSession, paths: Paths, files: DataFrame) -> DataFra
     ``files`` is the result of :func:`list_files`. Empty, absent and unparsable fields are null.
     """
     layouts = record_layouts(files).select("file_id", "positions")
-    width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
+    width = layouts.agg(F.max(F.array_max("positions")) + 1).first()[0] or 1
     lines = lookup_join(read_fields(spark, paths, width), layouts, ["file_id"], "inner")
-    return lines.select("file_id", *typed_record("fields", "positions"))
+    return bind_record(lines).select("file_id", *RECORD_COLUMNS)
+
+
+def bind_record(lines: DataFrame) -> DataFrame:
+    """From a line's ``fields`` and its file's ``positions``, add each record column.
+
+    The column's raw field is added too, as ``<column>_text``. Picking each field only once keeps
+    the generated code small enough for the JVM to compile it.
+    """
+    texts = {
+        f"{name}_text": F.get("fields", F.get("positions", index))
+        for index, name in enumerate(RECORD_COLUMNS)
+    }
+    typed = {name: parse_field(F.col(f"{name}_text"), kind) for name, kind in RECORD_TYPES.items()}
+    return lines.withColumns(texts).withColumns(typed)
 
 
 def _file_name(uri: Column) -> Column:

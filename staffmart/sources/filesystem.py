@@ -24,6 +24,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.isDirectory(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless it is there."""
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
     filesystem, location = _resolve(spark, path)

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import sys
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -20,6 +21,8 @@ JVM_OPTIONS = (
     "-XX:ReservedCodeCacheSize=256m",
     "-XX:+UseSerialGC",
     "-Xms1g",
+    # Without its native library, Hadoop starts a process for every local file that it creates.
+    "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
 )
 
 

@@ -15,6 +15,7 @@ DEFINED = [
     for name, package in PACKAGES.items()
     if (files("staffmart") / package / "sql" / f"{name}.sql").is_file()
 ]
+CORE = ("star_etl_job", "csv_typed_read", "enriched_records", "build_fact_table", "top_industries")
 NEED_A_DELIVERY = ("star_etl_job", "exploration_job", "csv_to_warehouse_job", "source_file_check")
 
 
@@ -28,7 +29,10 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize(
+    "name",
+    [name if name in CORE else pytest.param(name, marks=pytest.mark.thorough) for name in DEFINED],
+)
 def test_on_sample_tables(spark, sample_dir, name):
     check(spark, name, sample_dir)
 

@@ -114,11 +114,11 @@ def test_the_audit_names_every_unusable_table(edge_store):
 
 @pytest.mark.parametrize("files", [2, 7])
 def test_skewed_rows_are_written_in_even_files(spark, awkward_dir, tmp_path, files):
-    rows = raw_records(spark, awkward_dir)
-    summary = layout.write_balanced(rows, str(tmp_path), files).first()
+    rows, path = raw_records(spark, awkward_dir), str(tmp_path / "even")
+    summary = layout.write_balanced(rows, path, files).first()
     assert (summary.files, summary.total_rows) == (files, rows.count())
     assert summary.largest_file_rows - summary.smallest_file_rows <= 1
-    assert_same_rows(spark.read.parquet(str(tmp_path)), rows)
+    assert_same_rows(spark.read.parquet(path), rows)
 
 
 def test_compaction_keeps_every_row_and_spares_small_tables(edge_store):
