@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffmart.errors import SourceError
-from staffmart.functions.csv_text import is_blank, parse_field, record_positions, split_fields
-from staffmart.functions.rows import names_where
+from staffmart.functions.csv_text import is_blank, parse_field, split_fields
 from staffmart.operators.joins import lookup_join
 from staffmart.quality.quarantine import Sorted, set_aside
 from staffmart.schema import NUMBER_COLUMNS, RECORD_COLUMNS
@@ -24,18 +23,15 @@ _INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 def assess_files(files: DataFrame) -> DataFrame:
     """Give each listed file a verdict: no_header, missing_columns, no_rows or ok."""
-    absent = {name: F.col("positions")[index] < 0 for index, name in enumerate(RECORD_COLUMNS)}
+    absent = F.filter(F.lit(list(RECORD_COLUMNS)), lambda _, index: F.get("positions", index) < 0)
     verdict = (
         F.when(is_blank("header_line"), "no_header")
-        .when(F.col("missing_columns") != "", "missing_columns")
+        .when(~csv_files.has_all_columns(), "missing_columns")
         .when(F.col("data_lines") == 0, "no_rows")
         .otherwise("ok")
     )
-    return (
-        files.withColumn("positions", record_positions("header_line"))
-        .withColumn("missing_columns", names_where(absent))
-        .select("file_id", "file_name", verdict.alias("verdict"), "missing_columns", "data_lines")
-    )
+    missing = F.array_join(absent, ",").alias("missing_columns")
+    return files.select("file_id", "file_name", verdict.alias("verdict"), missing, "data_lines")
 
 
 def report_refused(verdicts: DataFrame) -> None:
@@ -90,9 +86,8 @@ def infer_schemas(landing: Landing) -> DataFrame:
 
 def assess_lines(landing: Landing) -> DataFrame:
     """The data lines of loadable files, with their typed record and the ``reason`` of any fault."""
-    layouts = csv_files.record_layouts(landing.files).select(
-        "file_id", "header_line", "positions", F.size(split_fields("header_line")).alias("width")
-    )
+    loadable = landing.headers().where(csv_files.has_all_columns()).drop("file_name")
+    layouts = loadable.withColumn("width", F.size(split_fields("header_line")))
     unparsable = ((F.col(f"{name}_text") != "") & F.isnull(name) for name in NUMBER_COLUMNS)
     reason = (
         F.when(F.col("line_text") == F.col("header_line"), "repeated_header")

@@ -14,7 +14,7 @@ from staffmart.operators.star import Star
 from staffmart.runtime import local_frame
 from staffmart.schema import DIMENSIONS, FACT_TABLE, STAR_TABLE_NAMES, STAR_TABLES, TEXT_LIMITS
 from staffmart.sources.star_store import StarStore
-from staffmart.sources.warehouse import Warehouse, conform
+from staffmart.sources.warehouse import Warehouse, conform, overlong_columns
 
 
 def audit_folders(store: StarStore, *, strict: bool = False) -> DataFrame:
@@ -92,11 +92,13 @@ def require_sound_keys(keyed_star: Star) -> None:
 def reconcile(store: StarStore, warehouse: Warehouse) -> DataFrame:
     """Compare each stored table with its published copy, by size and row by row.
 
-    Copies count: a row stored three times and published once adds 2 to ``only_stored``.
+    Copies count: a row stored three times and published once adds 2 to ``only_stored``. Stored
+    rows that are too long for the warehouse are not expected there, and are left out.
     """
     reports = []
     for spec in STAR_TABLES:
-        stored = conform(store.read(spec.name), spec)
+        fits = overlong_columns(spec, warehouse.text_limits) == ""
+        stored = conform(store.read(spec.name).where(fits), spec)
         copies = _count_sides(stored.columns, stored=stored, published=warehouse.read(spec))
         surplus = F.col("stored") - F.col("published")
         reports.append(

@@ -31,7 +31,11 @@ def read_csv(
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """One row per file: its path as ``file_id``, ``file_name``, ``header_line``, ``data_lines``."""
+    """One row per file, with its path as ``file_id``.
+
+    The other columns are ``file_name``, ``header_line``, the number of non-blank ``data_lines``
+    and the ``positions`` of the record columns in the header.
+    """
     try:
         text = spark.read.text(paths, recursiveFileLookup=True)
     except AnalysisException as error:
@@ -46,7 +50,7 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
         F.when(in_first_split, F.monotonically_increasing_id()).alias("position"),
     )
     # A scan skips files of zero bytes, so they are taken from Spark's own file listing.
-    listed = local_frame(spark, [(path,) for path in text.inputFiles()], "file_id string")
+    listed = local_frame(spark, zip(text.inputFiles()), "file_id string")
     listed = listed.select(F.regexp_replace("file_id", r"^(\w+):///", "$1:/").alias("file_id"))
     header = F.min_by("line", "position")
     return pin(
@@ -57,6 +61,7 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
             header.alias("header_line"),
             (F.count_if("filled") - (~is_blank(header)).cast("int")).alias("data_lines"),
         )
+        .withColumn("positions", record_positions("header_line"))
     )
 
 
@@ -70,10 +75,9 @@ def read_fields(spark: SparkSession, paths: Paths, width: int) -> DataFrame:
     )
 
 
-def record_layouts(files: DataFrame) -> DataFrame:
-    """The files whose header has every record column, with the ``positions`` of those columns."""
-    located = files.withColumn("positions", record_positions("header_line"))
-    return located.where(F.array_min("positions") >= 0)
+def has_all_columns() -> Column:
+    """Whether a listed file's header has every record column."""
+    return F.array_min("positions") >= 0
 
 
 def read_records(spark: SparkSession, paths: Paths, files: DataFrame) -> DataFrame:
@@ -81,7 +85,7 @@ def read_records(spark: SparkSession, paths: Paths, files: DataFrame) -> DataFra
 
     ``files`` is the result of :func:`list_files`. Empty, absent and unparsable fields are null.
     """
-    layouts = record_layouts(files).select("file_id", "positions")
+    layouts = files.where(has_all_columns()).select("file_id", "positions")
     width = layouts.agg(F.max(F.array_max("positions")) + 1).first()[0] or 1
     lines = lookup_join(read_fields(spark, paths, width), layouts, ["file_id"], "inner")
     return bind_record(lines).select("file_id", *RECORD_COLUMNS)

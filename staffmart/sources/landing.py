@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffmart.functions.csv_text import is_blank
+from staffmart.functions.csv_text import is_blank, record_positions
 from staffmart.operators.joins import lookup_join
 from staffmart.runtime import pin
 from staffmart.sources.csv_files import Paths, list_files
 
-# A restored file is cut into parts of about this many lines, each written by its own task.
+# A restored file is cut into one part per core, as far as these sizes allow.
 _MIN_PART_LINES = 10_000
 _MAX_PART_LINES = 1_000_000
 
@@ -50,11 +50,15 @@ class Landing:
         """The lines that are not blank."""
         return self.lines.where(~is_blank("line_text"))
 
+    def headers(self) -> DataFrame:
+        """The files, with the ``positions`` of the record columns in their headers."""
+        positions = record_positions("header_line").alias("positions")
+        return self.files.select("file_id", "file_name", "header_line", positions)
+
     def list_files(self) -> DataFrame:
-        """One row per file: ``file_id``, ``file_name``, ``header_line`` and ``data_lines``."""
+        """The table that :func:`~staffmart.sources.csv_files.list_files` makes of CSV files."""
         sizes = self.data_lines().groupBy("file_id").agg(F.count("*").alias("data_lines"))
-        files = self.files.select("file_id", "file_name", "header_line")
-        return pin(files.join(sizes, "file_id", "left").fillna({"data_lines": 0}))
+        return pin(self.headers().join(sizes, "file_id", "left").fillna({"data_lines": 0}))
 
     def restore_csv(self, folder: str) -> None:
         """Add the delivery to a folder as headed CSV files, under ``file_id=<id>/``.
@@ -63,11 +67,11 @@ class Landing:
         write a whole file. Every line is in exactly one part.
         """
         cores = self.files.sparkSession.sparkContext.defaultParallelism
-        sizes = self.lines.groupBy("file_id").count()
-        files = pin(self.files.join(sizes, "file_id", "left").fillna({"count": 1}))
-        all_lines = files.agg(F.sum("count")).first()[0] or 0
-        part_lines = min(max(all_lines // (2 * cores), _MIN_PART_LINES), _MAX_PART_LINES)
-        files = files.withColumn("parts", F.ceil(F.col("count") / part_lines))
+        size = F.count("*")
+        one_per_core = F.least(F.ceil(size / _MIN_PART_LINES), F.lit(cores))
+        parts = F.greatest(one_per_core, F.ceil(size / _MAX_PART_LINES)).alias("parts")
+        cuts = self.lines.groupBy("file_id").agg(parts)
+        files = pin(self.files.join(cuts, "file_id", "left").fillna({"parts": 1}))
 
         headers = files.select(
             "file_id",

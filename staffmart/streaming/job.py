@@ -17,8 +17,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class StreamJob(ABC):
     """Follows the files that land in ``feed``, keeping its tables and progress under ``root``.
 
-    After a failure Spark offers the unfinished batch again under the same id, so :meth:`process`
-    must give the same tables when it runs twice.
+    A file is read once, so it must be complete when it appears. After a failure Spark offers the
+    unfinished batch again under the same id, so :meth:`process` must give the same tables when it
+    runs twice.
     """
 
     output_mode = "append"
@@ -70,8 +71,9 @@ class StreamJob(ABC):
         return self.result()
 
     def _watch(self) -> DataStreamReader:
+        # By default Spark ignores a file that is a week older than the newest one it has seen.
         return self.spark.readStream.options(
-            maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d", recursiveFileLookup=True
         )
 
     def _parquet_feed(self, columns: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams survive repeats, late rows and a crash just before a batch is committed."""
 
 import math
+import os
 from datetime import date, timedelta
 
 import pytest
@@ -53,7 +54,7 @@ def test_the_streamed_star_equals_the_batch_star(spark, edge_store, folders, tmp
     job = CsvToStar(spark, *folders)
     write_csv(tmp_path / "feed" / "Süd [1] {a}.csv", EDGE_LINES[:1] + EDGE_LINES[4:7])
     job.run()
-    write_csv(tmp_path / "feed" / "later" / "b.csv")
+    os.utime(write_csv(tmp_path / "feed" / "later" / "decades_old.csv"), (10**9, 10**9))
     write_csv(tmp_path / "feed" / "refused.csv", ["1;2"], "a;b")
     crash_and_resume(job)
     for spec in STAR_TABLES:
@@ -73,9 +74,10 @@ def test_the_status_trend_counts_a_redelivered_row_once(spark, folders):
     )
 
 
-def test_change_windows_take_late_changes_but_no_repeats(spark, folders):
+def test_change_windows_take_late_changes_but_no_repeats(spark, folders, tmp_path):
     job, first = ChangeWindows(spark, *folders), change(1, "A", 0)
     job.backfill([change_frame(spark, first, first)])
+    assert "RocksDB" in (tmp_path / "job" / "progress" / "offsets" / "0").read_text()
     late = change(2, "B", 23, job_status="Replaced", arrived_at=FEED_START + timedelta(days=90))
     assert_same_rows(
         deliver_with_crash(job, change_frame(spark, first, late, change(3, "A", 1, "delete"))),

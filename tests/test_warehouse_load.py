@@ -82,6 +82,11 @@ def test_a_stopped_load_keeps_old_tables_and_a_restart_ends_it(edge_store, newer
     )
 
 
+def test_rejected_rows_do_not_put_a_table_out_of_sync(newer_store, catalog):
+    load_star(newer_store, catalog)
+    assert reconcile(newer_store, catalog).where("in_sync").count() == len(STAR_TABLES)
+
+
 def test_a_staged_table_of_the_wrong_size_is_refused(edge_store, warehouse):
     warehouse.prepare()
     with pytest.raises(MismatchError, match="expected 5, found 4"):
