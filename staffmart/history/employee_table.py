@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from staffmart.errors import SetupError
 from staffmart.operators.changes import CHANGE_ORDER, latest_changes
 from staffmart.operators.cleaning import enrich, enrich_distinct
+from staffmart.operators.joins import lookup_join
 from staffmart.runtime import pin
 from staffmart.schema import COLUMN_TYPES, FACT_TABLE, ddl
 from staffmart.sources.layered_table import LayeredTable
@@ -43,11 +44,12 @@ class EmployeeTable:
         details = [name for name in self.columns if name != "employee_id"]
         latest = pin(latest_changes(changes, details))
         version = F.struct(*CHANGE_ORDER)
-        # An id has at most one row that came from a change, so neither side has a hot key.
+        # Rows of the extract are older than any change, so their files are skipped.
+        changed_before = self.storage.all_versions().where(F.isnotnull("change_id"))
         applied = (
-            self.storage.read(latest.select("employee_id"))
-            .dropna(subset="change_id")
-            .select("employee_id", version.alias("applied"))
+            lookup_join(changed_before, latest.select("employee_id"), ["employee_id"], "left_semi")
+            .groupBy("employee_id")
+            .agg(F.max(version).alias("applied"))
         )
         is_newer = F.isnull("applied") | (version > F.col("applied"))
         return pin(latest.join(applied, "employee_id", "left").where(is_newer).drop("applied"))

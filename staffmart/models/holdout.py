@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.operators.cleaning import with_salary_change
-from staffmart.runtime import pin
+from staffmart.runtime import pin_as_table
 
 _SCORE_BINS = 10_000
 
@@ -15,7 +15,7 @@ def prepare(records: DataFrame) -> DataFrame:
     Ids that end in 0 or 1 are held out, so all records of an employee fall on the same side.
     """
     held_out = F.right("employee_id", F.lit(1)).isin("0", "1").eqNullSafe(True)
-    return pin(with_salary_change(records).withColumn("held_out", held_out))
+    return pin_as_table(with_salary_change(records).withColumn("held_out", held_out))
 
 
 def area_under_roc(scored: DataFrame, probability: str, positive: Column) -> float | None:

@@ -3,12 +3,15 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from staffmart.functions.numbers import sum_or_zero
 from staffmart.runtime import pin, shuffle_partitions
 
+_ROW_BYTES = 16
+_SLOT_BYTES = 8
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 # Hot keys are found on a sample. It only steers rows to tasks; every row is still joined.
@@ -19,14 +22,22 @@ _HOT_KEY_LIMIT = 10_000
 
 
 def measure_bytes(df: DataFrame) -> int:
-    """Scan a table of scalars and number arrays for the memory that its rows take unpacked."""
-    width = F.lit(8 * (len(df.columns) + 2)).cast("bigint")
-    for name, kind in df.dtypes:
-        if kind in ("string", "binary"):
-            width += F.coalesce(F.octet_length(name), F.lit(0))
-        elif kind.startswith("array"):
-            width += 8 * F.coalesce(F.array_size(name), F.lit(0))
-    return df.agg(sum_or_zero(width)).first()[0]
+    """Scan a table for the memory that its rows take once they are unpacked."""
+    sizes = (_bytes_of(F.col(field.name), field.dataType) for field in df.schema)
+    return df.agg(sum_or_zero(sum(sizes, F.lit(_ROW_BYTES)))).first()[0]
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
+        content = F.aggregate(sizes, F.lit(0), lambda total, size: total + size)
+    else:
+        return F.lit(_SLOT_BYTES)
+    return F.coalesce(content, F.lit(0)) + _SLOT_BYTES
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -51,7 +51,7 @@ def pin(df: DataFrame) -> DataFrame:
 
 
 def pin_as_table(df: DataFrame) -> DataFrame:
-    """Like :func:`pin`, for the state of a loop.
+    """Like :func:`pin`, for the state of a loop or for passes that each read only some columns.
 
     A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop
     they grow until planning stalls on the arithmetic. A written table has its real size.

@@ -46,20 +46,21 @@ class LayeredTable:
         current, _ = self._stacks()
         return max(current.layers, default=-1) + 1
 
+    def all_versions(self) -> DataFrame:
+        """Current rows and any replaced ones not yet folded away. Cheaper than :meth:`read`."""
+        current, _ = self._stacks()
+        return self._scan(current).drop(_LAYER)
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those of some distinct ``keys``."""
-        (layers, folder), _ = self._stacks()
-        if not layers:
-            return local_frame(self.spark, [], self.schema)
-        scan = self.spark.read.schema(f"{self.schema}, {_LAYER} bigint").parquet(folder)
-
-        rows = scan.where(F.col(_LAYER).isin(layers))
-        updates = scan.where(F.col(_LAYER).isin(layers[1:]))
+        current, _ = self._stacks()
+        rows = self._scan(current)
+        updates = rows.where(F.col(_LAYER).isin(current.layers[1:]))
         last_updates = updates.groupBy(self.key).agg(F.max(_LAYER).alias("_last"))
         if keys is not None:
             rows = lookup_join(rows, keys, [self.key], "left_semi")
             last_updates = null_safe_join(last_updates, keys, [self.key], "left_semi")
-        if len(layers) > 1:
+        if len(current.layers) > 1:
             rows = lookup_join(rows, pin(last_updates), [self.key])
             rows = rows.where(F.isnull("_last") | (F.col(_LAYER) == F.col("_last")))
         return rows.drop(_LAYER, "_last")
@@ -84,6 +85,13 @@ class LayeredTable:
             )
             filesystem.write_note(self.spark, f"{spare.layer_folder(last)}/{_FINISHED}", "")
 
+    def _scan(self, stack: _Stack) -> DataFrame:
+        schema = f"{self.schema}, {_LAYER} bigint"
+        if not stack.layers:
+            return local_frame(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(stack.folder)
+        return rows.where(F.col(_LAYER).isin(stack.layers))
+
     def _is_due_for_folding(self, stack: _Stack) -> bool:
         base = filesystem.folder_bytes(self.spark, stack.layer_folder(stack.layers[0]))
         updates = filesystem.folder_bytes(self.spark, stack.folder) - base
