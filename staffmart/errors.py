@@ -28,6 +28,10 @@ class MismatchError(StaffmartError):
     """What a job wrote does not add up to what it read."""
 
 
+class ConvergenceError(StaffmartError):
+    """A fit used up its steps before it had settled."""
+
+
 def require_equal(subject: str, expected: object, found: object) -> None:
     """Raise :class:`MismatchError` unless ``found`` equals ``expected``."""
     if expected != found:

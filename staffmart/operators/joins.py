@@ -1,7 +1,7 @@
 """Joins in which null matches null and no key, however common, overloads a task."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +50,13 @@ def broadcast_limit(spark: SparkSession) -> int:
 def fits_in_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size, not an estimate of it, is within the session's limit."""
     limit = broadcast_limit(table.sparkSession)
-    return limit >= 0 and measure_bytes(table) <= limit
+    if limit < 0:
+        return False
+    # Parquet is counted from its footers, which settles a clearly large table without a scan.
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimate > limit and table._jdf.inputFiles() and table.count() * _ROW_BYTES > limit:
+        return False
+    return measure_bytes(table) <= limit
 
 
 def null_safe_join(
@@ -71,17 +77,26 @@ def lookup_join(
     hot keys of ``rows`` split over many tasks. Either side may be read twice, so a side that is
     costly to compute should be pinned or stored first.
     """
-    if fits_in_broadcast(table):
-        return null_safe_join(rows, F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
+    return lookup_join_for(table)(rows, table, keys, how)
+
+
+def lookup_join_for(table: DataFrame) -> Callable[..., DataFrame]:
+    """The join that :func:`lookup_join` picks, for many lookups in tables no larger than this."""
+    return _broadcast_join if fits_in_broadcast(table) else salted_join
+
+
+def _broadcast_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return null_safe_join(rows, F.broadcast(table), keys, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle join that deals a hot key's rows into pieces and copies its table rows to each."""
     hot = F.broadcast(_hot_keys(rows, keys))
     pieces = F.coalesce("_pieces", F.lit(1))
-    # Unlike a hash, the partition id parts equal rows; unlike a random number, it survives a retry.
-    piece = F.pmod(F.spark_partition_id(), pieces)
+    # The hash parts the rows of one partition and the partition id parts equal rows. Unlike a
+    # random number, both survive a retry.
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    piece = F.pmod(F.hash(*hashable).cast("long") + F.spark_partition_id(), pieces)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     dealt = null_safe_join(rows, hot, keys, "left").select(*rows.columns, piece.alias("_piece"))
     copied = null_safe_join(table, hot, keys, "left").select(

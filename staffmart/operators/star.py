@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.operators.cleaning import enrich
-from staffmart.operators.joins import lookup_join
+from staffmart.operators.joins import lookup_join, lookup_join_for, salted_join
 from staffmart.operators.ordering import with_row_number
 from staffmart.runtime import pin, run_together
 from staffmart.schema import (
@@ -99,8 +99,11 @@ def declared_key_fanout(star: Star) -> DataFrame:
 
     facts = star[FACT_TABLE.name].select("job_status", *(spec.declared_key for spec in DIMENSIONS))
     repeats = run_together(facts.sparkSession, repeated_keys, DIMENSIONS)
-    for spec, matches in zip(DIMENSIONS, repeats):
-        facts = lookup_join(facts, matches, [spec.declared_key])
+    joins = run_together(facts.sparkSession, lookup_join_for, repeats)
+    for spec, matches, join in zip(DIMENSIONS, repeats, joins):
+        # A salted join reads the facts twice, and they are costly to compute.
+        facts = pin(facts) if join is salted_join else facts
+        facts = join(facts, matches, [spec.declared_key], "left")
     copies = math.prod(F.coalesce(spec.name, F.lit(1)) for spec in DIMENSIONS)
     return facts.groupBy("job_status").agg(
         F.count("*").alias("fact_rows"),
