@@ -1,62 +1,73 @@
-"""Turning dirty attributes into a bounded number of levels.
+"""Turning dirty attributes into a few numbers each, however many labels there are.
 
-A number's levels are bins of equal frequency; a label's are its common values. Level 0 takes all
-the rest: gaps, infinities, typos and labels never seen. A model with one weight per level can bend
-with a number, is not thrown by a salary keyed in cents, and can score any record.
+A number falls into one of some bins of equal frequency, with bin 0 for gaps and infinities, so a
+model can bend with it and is not thrown by a salary keyed in cents. A label stands for how far its
+training records lie from all of them in what is predicted. Every label has its own row in that
+table; rare ones are drawn toward 0, which is also what a label never seen gets.
 """
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.functions.numbers import finite_or_null, is_finite
-from staffmart.schema import COLUMN_TYPES
+from staffmart.operators.joins import lookup_join_for
+from staffmart.runtime import pin
 
 _BINS = 16
-_MIN_LABEL_RECORDS = 10
-# Over all attributes. It bounds the model, and keeps linear regression to a single pass.
-_MAX_LABELS = 2_000
+# Every label is credited with this many imagined records of the overall mean.
+_PRIOR_RECORDS = 30
 
 
 @dataclass(frozen=True)
 class Feature:
-    """An attribute, the expression for its ``level`` from 0, and the number of its levels."""
+    """An attribute's ``size`` slots, of which ``entries`` fill some: ascending index and value."""
 
     attribute: str
-    level: Column
+    entries: Sequence[tuple[Column, Column]]
     size: int
 
 
-def fit_features(training: DataFrame, attributes: Sequence[str]) -> list[Feature]:
-    """Choose the levels of some number and label attributes, in one pass for each kind."""
-    labels = [name for name in attributes if COLUMN_TYPES[name] == "string"]
-    numbers = [name for name in attributes if name not in labels]
-    return [*_label_features(training, labels), *_number_features(training, numbers)]
+def encode_labels(
+    records: DataFrame,
+    training: DataFrame,
+    names: Sequence[str],
+    targets: Sequence[Column],
+    scale: Callable[[Column], Column],
+) -> tuple[DataFrame, list[Feature]]:
+    """Join to ``records`` each label's smoothed mean of each target, less the overall mean.
 
-
-def _label_features(training: DataFrame, names: list[str]) -> list[Feature]:
-    commonest = (
-        training.unpivot([], names, "attribute", "label")
-        .dropna()
+    Both means are first put on the model's ``scale``. Returns the records and features on them.
+    """
+    overall = training.agg(*map(F.avg, targets)).first()
+    effects = []
+    for index, mean in enumerate(overall):
+        total = F.sum(F.col("targets")[index]) + _PRIOR_RECORDS * mean
+        effects.append(scale(total / (F.count("*") + _PRIOR_RECORDS)) - scale(F.lit(mean)))
+    vocabulary = pin(
+        training.select(*names, F.array(*targets).alias("targets"))
+        .unpivot("targets", list(names), "attribute", "label")
         .groupBy("attribute", "label")
-        .count()
-        .where(F.col("count") >= _MIN_LABEL_RECORDS)
-        .orderBy(F.desc("count"), "attribute", "label")
-        .limit(_MAX_LABELS)
-        .collect()
+        .agg(F.array(*effects).alias("effects"))
     )
-    features = []
+
+    join, features = lookup_join_for(vocabulary), []
     for name in names:
-        known = [row.label for row in commonest if row.attribute == name]
-        position = F.array_position(F.lit(known).cast("array<string>"), F.col(name))
-        features.append(Feature(name, F.coalesce(position.cast("int"), F.lit(0)), len(known) + 1))
-    return features
+        own = vocabulary.where(F.col("attribute") == name).select("label", "effects")
+        records = join(records, own.toDF(name, f"{name}_effects"), [name], "left")
+        entries = [
+            (F.lit(index), F.coalesce(F.col(f"{name}_effects")[index], F.lit(0.0)))
+            for index in range(len(targets))
+        ]
+        features.append(Feature(name, entries, len(targets)))
+    return records, features
 
 
-def _number_features(training: DataFrame, names: list[str]) -> list[Feature]:
+def bin_numbers(training: DataFrame, names: Sequence[str]) -> list[Feature]:
+    """Choose the bins of some number attributes, in one pass."""
     fractions = [step / _BINS for step in range(1, _BINS)]
     quantiles = (F.percentile_approx(finite_or_null(name), fractions, 200) for name in names)
     features = []
@@ -64,5 +75,5 @@ def _number_features(training: DataFrame, names: list[str]) -> list[Feature]:
         tops = sorted({*(edges or ()), sys.float_info.max})
         bins = " ".join(f"WHEN {name} <= {top!r}D THEN {n}" for n, top in enumerate(tops, start=1))
         level = F.when(is_finite(name), F.expr(f"CASE {bins} END")).otherwise(0)
-        features.append(Feature(name, level, len(tops) + 1))
+        features.append(Feature(name, [(level, F.lit(1.0))], len(tops) + 1))
     return features

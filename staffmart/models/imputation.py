@@ -32,13 +32,15 @@ _JOB_AND_OUTCOME = (
 
 def predict_status(records: DataFrame) -> DataFrame:
     """Every record's ``predicted_status``. The confusion on held-out records is logged."""
-    prepared, statuses = holdout.prepare(records), F.lit(list(JOB_STATUSES))
-    cards = fit_scorecards(
-        LogisticRegression(family="multinomial", maxIter=25, tol=1e-3),
-        prepared.where(~F.col("held_out") & F.col("job_status").isin(*JOB_STATUSES)),
+    statuses = F.lit(list(JOB_STATUSES))
+    prepared, cards = fit_scorecards(
+        LogisticRegression(family="multinomial", maxIter=1000, tol=1e-3),
+        holdout.prepare(records),
+        ~F.col("held_out") & F.col("job_status").isin(*JOB_STATUSES),
         (*_JOB_AND_OUTCOME, "job_satisfaction"),
         F.array_position(statuses, F.col("job_status")) - 1,
         penalty=8.0,
+        classes=len(JOB_STATUSES),
     )
     options = [
         F.struct(card.score().alias("score"), F.lit(status).alias("status"))
@@ -59,10 +61,11 @@ def status_confusion(scored: DataFrame) -> dict[tuple[str, str], int]:
 
 def predict_satisfaction(records: DataFrame) -> DataFrame:
     """Every record's ``predicted_satisfaction``. The error on held-out records is logged."""
-    prepared, answer = holdout.prepare(records), F.col("job_satisfaction")
-    (card,) = fit_scorecards(
+    answer = F.col("job_satisfaction")
+    prepared, (card,) = fit_scorecards(
         LinearRegression(solver="normal"),
-        prepared.where(~F.col("held_out") & answer.between(*SATISFACTION_SCALE)),
+        holdout.prepare(records),
+        ~F.col("held_out") & answer.between(*SATISFACTION_SCALE),
         (*_JOB_AND_OUTCOME, "job_status"),
         answer,
         penalty=30.0,

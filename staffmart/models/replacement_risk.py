@@ -29,9 +29,8 @@ KNOWN_BEFOREHAND = (
 
 def score_risk(records: DataFrame) -> DataFrame:
     """Every record's ``replacement_risk``. The quality on held-out records is logged."""
-    prepared = holdout.prepare(records)
     scored = pin(
-        _with_risk(_fit(prepared), prepared).select(
+        _with_risk(*_fit(records)).select(
             "employee_id", "automation_risk", "job_status", "held_out", "replacement_risk"
         )
     )
@@ -58,8 +57,7 @@ def explain_risk(records: DataFrame, min_risk: float = 0.2, reasons: int = 3) ->
     ``odds_factor`` is how many times the record's value multiplies the odds of replacement,
     against the average employee's value of that attribute.
     """
-    prepared = holdout.prepare(records)
-    card = _fit(prepared)
+    card, prepared = _fit(records)
     scored = _with_risk(card, prepared)
     strongest = F.slice(F.sort_array(_effects(card, scored), asc=False), 1, reasons)
     listed = F.posexplode(F.when(F.col("replacement_risk") >= min_risk, strongest))
@@ -77,16 +75,18 @@ def explain_risk(records: DataFrame, min_risk: float = 0.2, reasons: int = 3) ->
     )
 
 
-def _fit(prepared: DataFrame) -> Scorecard:
-    """The log-odds of replacement."""
-    (card,) = fit_scorecards(
-        LogisticRegression(family="binomial", maxIter=40, tol=1e-4),
-        prepared.where(~F.col("held_out") & F.col("job_status").isin(*JOB_STATUSES)),
+def _fit(records: DataFrame) -> tuple[Scorecard, DataFrame]:
+    """The log-odds of replacement, and the records as the card reads them."""
+    prepared, (card,) = fit_scorecards(
+        LogisticRegression(family="binomial", maxIter=1000, tol=1e-4),
+        holdout.prepare(records),
+        ~F.col("held_out") & F.col("job_status").isin(*JOB_STATUSES),
         KNOWN_BEFOREHAND,
         is_replaced(),
         penalty=8.0,
+        classes=2,
     )
-    return card
+    return card, prepared
 
 
 def _with_risk(card: Scorecard, records: DataFrame) -> DataFrame:

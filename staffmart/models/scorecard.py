@@ -13,15 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from staffmart.models.features import Feature, fit_features
+from staffmart.errors import ConvergenceError
+from staffmart.models.features import Feature, bin_numbers, encode_labels
 from staffmart.runtime import scratch_path
+from staffmart.schema import COLUMN_TYPES
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A score that is an intercept plus, for each feature, the weight of the record's level."""
+    """A score that is an intercept plus each feature's entries times the weights of their slots."""
 
     intercept: float
     features: Sequence[Feature] = ()
@@ -32,7 +34,8 @@ class Scorecard:
         points = {}
         for feature, weights in zip(self.features, self.weights):
             listed = ", ".join(f"{weight!r}D" for weight in weights.tolist())
-            points[feature.attribute] = F.expr(f"array({listed})")[feature.level]
+            slots = F.expr(f"array({listed})")
+            points[feature.attribute] = sum(slots[at] * value for at, value in feature.entries)
         return points
 
     def score(self) -> Column:
@@ -41,49 +44,65 @@ class Scorecard:
 
 def fit_scorecards(
     estimator: LogisticRegression | LinearRegression,
-    training: DataFrame,
+    records: DataFrame,
+    learnable: Column,
     attributes: Sequence[str],
     label: Column,
     *,
     penalty: float,
+    classes: int = 0,
     default_score: float = 0.0,
-) -> list[Scorecard]:
-    """Train a scorecard, or one per class for a multinomial estimator.
+) -> tuple[DataFrame, list[Scorecard]]:
+    """Train a scorecard on the ``learnable`` records, or one per class if it is multinomial.
 
-    The ridge ``penalty`` is fixed in total, not per record, so it shrinks only rare levels. With
-    no records to learn from, the result is one card that always gives the ``default_score``.
+    Returns all records with the columns that the cards read, and the cards. A classifier's label
+    numbers its ``classes`` from 0. The ridge ``penalty`` is fixed in total, not per record. With
+    no records to learn from, there is one card that always gives the ``default_score``. A fit that
+    uses up the estimator's iterations fails.
     """
-    records = training.count()
-    if not records:
+    training = records.where(learnable)
+    size = training.count()
+    if not size:
         log.warning("no labelled records to learn from; all predictions will be the same")
-        return [Scorecard(default_score)]
-
-    features = fit_features(training, attributes)
-    *offsets, size = accumulate((feature.size for feature in features), initial=0)
-    indices = [feature.level + offset for feature, offset in zip(features, offsets)]
-    settings = {estimator.regParam: penalty / records, estimator.standardization: False}
-    model = estimator.fit(_examples(training, label, indices, size), settings)
+        return records, [Scorecard(default_score)]
+
+    label = label.cast("double")
+    names = [name for name in attributes if COLUMN_TYPES[name] == "string"]
+    targets = [(label == number).cast("double") for number in range(classes)] or [label]
+    scale = F.ln if classes else lambda mean: mean
+    records, features = encode_labels(records, training, names, targets, scale)
+    features += bin_numbers(training, [name for name in attributes if name not in names])
+
+    *offsets, slots = accumulate((feature.size for feature in features), initial=0)
+    entries = [(at + o, value) for f, o in zip(features, offsets) for at, value in f.entries]
+    settings = {estimator.regParam: penalty / size, estimator.standardization: False}
+    model = estimator.fit(_examples(records.where(learnable), label, entries, slots), settings)
+    if model.summary.totalIterations >= estimator.getMaxIter():
+        raise ConvergenceError(f"the model had not settled after {estimator.getMaxIter()} steps")
 
     if isinstance(estimator, LinearRegression):
         fitted = [(model.intercept, model.coefficients.toArray())]
     else:
         fitted = zip(model.interceptVector.toArray().tolist(), model.coefficientMatrix.toArray())
-    return [Scorecard(base, features, np.split(weights, offsets[1:])) for base, weights in fitted]
+    return records, [Scorecard(base, features, np.split(w, offsets[1:])) for base, w in fitted]
 
 
-def _examples(records: DataFrame, label: Column, indices: Sequence[Column], size: int) -> DataFrame:
-    """A stored table of labels and sparse vectors with ones at the given ascending indices.
+def _examples(
+    records: DataFrame, label: Column, entries: Sequence[tuple[Column, Column]], size: int
+) -> DataFrame:
+    """A stored table of labels and sparse vectors with the given ascending indices and values.
 
     The vectors are written in MLlib's Parquet layout, which is several times faster than building
     them with its encoders, and lets the trainer's passes read a compact table.
     """
+    indices, values = zip(*entries)
     sparse_vector = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(size).alias("size"),
         F.array(*indices).alias("indices"),
-        F.lit([1.0] * len(indices)).alias("values"),
+        F.array(*values).alias("values"),
     )
     path = scratch_path(records.sparkSession, "examples")
     schema = StructType().add("label", DoubleType()).add("features", VectorUDT())
-    records.select(label.cast("double"), sparse_vector).toDF(*schema.names).write.parquet(path)
+    records.select(label, sparse_vector).toDF(*schema.names).write.parquet(path)
     return records.sparkSession.read.schema(schema).parquet(path)

@@ -3,8 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
+from staffmart.errors import ConvergenceError
+from staffmart.functions.workforce import is_replaced
 from staffmart.models import imputation, replacement_risk
+from staffmart.models.scorecard import fit_scorecards
 from staffmart.queries import QUERIES
 from staffmart.schema import JOB_STATUSES
 from staffmart.sources.tables import distinct_records
@@ -92,3 +97,22 @@ def test_explanations_name_the_attribute_that_causes_the_risk(spark):
     assert sorted(row.employee_id for row in explained) == sorted(f"R{n}" for n in range(60))
     assert {(row.attribute, row.value) for row in explained} == {("job_role", "Typist")}
     assert min(row.odds_factor for row in explained) > 5
+
+
+def test_each_of_thousands_of_rare_roles_gets_its_own_risk(spark):
+    rows = [
+        record(f"E{role}-{n}", job_role=f"Role {role}", job_status=JOB_STATUSES[role % 2 * 2])
+        for role in range(5000)
+        for n in range(1, 6)
+    ]
+    _, tested = split(replacement_risk.score_risk(frame(spark, rows)), "job_status", JOB_STATUSES)
+    assert len(tested) == 5000
+    assert area_under_roc(tested.replacement_risk, tested.job_status == "Replaced") == 1
+
+
+def test_a_model_that_has_not_settled_is_refused(edge_records):
+    hasty, attributes = LogisticRegression(maxIter=1), ("job_role", "age")
+    with pytest.raises(ConvergenceError):
+        fit_scorecards(
+            hasty, edge_records, F.lit(True), attributes, is_replaced(), penalty=0.1, classes=2
+        )
