@@ -8,35 +8,41 @@ from pyspark.sql import functions as F
 
 from staffmart.functions.numbers import finite_or_null, is_finite, sum_or_zero
 from staffmart.functions.workforce import comparable_change_percent, experience_level, is_replaced
-from staffmart.runtime import local_frame, pin
+from staffmart.runtime import cached, local_frame, pin
 from staffmart.schema import JOB_STATUSES, LABEL_COLUMNS, NUMBER_COLUMNS
 
 _ATTRIBUTES = sorted(name for name in LABEL_COLUMNS if name != "job_status")
 
 
 def measure_correlations(records: DataFrame) -> DataFrame:
-    """Pearson's coefficient for each pair of measures, over the records that have both."""
+    """Pearson's coefficient for each pair of measures, over the records that have both.
+
+    All pairs are aggregated side by side, twice. The first pass finds each measure's range within
+    each pair, and the second divides by it, so that no outlier's square can overflow.
+    """
     measures = {name: finite_or_null(name).cast("double") for name in NUMBER_COLUMNS}
     measures["salary_change_percent"] = comparable_change_percent()
-    pairs = [(number, *pair) for number, pair in enumerate(combinations(sorted(measures), 2))]
-
-    points = F.array(
-        *(
-            F.struct(F.lit(number).alias("pair"), F.col(first).alias("x"), F.col(second).alias("y"))
-            for number, first, second in pairs
-        )
-    )
-    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    figures = (
-        records.withColumns(measures)
-        .select(F.inline(points))
-        .where(F.isnotnull("x") & F.isnotnull("y"))
-        .groupBy("pair")
-        .agg(F.count("*").alias("records"), F.when(both_vary, correlation).alias("correlation"))
+    pairs = list(combinations(sorted(measures), 2))
+
+    def extent(one: str, other: str) -> str:
+        shared = f"if({other} IS NOT NULL, {one}, NULL)"
+        return f"if(min({shared}) < max({shared}), greatest(-min({shared}), max({shared})), NULL)"
+
+    def correlation(a: str, b: str, extent_a: float | None, extent_b: float | None) -> str:
+        if extent_a is None or extent_b is None:
+            return "max(double(NULL))"
+        return f"corr({a} / {extent_a!r}D, {b} / {extent_b!r}D)"
+
+    with cached(records.withColumns(measures).select(*measures)) as values:
+        both = "struct(count({0}, {1}), array({2}, {3}))"
+        found = values.selectExpr(*(both.format(a, b, extent(a, b), extent(b, a)) for a, b in pairs))
+        counts, extents = zip(*found.first())
+        figures = values.selectExpr(*(correlation(*p, *e) for p, e in zip(pairs, extents))).first()
+    return local_frame(
+        records.sparkSession,
+        [(*pair, count, figure) for pair, count, figure in zip(pairs, counts, figures)],
+        "measure_a string, measure_b string, records bigint, correlation double",
     )
-    names = local_frame(records.sparkSession, pairs, "pair int, measure_a string, measure_b string")
-    return names.join(figures, "pair", "left").fillna({"records": 0}).drop("pair")
 
 
 def status_association(records: DataFrame) -> DataFrame:
