@@ -1,17 +1,17 @@
 """The roles that employees drift toward, by PageRank over their moves."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.functions.numbers import sum_or_zero
 from staffmart.operators.changes import CHANGE_ORDER, upserts
 from staffmart.operators.frames import union_all
-from staffmart.operators.iteration import IterationState, iteration_state
+from staffmart.operators.iteration import Links
 from staffmart.operators.ordering import with_predecessor
 from staffmart.runtime import pin
 
+_STEPS_PER_CHECKPOINT = 6
+
 
 def role_moves(changes: DataFrame) -> DataFrame:
     """How many ``moves`` the change feed shows from each ``from_role`` to each ``to_role``."""
@@ -37,34 +37,38 @@ def long_run_shares(moves: DataFrame, damping: float = 0.85, tolerance: float =
         links.select(F.col(end).alias("node"), F.col("weight").alias(name))
         for end, name in (("target", "moves_in"), ("source", "moves_out"))
     ]
-    roles = (
+    roles = pin(
         union_all(ends)
         .groupBy("node")
-        .agg(
-            sum_or_zero("moves_in").alias("moves_in"),
-            sum_or_zero("moves_out").alias("moves_out"),
-            F.coalesce(damping / F.sum("moves_out"), F.lit(0.0)).alias("chance_per_move"),
-            F.lit(1.0).alias("share"),
-        )
+        .agg(sum_or_zero("moves_in").alias("moves_in"), sum_or_zero("moves_out").alias("moves_out"))
     )
-    state = iteration_state(roles, links)
-    (role_count,) = state.totals(lambda role: role["share"])
-    if role_count:
-        state.assign(share=lambda role: role["share"] / role_count)
-        # Every step shrinks the error by the damping at least, so these many always suffice.
-        for _ in range(math.ceil(math.log(tolerance, damping))):
-            if _walk(state, role_count) < tolerance:
-                break
-    shares = state.result("node", "moves_in", "moves_out", "share")
-    return shares.withColumnsRenamed({"node": "job_role", "share": "long_run_share"})
+    chances = links.join(roles, F.col("source") == F.col("node")).select(
+        "source", "target", (damping * F.col("weight") / F.col("moves_out")).alias("weight")
+    )
+    jump_chance = F.when(F.col("moves_out") > 0, 1 - damping).otherwise(1.0).alias("jump_chance")
+    shares = _stationary(roles.select("node", jump_chance), Links(roles, chances), tolerance)
+    return roles.join(shares, "node").withColumnRenamed("node", "job_role")
+
 
+def _stationary(roles: DataFrame, links: Links, tolerance: float) -> DataFrame:
+    """Solve visits = 1 + links x visits, whose solution is in proportion to the shares.
 
-def _walk(state: IterationState, role_count: float) -> float:
-    """Take one step, and return a bound on the sum of the shares' changes."""
-    state.assign(per_move=lambda role: role["share"] * role["chance_per_move"])
-    state.gather("per_move", "arriving")
-    (moving,) = state.totals(lambda role: role["arriving"])
-    jumping = (1 - moving) / role_count
-    (squared,) = state.totals(lambda role: (role["arriving"] + jumping - role["share"]) ** 2)
-    state.assign(share=lambda role: role["arriving"] + jumping)
-    return math.sqrt(role_count * squared)
+    Between checkpoints the visits are rescaled so that as many walkers jump off as jump in, which
+    takes out the part of the error that would fade slowest.
+    """
+    state = roles.withColumn("visits", 1 / F.col("jump_chance"))
+    while True:
+        state = state.withColumn("before", F.col("visits"))
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            state = links.gather(state, F.col("visits"), "arriving").select(
+                "node", "jump_chance", "before", (F.col("arriving") + 1).alias("visits")
+            )
+        state = pin(state)
+        total, change, jumps = state.agg(
+            F.sum("visits"),
+            F.sum(F.abs(F.col("visits") - F.col("before"))),
+            F.avg(F.col("visits") * F.col("jump_chance")),
+        ).first()
+        if total is None or change <= tolerance * total:
+            return state.select("node", (F.col("visits") / total).alias("long_run_share"))
+        state = state.withColumn("visits", F.col("visits") / jumps)

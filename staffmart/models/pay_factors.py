@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffmart.functions.numbers import is_positive
-from staffmart.operators.iteration import IterationState, iteration_state
+from staffmart.functions.numbers import is_positive, sum_or_zero
+from staffmart.operators.iteration import Links
 from staffmart.runtime import pin
 
 _ATTRIBUTES = ["job_role", "industry"]
@@ -27,7 +27,7 @@ def role_industry_factors(
         .agg(F.count("*").alias("records"), F.sum(F.ln("salary_after_ai")).alias("log_pay"))
     )
     mean = pairs.agg(F.sum("log_pay") / F.sum("records")).first()[0] or 0.0
-    labels = (
+    labels = pin(
         pairs.unpivot(["records", "log_pay"], _ATTRIBUTES, "attribute", "label")
         .groupBy("attribute", "label")
         .agg(
@@ -35,16 +35,18 @@ def role_industry_factors(
             F.sum("records").alias("records"),
             (F.sum("records") + penalty).alias("diagonal"),
             F.sum(F.col("log_pay") - F.col("records") * mean).alias("residual"),
-            F.lit(0.0).alias("effect"),
         )
     )
     role, industry = (_node(F.lit(name), name) for name in _ATTRIBUTES)
     links = pairs.select(role, industry, "records").union(pairs.select(industry, role, "records"))
 
-    state = iteration_state(labels, links.toDF("source", "target", "weight"))
     # No eigenvalue of the system is below the penalty, which turns a residual into an error bound.
-    _conjugate_gradients(state, tolerance * penalty)
-    return state.result("attribute", "label", "records", "effect").select(
+    effects = _conjugate_gradients(
+        labels.select("node", "diagonal", "residual"),
+        Links(labels, links.toDF("source", "target", "weight")),
+        tolerance * penalty,
+    )
+    return labels.join(effects, "node").select(
         "attribute", "label", "records", F.exp("effect").alias("pay_factor")
     )
 
@@ -53,33 +55,29 @@ def _node(attribute: Column, label: str) -> Column:
     return F.concat(attribute, F.lit("="), label)
 
 
-def _conjugate_gradients(state: IterationState, residual_norm: float) -> None:
-    """Solve (diagonal + links) x effect = residual, with the diagonal as preconditioner."""
-
-    def residual_sizes() -> tuple[float, ...]:
-        return state.totals(
-            lambda node: node["residual"] ** 2,
-            lambda node: node["residual"] ** 2 / node["diagonal"],
-        )
-
-    def advance(step: float) -> None:
-        state.assign(
-            effect=lambda node: node["effect"] + node["direction"] * step,
-            residual=lambda node: node["residual"] - node["image"] * step,
-        )
-
-    def turn(keep: float) -> None:
-        state.assign(
-            direction=lambda node: node["residual"] / node["diagonal"] + node["direction"] * keep
-        )
+def _conjugate_gradients(nodes: DataFrame, links: Links, residual_norm: float) -> DataFrame:
+    """Solve (diagonal + links) x effect = residual, with the diagonal as preconditioner.
 
-    state.assign(direction=lambda node: node["residual"] / node["diagonal"])
-    squared, scaled = residual_sizes()
-    while math.sqrt(squared) > residual_norm:
-        state.gather("direction", "image")
-        state.assign(image=lambda node: node["image"] + node["diagonal"] * node["direction"])
-        (curvature,) = state.totals(lambda node: node["direction"] * node["image"])
-        advance(scaled / curvature)
-        scaled_before = scaled
-        squared, scaled = residual_sizes()
-        turn(scaled / scaled_before)
+    In this form (Chronopoulos and Gear, 1989) a step needs its sums at one point only.
+    """
+    residual, guess = F.col("residual"), F.col("residual") / F.col("diagonal")
+    response = F.col("linked") + residual
+    state = nodes.withColumns(dict.fromkeys(("effect", "direction", "image"), F.lit(0.0)))
+    step, scaled_before = 1.0, math.inf
+    while True:
+        state = pin(links.gather(state, guess, "linked"))
+        sums = map(sum_or_zero, (residual * residual, residual * guess, response * guess))
+        squared, scaled, curvature = state.agg(*sums).first()
+        if math.sqrt(squared) <= residual_norm:
+            return state.select("node", "effect")
+        keep = scaled / scaled_before
+        step, scaled_before = scaled / (curvature - keep * scaled / step), scaled
+        direction, image = guess + keep * F.col("direction"), response + keep * F.col("image")
+        state = state.withColumns(
+            {
+                "direction": direction,
+                "image": image,
+                "effect": F.col("effect") + step * direction,
+                "residual": residual - step * image,
+            }
+        ).drop("linked")

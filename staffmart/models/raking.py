@@ -1,11 +1,15 @@
 """Weights that make the AI adoption levels comparable, by iterative proportional fitting."""
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.functions.workforce import age_group
-from staffmart.operators.iteration import IterationState, iteration_state
-from staffmart.runtime import pin
+from staffmart.operators.frames import union_all
+from staffmart.operators.joins import lookup_join_for
+from staffmart.runtime import pin, pin_as_table
 from staffmart.schema import LEVELS
 
 _LEVEL = "ai_adoption_level"
@@ -15,27 +19,43 @@ _MARGINS = ("industry", "education_level", "age_group")
 def adoption_weights(records: DataFrame, sweeps: int = 20) -> DataFrame:
     """Weight each level to the whole workforce's mix of industry, education and age.
 
-    Records of one cell always share a weight, so the sweeps run over cells and never over records.
+    Records of one cell share a weight, which is a product of one factor per margin. The sweeps
+    therefore read the cells, and keep only the three tables of factors.
     """
-    cells = pin(
+    counted = pin(
         records.where(F.col(_LEVEL).isin(*LEVELS))
         .select("*", age_group())
         .groupBy(_LEVEL, *_MARGINS)
-        .agg(F.count("*").alias("records"), F.lit(1.0).alias("weight"))
+        .agg(F.count("*").alias("records"))
     )
-    state = iteration_state(cells)
-    (everyone,) = state.totals(lambda cell: cell["records"])
-    state.sum_within(lambda cell: cell["records"] / everyone, [_LEVEL], "level_share")
-    for margin in _MARGINS:
-        state.sum_within(lambda cell: cell["records"], [margin], f"records_of_{margin}")
+    # No table that is looked up is larger than the cells.
+    join = lookup_join_for(counted)
+    everyone = counted.agg(F.sum("records")).first()[0]
+    cells = counted
+    for name in (_LEVEL, *_MARGINS):
+        sizes = counted.groupBy(name).agg(F.sum("records").alias(f"records_of_{name}"))
+        cells = join(cells, sizes, [name], "left")
+    cells = pin(cells)
+
+    def weighted(factors: Mapping[str, DataFrame]) -> DataFrame:
+        joined = cells
+        for margin, table in factors.items():
+            own = table.toDF(_LEVEL, margin, f"factor_of_{margin}")
+            joined = join(joined, own, [_LEVEL, margin], "left")
+        product = math.prod((F.col(f"factor_of_{margin}") for margin in factors), start=F.lit(1.0))
+        return joined.withColumn("record_weight", product)
+
+    def adjusted(margin: str, factors: Mapping[str, DataFrame]) -> DataFrame:
+        """The factors that give each value of one margin its overall share in every level."""
+        others = {name: table for name, table in factors.items() if name != margin}
+        target = F.max(F.col(f"records_of_{_LEVEL}") / everyone * F.col(f"records_of_{margin}"))
+        factor = target / F.sum(F.col("records") * F.col("record_weight"))
+        return weighted(others).groupBy(_LEVEL, margin).agg(factor).toDF(_LEVEL, "value", "factor")
+
+    factors = {}
     for _ in range(sweeps):
         for margin in _MARGINS:
-            _adjust(state, margin)
-    return state.result(*cells.columns).withColumnRenamed("weight", "record_weight")
-
-
-def _adjust(state: IterationState, margin: str) -> None:
-    """Rescale weights so that, in every level, each value of one margin has its overall share."""
-    state.sum_within(lambda cell: cell["records"] * cell["weight"], [_LEVEL, margin], "actual")
-    state.assign(target=lambda cell: cell["level_share"] * cell[f"records_of_{margin}"])
-    state.assign(weight=lambda cell: cell["weight"] * cell["target"] / cell["actual"])
+            factors[margin] = adjusted(margin, factors)
+        saved = pin_as_table(union_all(t.withColumn("of", F.lit(m)) for m, t in factors.items()))
+        factors = {margin: saved.where(F.col("of") == margin).drop("of") for margin in _MARGINS}
+    return weighted(factors).select(*counted.columns, "record_weight")

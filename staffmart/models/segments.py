@@ -1,17 +1,15 @@
 """Eight workforce segments by k-means on experience, pay, productivity and hours."""
 
-import logging
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffmart.errors import ConvergenceError
 from staffmart.functions.numbers import is_finite, is_positive
 from staffmart.runtime import pin
 
-log = logging.getLogger(__name__)
-
 _MEASURES = (
     "years_experience",
     "salary_after_ai",
@@ -34,7 +32,7 @@ def segment_workforce(
     Lloyd's algorithm starts from the eight groups of below or above average experience, pay and
     productivity. It needs no random seed, and it can only improve on that plain split. Each pass is
     one aggregation; they end when at most ``max_misplaced`` of the records lie nearer to another
-    segment's mean than to their own.
+    segment's mean than to their own, or fail after ``max_passes``.
     """
     points = _scaled(records)
     segment = sum((F.col(name) > 0).cast("int") * 2**bit for bit, name in enumerate(_FEATURES[:3]))
@@ -47,7 +45,7 @@ def segment_workforce(
             break
         segment, centres = nearest, next_centres
     else:
-        log.warning("segments had not settled after %d passes", max_passes)
+        raise ConvergenceError(f"the segments had not settled after {max_passes} passes")
     return points.select("employee_id", *_MEASURES, segment.alias("segment"))
 
 

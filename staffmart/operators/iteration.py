@@ -1,127 +1,35 @@
-"""The state of iterative fits over tables that Spark has already aggregated to labels.
+"""Passing values along weighted links, the step that iterative fits repeat."""
 
-A fit makes a hundred or so passes over, say, the pairs of job roles. Such a table is usually tiny
-however large the data was, and a Spark job per pass would be all overhead. But labels are free
-text, so nothing guarantees that. :func:`iteration_state` measures the table and picks arrays or
-DataFrames; an algorithm is written once, as arithmetic on columns, and runs on either.
-"""
-
-from collections.abc import Callable, Hashable, Iterable, Sequence
-from typing import Any, Protocol
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffmart.functions.numbers import sum_or_zero
-from staffmart.operators.joins import lookup_join, measure_bytes
-from staffmart.runtime import pin, pin_as_table
-
-LOCAL_BYTES_SETTING = "spark.staffmart.localFitBytes"
-
-_DEFAULT_LOCAL_BYTES = 32 * 2**20
-
-# Takes something that gives columns by name, and returns arithmetic on them.
-Formula = Callable[[Any], Any]
-
-
-class IterationState(Protocol):
-    """Rows with number columns that a fit keeps updating."""
+from staffmart.operators.joins import fits_in_broadcast
+from staffmart.runtime import pin
 
-    def assign(self, **formulas: Formula) -> None:
-        """Set columns. Every formula sees the values from before the call."""
 
-    def totals(self, *formulas: Formula) -> tuple[float, ...]:
-        """The sum of each formula over all rows."""
+class Links:
+    """Rows of ``source``, ``target`` and ``weight``, pinned and measured once for all steps.
 
-    def sum_within(self, formula: Formula, group: Sequence[str], into: str) -> None:
-        """Give each row the formula's sum over the rows of its group."""
-
-    def gather(self, column: str, into: str) -> None:
-        """Give each node the weighted sum of ``column`` over the links that point to it."""
-
-    def result(self, *columns: str) -> DataFrame:
-        """The named columns as a DataFrame."""
-
-
-def iteration_state(rows: DataFrame, links: DataFrame | None = None) -> IterationState:
-    """State over ``rows``. Both inputs are read twice, so they should derive from pinned tables.
-
-    ``links`` has a ``source``, a ``target`` and a ``weight``; its ends are values of the unique,
-    non-null column ``node`` of ``rows``.
+    Their ends are values of the unique, non-null column ``node`` of ``nodes``.
     """
-    limit = int(rows.sparkSession.conf.get(LOCAL_BYTES_SETTING, str(_DEFAULT_LOCAL_BYTES)))
-    size = sum(measure_bytes(table) for table in (rows, links) if table is not None)
-    return _ArrayState(rows, links) if size <= limit else _FrameState(rows, links)
-
 
-class _FrameState:
-    def __init__(self, rows: DataFrame, links: DataFrame | None):
-        self._rows = pin_as_table(rows)
-        self._links = None if links is None else pin_as_table(links)
+    def __init__(self, nodes: DataFrame, links: DataFrame):
+        # A weightless link from each node to itself carries the node's own columns through a step.
+        loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
+        pinned = pin(links.unionByName(loops, allowMissingColumns=True))
+        self._links = pinned.hint("broadcast" if fits_in_broadcast(pinned) else "merge")
 
-    def assign(self, **formulas: Formula) -> None:
-        self._rows = self._rows.withColumns({name: f(self._rows) for name, f in formulas.items()})
+    def gather(self, nodes: DataFrame, sent: Column, into: str) -> DataFrame:
+        """Give each node the weighted sum of ``sent`` over the links that point to it.
 
-    def totals(self, *formulas: Formula) -> tuple[float, ...]:
-        return tuple(self._rows.agg(*(sum_or_zero(f(self._rows)) for f in formulas)).first())
-
-    def sum_within(self, formula: Formula, group: Sequence[str], into: str) -> None:
-        sums = pin(self._rows.groupBy(*group).agg(F.sum(formula(self._rows)).alias(into)))
-        self._rows = pin_as_table(lookup_join(self._rows.drop(into), sums, group))
-
-    def gather(self, column: str, into: str) -> None:
-        values = self._rows.select(F.col("node").alias("source"), F.col(column).alias("value"))
-        sums = (
-            lookup_join(self._links, values, ["source"], "inner")
+        The result reads ``nodes`` once, so several steps can run as one plan between checkpoints.
+        """
+        own = F.isnull("weight")
+        return (
+            nodes.join(self._links, F.col("node") == F.col("source"))
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("weight") * F.col("value")).alias(into))
+            .agg(
+                *(F.max(F.when(own, F.col(n))).alias(n) for n in nodes.columns if n != "node"),
+                F.coalesce(F.sum(F.col("weight") * sent), F.lit(0.0)).alias(into),
+            )
         )
-        gathered = self._rows.drop(into).join(sums, "node", "left")
-        self._rows = pin_as_table(gathered.fillna({into: 0}))
-
-    def result(self, *columns: str) -> DataFrame:
-        return self._rows.select(*columns)
-
-
-class _ArrayState:
-    def __init__(self, rows: DataFrame, links: DataFrame | None):
-        self._spark = rows.sparkSession
-        table = rows.toArrow()
-        self._types = dict(zip(table.schema.names, table.schema.types))
-        self._columns = {name: table[name].to_numpy() for name in table.schema.names}
-        self._size = table.num_rows
-        self._group_numbers: dict[tuple[str, ...], np.ndarray] = {}
-        if links is not None:
-            position = {node: index for index, node in enumerate(self._columns["node"])}
-            ends = links.toArrow()
-            self._sources = _numbered(ends["source"].to_pylist(), position)
-            self._targets = _numbered(ends["target"].to_pylist(), position)
-            self._weights = ends["weight"].to_numpy()
-
-    def assign(self, **formulas: Formula) -> None:
-        self._columns |= {name: formula(self._columns) for name, formula in formulas.items()}
-
-    def totals(self, *formulas: Formula) -> tuple[float, ...]:
-        return tuple(float(np.sum(formula(self._columns))) for formula in formulas)
-
-    def sum_within(self, formula: Formula, group: Sequence[str], into: str) -> None:
-        group = tuple(group)
-        if group not in self._group_numbers:
-            self._group_numbers[group] = _numbered(zip(*map(self._columns.get, group)), {})
-        numbers = self._group_numbers[group]
-        self._columns[into] = np.bincount(numbers, formula(self._columns))[numbers].astype(float)
-
-    def gather(self, column: str, into: str) -> None:
-        sent = self._weights * self._columns[column][self._sources]
-        self._columns[into] = np.bincount(self._targets, sent, self._size).astype(float)
-
-    def result(self, *columns: str) -> DataFrame:
-        arrays = {name: pa.array(self._columns[name], self._types.get(name)) for name in columns}
-        return self._spark.createDataFrame(pa.table(arrays))
-
-
-def _numbered(keys: Iterable[Hashable], numbers: dict) -> np.ndarray:
-    """The number of each key; keys not yet in ``numbers`` get the next free one."""
-    return np.array([numbers.setdefault(key, len(numbers)) for key in keys], dtype=np.int64)

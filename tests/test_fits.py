@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from staffmart.definitions import definition
+from staffmart.errors import ConvergenceError
 from staffmart.models import mobility, pay_factors, raking
 from staffmart.models.regression import salary_change_regression
 from staffmart.models.segments import segment_workforce
-from staffmart.operators.iteration import LOCAL_BYTES_SETTING
 from staffmart.queries import QUERIES
 from staffmart.runtime import local_frame
 from tests.support import assert_same_rows, change_frame, frame, record, rows_of, run_sql
@@ -96,7 +96,7 @@ def test_an_undetermined_regression_has_no_figures(spark, size):
     assert [row[1:] for row in rows_of(salary_change_regression(alike))] == [(None, None, size)] * 7
 
 
-def test_fits_give_the_same_when_their_tables_stay_distributed(spark, configure):
+def test_fits_give_the_same_when_their_tables_are_too_large_to_broadcast(spark, configure):
     records = frame(
         spark,
         [
@@ -119,10 +119,35 @@ def test_fits_give_the_same_when_their_tables_stay_distributed(spark, configure)
             rows_of(mobility.long_run_shares(moves, tolerance=0.02)),
         ]
 
-    in_arrays = fit_all()
-    configure(LOCAL_BYTES_SETTING, 0)
-    for distributed, expected in zip(fit_all(), in_arrays):
-        assert_same_rows(distributed, expected)
+    with_broadcasts = fit_all()
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for shuffled, expected in zip(fit_all(), with_broadcasts):
+        assert_same_rows(shuffled, expected)
+
+
+def test_twenty_sweeps_of_raking_equal_those_over_single_records(spark):
+    choices = (("Low", "High"), ("Mining", "Retail", None), ("Master", None), (25, 40, 60))
+    rng = np.random.default_rng(0)
+    people = [tuple(values[rng.integers(len(values))] for values in choices) for _ in range(14)]
+    weights = np.ones(len(people))
+    for margin in (1, 2, 3) * 20:
+        for level, value in {(person[0], person[margin]) for person in people}:
+            in_level = np.array([person[0] == level for person in people])
+            has_value = np.array([person[margin] == value for person in people])
+            cell = in_level & has_value
+            weights[cell] *= in_level.sum() * has_value.mean() / weights[cell].sum()
+    names = ("ai_adoption_level", "industry", "education_level", "age")
+    groups = {25: "Young", 40: "Mid", 60: "Senior"}
+    assert_same_rows(
+        raking.adoption_weights(frame(spark, [dict(zip(names, person)) for person in people])),
+        [(*p[:3], groups[p[3]], people.count(p), w) for p, w in dict(zip(people, weights)).items()],
+    )
+
+
+def test_segments_that_have_not_settled_are_refused(spark):
+    rows = [record(work_hours_per_week=float(hours**2)) for hours in range(40)]
+    with pytest.raises(ConvergenceError):
+        segment_workforce(frame(spark, rows), max_passes=1)
 
 
 def test_fits_of_nothing_are_empty(spark):
