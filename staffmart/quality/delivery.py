@@ -11,12 +11,15 @@ from staffmart.errors import SourceError
 from staffmart.functions.csv_text import is_blank, parse_field, split_fields
 from staffmart.operators.joins import lookup_join
 from staffmart.quality.quarantine import Sorted, set_aside
+from staffmart.runtime import scratch_path
 from staffmart.schema import NUMBER_COLUMNS, RECORD_COLUMNS
 from staffmart.sources import csv_files
 from staffmart.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
+_LOGGED_REFUSALS = 100
+
 # From narrowest to widest: each type holds every value of those before it.
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
 
@@ -35,10 +38,16 @@ def assess_files(files: DataFrame) -> DataFrame:
 
 
 def report_refused(verdicts: DataFrame) -> None:
-    """Log every file that cannot be loaded, and why."""
-    for file in verdicts.where(F.col("verdict") != "ok").toLocalIterator():
+    """Log the files that cannot be loaded, and why. Too many to log are stored as a table."""
+    refused = verdicts.where(F.col("verdict") != "ok")
+    first = refused.orderBy("file_id").take(_LOGGED_REFUSALS + 1)
+    for file in first[:_LOGGED_REFUSALS]:
         lacking = f" ({file.missing_columns})" if file.verdict == "missing_columns" else ""
         log.warning("refused file %s: %s%s", file.file_id, file.verdict, lacking)
+    if len(first) > _LOGGED_REFUSALS:
+        path = scratch_path(verdicts.sparkSession, "refused-files")
+        refused.write.parquet(path)
+        log.warning("there are more refusals; all are stored at %s", path)
 
 
 def check_files(files: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading a delivery of headed CSV files whose layouts differ.
 
 Spark binds CSV fields by position and applies one header to all files. A delivery mixes column
-orders and extra columns, so here every file is read positionally and then bound by its own header.
+orders and extra columns, so here files are read as lines, which are bound by their own header.
 However many layouts there are, that takes one splittable scan for the headers and one for the data.
 """
 
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from staffmart.errors import SourceError
-from staffmart.functions.csv_text import is_blank, parse_field, record_positions
+from staffmart.functions.csv_text import is_blank, parse_field, record_positions, split_fields
 from staffmart.operators.joins import lookup_join
-from staffmart.runtime import local_frame, pin
+from staffmart.runtime import pin
 from staffmart.schema import RECORD_COLUMNS, RECORD_TYPES
+from staffmart.sources.filesystem import input_files
 
 Paths = str | Sequence[str]
 
@@ -50,14 +51,15 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
         F.when(in_first_split, F.monotonically_increasing_id()).alias("position"),
     )
     # A scan skips files of zero bytes, so they are taken from Spark's own file listing.
-    listed = local_frame(spark, zip(text.inputFiles()), "file_id string")
-    listed = listed.select(F.regexp_replace("file_id", r"^(\w+):///", "$1:/").alias("file_id"))
+    listed = input_files(text).select(F.regexp_replace("value", r"^(\w+):///", "$1:/")).toDF("file_id")
     header = F.min_by("line", "position")
+    # For a string aggregate alone Spark would sort every line; beside a set it hashes instead.
+    own_path = F.collect_set(F.when(F.isnull("filled"), F.col("file_id")))
     return pin(
         lines.unionByName(listed, allowMissingColumns=True)
         .groupBy("file_id")
         .agg(
-            _file_name(F.col("file_id")).alias("file_name"),
+            _file_name(F.coalesce(F.get(own_path, 0), "file_id")).alias("file_name"),
             header.alias("header_line"),
             (F.count_if("filled") - (~is_blank(header)).cast("int")).alias("data_lines"),
         )
@@ -65,14 +67,12 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
-def read_fields(spark: SparkSession, paths: Paths, width: int) -> DataFrame:
-    """The ``file_id`` and the first ``width`` ``fields`` of every non-blank line below a header."""
-    # With one column declared but not selected, Spark picks fields by index and no longer takes
-    # the slow path for malformed lines on every line that has another number of fields.
-    names = [f"field_{index}" for index in range(width + 1)]
-    return read_csv(spark, paths, ", ".join(f"{name} string" for name in names)).select(
-        F.col("_metadata.file_path").alias("file_id"), F.array(*names[:-1]).alias("fields")
-    )
+def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``file_id`` and whole text of every non-blank ``line`` below a header."""
+    # The text source cannot skip headers. The CSV source can, and leaves lines whole given no
+    # quote and a separator of Unicode noncharacters.
+    lines = spark.read.csv(paths, "line string", sep="\uffff\ufffe", quote="", **_DIALECT)
+    return lines.select(F.col("_metadata.file_path").alias("file_id"), "line")
 
 
 def has_all_columns() -> Column:
@@ -84,11 +84,12 @@ def read_records(spark: SparkSession, paths: Paths, files: DataFrame) -> DataFra
     """``file_id`` and the typed record of each line, from those ``files`` with a complete header.
 
     ``files`` is the result of :func:`list_files`. Empty, absent and unparsable fields are null.
+    The lines of other files are dropped unsplit, so nothing in them can fail the read.
     """
     layouts = files.where(has_all_columns()).select("file_id", "positions")
-    width = layouts.agg(F.max(F.array_max("positions")) + 1).first()[0] or 1
-    lines = lookup_join(read_fields(spark, paths, width), layouts, ["file_id"], "inner")
-    return bind_record(lines).select("file_id", *RECORD_COLUMNS)
+    lines = lookup_join(read_lines(spark, paths), layouts, ["file_id"], "inner")
+    records = bind_record(lines.withColumn("fields", split_fields("line")))
+    return records.select("file_id", *RECORD_COLUMNS)
 
 
 def bind_record(lines: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 """A few file operations on any path that Spark can read: local, HDFS or an object store."""
 
 import re
+from collections.abc import Collection
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -30,6 +32,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is not taken, or raise ``OSError``."""
+    filesystem, location = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    try:
+        filesystem.mkdirs(target.getParent())
+        moved = not filesystem.exists(target) and filesystem.rename(location, target)
+    except Py4JJavaError as error:
+        raise OSError(f"could not move {path} to {new_path}") from error
+    if not moved:
+        raise OSError(f"could not move {path} to {new_path}")
+
+
+def holds_only(spark: SparkSession, folder: str, names: Collection[str]) -> bool:
+    """Whether a folder is absent, or has nothing directly in it but entries of these names."""
+    filesystem, location = _resolve(spark, folder)
+    if not filesystem.exists(location):
+        return True
+    return all(entry.getPath().getName() in names for entry in filesystem.listStatus(location))
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
     filesystem, location = _resolve(spark, path)
@@ -69,7 +92,16 @@ def count_parquet_files(spark: SparkSession, folder: str) -> int:
     listing = spark.read.load(
         folder, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )
-    return len(listing.inputFiles())
+    return len(listing._jdf.inputFiles())
+
+
+def input_files(source: DataFrame) -> DataFrame:
+    """The ``value`` of each path that Spark listed for a source, kept within the JVM."""
+    spark = source.sparkSession
+    arrays = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    paths = arrays.unsafeWrapArray(source._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
 
 
 def escape_glob(path: str) -> str:

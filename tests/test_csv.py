@@ -1,5 +1,6 @@
 import csv
 import gzip
+import json
 import random
 
 import pytest
@@ -91,6 +92,29 @@ def test_every_file_gets_a_verdict_and_refusals_are_logged(spark, tmp_path, capl
     assert caplog.text.count("refused file") == 3
 
 
+def test_very_wide_lines_fail_nothing(spark, edge_records, tmp_path, caplog):
+    write_csv(tmp_path / "a.csv", [EDGE_LINES[0] + ",x" * 30_000, *EDGE_LINES[1:]])
+    (tmp_path / "manifest.json").write_text(f"{{\n{json.dumps(list(range(30_000)))}\n" * 2)
+    (tmp_path / "list.json").write_text(json.dumps(list(range(30_000))))
+    assert_same_rows(delivery.read_checked_source(spark, str(tmp_path)), edge_records)
+    assert "manifest.json: missing_columns" in caplog.text
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(csv_files, "pin", lambda listing: listing)
+    csv_files.list_files(spark, write_csv(tmp_path / "a.csv")).explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
+def test_refusals_too_many_to_log_are_stored(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(delivery, "_LOGGED_REFUSALS", 1)
+    for name in "abc":
+        write_csv(tmp_path / f"{name}.csv", [])
+    delivery.report_refused(delivery.assess_files(csv_files.list_files(spark, str(tmp_path))))
+    assert caplog.text.count("refused file") == 1
+    assert spark.read.parquet(caplog.text.split()[-1]).count() == 3
+
+
 @pytest.mark.parametrize("place", ["absent", "."])
 def test_a_source_without_files_is_refused(spark, tmp_path, place):
     with pytest.raises(SourceError):

@@ -56,6 +56,7 @@ def test_the_streamed_star_equals_the_batch_star(spark, edge_store, folders, tmp
     job.run()
     os.utime(write_csv(tmp_path / "feed" / "later" / "decades_old.csv"), (10**9, 10**9))
     write_csv(tmp_path / "feed" / "refused.csv", ["1;2"], "a;b")
+    write_csv(tmp_path / "feed" / "manifest.json", [str(list(range(30_000)))], "{")
     crash_and_resume(job)
     for spec in STAR_TABLES:
         assert_same_rows(job.table(spec).read(), edge_store.read(spec.name))
