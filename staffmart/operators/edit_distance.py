@@ -6,15 +6,23 @@ A label meets a target only if they share a signature, and texts within two edit
   signatures grows with the square of the length.
 * Long texts: of a target's three thirds, two edits leave at least one whole and move it by at most
   two places (Li et al., "Pass-Join", 2011). The number of signatures does not depend on length.
+
+A third that many targets share tells them apart no better than no signature. It is cut out of the
+texts that have it, and the search goes on with the *rest* of each, until that is short.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffmart.operators.frames import union_all
+from staffmart.operators.joins import lookup_join
+from staffmart.runtime import pin_as_table
+
 MAX_EDITS = 2
 
 _SEGMENTS = MAX_EDITS + 1
 _SHORT_TEXT = 64
+_CROWD = 16
 
 
 def closest_targets(labels: DataFrame, targets: DataFrame, min_ratio: int) -> DataFrame:
@@ -24,19 +32,9 @@ def closest_targets(labels: DataFrame, targets: DataFrame, min_ratio: int) -> Da
     code points. The best target is the nearest, then the heaviest, then the first in text order.
     The result has ``label``, ``target``, ``distance``, ``label_weight`` and ``target_weight``.
     """
-    length = F.length("text")
-    short_labels = labels.where(length <= _SHORT_TEXT + MAX_EDITS)
-    long_labels = labels.where(length > _SHORT_TEXT - MAX_EDITS)
-    probes = _deletion_signatures(short_labels).drop("deleted")
-    probes = probes.union(_segment_signatures(long_labels, slack=MAX_EDITS))
-    index = _best_per_pattern(_deletion_signatures(targets.where(length <= _SHORT_TEXT)))
-    index = index.union(_segment_signatures(targets.where(length > _SHORT_TEXT), slack=0))
-
     match = F.struct("distance", (-F.col("target_weight")).alias("lightness"), "target")
     return (
-        probes.toDF("label", "label_weight", "signature")
-        # Spark's size estimate ignores how many signatures a text has, so it must not broadcast.
-        .join(index.toDF("target", "target_weight", "signature").hint("merge"), "signature")
+        candidate_pairs(labels, targets)
         .where(F.col("target_weight") >= F.col("label_weight") * min_ratio)
         .withColumn("distance", F.levenshtein("label", "target", MAX_EDITS))
         .where(F.col("distance") >= 0)
@@ -46,6 +44,41 @@ def closest_targets(labels: DataFrame, targets: DataFrame, min_ratio: int) -> Da
     )
 
 
+def candidate_pairs(labels: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each ``label`` and ``target`` with their weights, once for every signature they share."""
+    # Hashes of what was cut out of a text so far, and of where.
+    start = {"rest": F.col("text"), "cut": F.lit(0).cast("long"), "places": F.lit(0).cast("long")}
+    labels, targets, length = labels.withColumns(start), targets.withColumns(start), F.length("rest")
+    probes, index = [], []
+    while True:
+        label_thirds = _segment_signatures(labels.where(length > _SHORT_TEXT - MAX_EDITS), MAX_EDITS)
+        thirds = _segment_signatures(targets.where(length > _SHORT_TEXT), slack=0)
+        crowded = pin_as_table(thirds.groupBy("signature").count().where(F.col("count") > _CROWD))
+        probes += label_thirds, _deletion_signatures(labels.where(length <= _SHORT_TEXT + MAX_EDITS))
+        index.append(_best_per_pattern(_deletion_signatures(targets.where(length <= _SHORT_TEXT))))
+        index.append(lookup_join(thirds, crowded, ["signature"], "left_anti"))
+        if crowded.isEmpty():
+            break
+        labels, targets = (_rests(side, crowded) for side in (label_thirds, thirds))
+
+    probes, index = (
+        union_all(part.select("text", "weight", "signature") for part in parts).distinct()
+        for parts in (probes, index)
+    )
+    # Spark's size estimate ignores how many signatures a text has, so it must not broadcast.
+    index = index.toDF("target", "target_weight", "signature").hint("merge")
+    return probes.toDF("label", "label_weight", "signature").join(index, "signature")
+
+
+def _rests(thirds: DataFrame, crowded: DataFrame) -> DataFrame:
+    """What is left of the texts around each of their crowded thirds."""
+    return pin_as_table(
+        lookup_join(thirds, crowded, ["signature"], "left_semi")
+        .groupBy("text", "weight", "rest", "cut")
+        .agg(F.min("places").alias("places"))
+    )
+
+
 def _best_per_pattern(signatures: DataFrame) -> DataFrame:
     """Of targets that differ only in their deleted characters, keep the one that wins ties.
 
@@ -68,16 +101,16 @@ def _without(text: Column, position: str) -> Column:
 
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
-    """What is left of a text for every choice of up to two ``deleted`` positions."""
-    remainder = _without(_without(F.col("text"), "later"), "earlier")
+    """What is left of a rest for every choice of up to two ``deleted`` positions."""
+    remainder = _without(_without(F.col("rest"), "later"), "earlier")
     return (
-        texts.withColumn("later", _each(0, F.length("text")))
+        texts.withColumn("later", _each(0, F.length("rest")))
         .withColumn("earlier", _each(0, F.greatest(F.col("later") - 1, F.lit(0))))
         .select(
             "text",
             "weight",
-            F.xxhash64(remainder).alias("signature"),
-            F.struct("earlier", "later").alias("deleted"),
+            F.xxhash64("cut", remainder).alias("signature"),
+            F.struct("places", "earlier", "later").alias("deleted"),
         )
     )
 
@@ -87,11 +120,21 @@ def _segment_signatures(texts: DataFrame, slack: int) -> DataFrame:
     length, segment = F.col("target_length"), F.col("segment")
     start = F.floor(length * segment / _SEGMENTS).cast("int")
     end = F.floor(length * (segment + 1) / _SEGMENTS).cast("int")
-    piece = F.substr("text", start + F.col("shift") + 1, end - start)
+    before, after = start + F.col("shift"), end + F.col("shift")
+    piece = F.substr("rest", before + 1, end - start)
     return (
-        texts.withColumn("target_length", _each(F.length("text") - slack, F.length("text") + slack))
+        texts.withColumn("target_length", _each(F.length("rest") - slack, F.length("rest") + slack))
         .withColumn("segment", _each(0, _SEGMENTS - 1))
         .withColumn("shift", _each(-slack, slack))
-        .where(start + F.col("shift") >= 0)
-        .select("text", "weight", F.xxhash64(length, segment, piece).alias("signature"))
+        .where((before >= 0) & (after <= F.length("rest")))
+        # The edits that shift a third, and those that make up the length after it, all count.
+        .where(F.abs("shift") + F.abs(F.length("rest") - length - F.col("shift")) <= slack)
+        .select(
+            "text",
+            "weight",
+            F.xxhash64("cut", length, segment, piece).alias("signature"),
+            F.concat(F.left("rest", before), F.substr("rest", after + 1)).alias("rest"),
+            F.xxhash64("cut", piece).alias("cut"),
+            F.xxhash64("places", before).alias("places"),
+        )
     )

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from staffmart.operators.edit_distance import closest_targets
+from staffmart.operators.edit_distance import candidate_pairs, closest_targets
 from staffmart.quality.labels import role_typos
 from staffmart.runtime import local_frame
 from staffmart.sources.tables import distinct_records
@@ -51,6 +51,18 @@ def test_closest_targets_equal_those_of_comparing_all_pairs(spark, lengths):
     assert_same_rows(closest_targets(table, table, 2), best_of_all_pairs(weights, 2))
 
 
+def test_padded_labels_meet_few_targets_and_lose_none(spark):
+    rng = random.Random(0)
+    roles = ["".join(rng.choices("bcdfghjklm", k=12)).ljust(100) for _ in range(120)]
+    typos = {f"x{role[1:50]}{role[51:]}": role for role in roles}
+    targets, labels = (
+        local_frame(spark, [(text, weight) for text in texts], "text string, weight bigint")
+        for texts, weight in ((roles, 10), (typos, 1))
+    )
+    met = candidate_pairs(labels, targets).select("label", "target").distinct()
+    assert_same_rows(met, typos.items())
+
+
 def test_role_suggestions_equal_those_of_comparing_all_pairs(spark, awkward_dir):
     records = distinct_records(spark, awkward_dir)
     counts = Counter(role for (role,) in rows_of(records.select("job_role").dropna()))
