@@ -1,29 +1,59 @@
 """A growing Parquet table to which each micro-batch adds one folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffmart.functions.rows import row_hash
 from staffmart.operators.frames import union_all
-from staffmart.operators.joins import fits_in_broadcast
-from staffmart.runtime import local_frame
+from staffmart.operators.joins import lookup_join
+from staffmart.runtime import local_frame, pin
 from staffmart.sources import filesystem
 from staffmart.sources.parquet import overwrite_and_read
 
 BATCH_ID = "batch_id"
+_HASH = "_hash"
 
 
 class BatchLog:
-    """A replayed batch overwrites its own folder, so every row is stored exactly once."""
+    """A replayed batch overwrites its own folder, so every row is stored exactly once.
+
+    Rows are stored with a hash of their ``key``, by default of all columns. A batch looks for its
+    keys in that one column, and reads whole rows only from the batches where it had a hit.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.key = key
 
     def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return it as stored."""
-        return overwrite_and_read(rows, f"{self.path}/{BATCH_ID}={batch_id}")
+        hashed = rows.withColumn(_HASH, row_hash(self.key or rows.columns))
+        return overwrite_and_read(hashed, f"{self.path}/{BATCH_ID}={batch_id}").drop(_HASH)
+
+    def hits(self, rows: DataFrame, batch_id: int, within: Column | None = None) -> DataFrame:
+        """The hashes of the keys of ``rows`` that earlier batches have, each with such a batch."""
+        earlier = self._all().where(F.col(BATCH_ID) < batch_id)
+        earlier = earlier if within is None else earlier.where(within)
+        hashes = pin(rows.select(row_hash(self.key or rows.columns).alias(_HASH)).distinct())
+        return lookup_join(earlier.select(_HASH, BATCH_ID), hashes, [_HASH], "left_semi").distinct()
+
+    def lookalikes(self, rows: DataFrame, batch_id: int, within: Column | None = None) -> DataFrame:
+        """The rows of earlier batches with a key of ``rows``, and any whose hash is only alike.
+
+        They are the same when a batch is replayed as when it first ran.
+        """
+        if not filesystem.exists(self.spark, self.path):
+            return self.read()
+        hits = pin(self.hits(rows, batch_id, within))
+        batches = hits.agg(F.collect_set(BATCH_ID)).first()[0]
+        stored = self._all().where(F.col(BATCH_ID).isin(batches))
+        if batches:
+            stored = lookup_join(stored, hits.select(_HASH), [_HASH], "left_semi")
+        return stored.drop(_HASH, BATCH_ID)
 
     def add_unseen(
         self, rows: DataFrame, batch_id: int, ordered_by: str | None = None
@@ -35,29 +65,21 @@ class BatchLog:
         """
         if not filesystem.exists(self.spark, self.path):
             return self.put(rows.distinct(), batch_id)
-        earlier = self.before(batch_id)
+        within = None
         if ordered_by is not None:
             first, last = rows.agg(F.min(ordered_by), F.max(ordered_by)).first()
-            earlier = earlier.where(F.col(ordered_by).between(first, last))
-        # A small batch thins the history out by hash where it lies, instead of having it shuffled.
-        hashes = rows.select(row_hash(rows.columns).alias("_hash"))
-        if fits_in_broadcast(hashes):
-            same_hash = row_hash(rows.columns) == F.col("_hash")
-            earlier = earlier.join(F.broadcast(hashes), same_hash, "left_semi")
+            within = F.col(ordered_by).between(first, last)
+        earlier = self.lookalikes(rows, batch_id, within)
         sightings = union_all([rows, earlier.withColumn("_seen", F.lit(True))])
         counted = sightings.groupBy(*rows.columns).agg(F.count("_seen").alias("_seen"))
         return self.put(counted.where(F.col("_seen") == 0).drop("_seen"), batch_id)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of earlier batches: the same when a batch is replayed as when it first ran."""
-        return self._all().where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
-
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._all().drop(BATCH_ID)
+        return self._all().drop(_HASH, BATCH_ID)
 
     def _all(self) -> DataFrame:
-        schema = f"{self.schema}, {BATCH_ID} bigint"
+        schema = f"{self.schema}, {_HASH} bigint, {BATCH_ID} bigint"
         if not filesystem.exists(self.spark, self.path):
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path)

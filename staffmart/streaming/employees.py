@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from staffmart.functions.workforce import is_replaced
 from staffmart.history.employee_table import EmployeeTable
 from staffmart.operators.changes import CHANGE_ORDER, upserts
-from staffmart.operators.joins import lookup_join
 from staffmart.operators.ordering import with_predecessor
 from staffmart.schema import CHANGE_COLUMNS, RECORD_COLUMNS, REPLACED, ddl
 from staffmart.sources.batch_log import BatchLog
@@ -50,11 +49,10 @@ class ReplacementAlerts(StreamJob):
         return changes.dropna(subset=["employee_id", "job_status"]).select(*_STATUS_COLUMNS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        statuses = BatchLog(self.spark, f"{self.root}/statuses", ddl(_STATUS_COLUMNS))
+        schema = ddl(_STATUS_COLUMNS)
+        statuses = BatchLog(self.spark, f"{self.root}/statuses", schema, ["employee_id"])
         arrived = statuses.put(batch, batch_id)
-        employees = arrived.select("employee_id").distinct()
-        earlier = lookup_join(statuses.before(batch_id), employees, ["employee_id"], "left_semi")
-        known = earlier.unionByName(arrived).distinct()
+        known = statuses.lookalikes(arrived, batch_id).unionByName(arrived).distinct()
         ordered = with_predecessor(known, ["employee_id"], CHANGE_ORDER, _PREDECESSOR_COLUMNS)
         verdicts = ordered.where(is_replaced()).select(
             "change_id",

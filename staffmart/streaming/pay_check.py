@@ -39,8 +39,8 @@ class PayCheck(StreamJob):
         benchmark = self.spark.read.parquet(f"{self.root}/{_BENCHMARK}")
         assessed = lookup_join(batch, benchmark, ["job_role"]).withColumn("finding", finding)
         # A repeat is told by its id, since the benchmark may have changed between deliveries.
-        diverted = self._doubtful().before(batch_id).select("change_id")
         doubtful = assessed.dropna(subset="finding").distinct()
+        diverted = self._doubtful().lookalikes(doubtful, batch_id).select("change_id")
         self._doubtful().put(doubtful.join(diverted, "change_id", "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
@@ -48,4 +48,4 @@ class PayCheck(StreamJob):
 
     def _doubtful(self) -> BatchLog:
         schema = f"{ddl(_CHECKED_COLUMNS)}, usual_salary double, finding string"
-        return BatchLog(self.spark, f"{self.root}/doubtful_changes", schema)
+        return BatchLog(self.spark, f"{self.root}/doubtful_changes", schema, ["change_id"])

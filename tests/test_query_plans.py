@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 
 from staffmart.operators.star import build_star
 from staffmart.queries import QUERIES
-from staffmart.schema import DIMENSIONS
+from staffmart.schema import DIMENSIONS, RECORD_COLUMNS, ddl
+from staffmart.sources.batch_log import BatchLog
 from staffmart.sources.tables import raw_records
 
 
@@ -50,3 +51,22 @@ def test_groups_are_cut_before_they_are_shuffled(spark, sample_dir, plan_of, nam
 @pytest.mark.parametrize("name", ["top_industries", "preview_records"])
 def test_a_top_list_needs_no_full_sort(spark, sample_dir, plan_of, name):
     assert "TakeOrderedAndProject" in plan_of(QUERIES[name](spark, sample_dir))
+
+
+def test_a_batch_probes_only_the_hashes_of_its_history(spark, edge_records, plan_of, tmp_path):
+    log = BatchLog(spark, str(tmp_path / "log"), ddl(RECORD_COLUMNS))
+    batches = [edge_records.where(f"employee_id = 'E{number}'") for number in (1, 2, 3)]
+    log.put(batches[0], 0)
+    log.put(batches[1], 1)
+    probe = plan_of(log.hits(batches[2], 2))
+    assert re.findall(r"ReadSchema: (.*)", probe) == ["struct<_hash:bigint>"]
+    assert "BroadcastHashJoin" in probe
+    assert "Scan parquet" not in plan_of(log.lookalikes(batches[2], 2))
+    fetch = plan_of(log.lookalikes(batches[1], 2))
+    assert re.search(r"PartitionFilters: .*batch_id#\d+L = 1", fetch) and not shuffles(fetch)
+
+
+def test_without_broadcasts_the_fanout_does_not_drop_repeats_again(
+    spark, awkward_dir, as_if_large, plan_of
+):
+    assert "workforce_records" not in plan_of(QUERIES["star_join_declared_keys"](spark, awkward_dir))
