@@ -1,7 +1,5 @@
 """Changing how rows lie in files without changing the rows."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +10,6 @@ from staffmart.runtime import local_frame, run_together
 from staffmart.schema import STAR_TABLE_NAMES
 from staffmart.sources.star_store import StarStore
 
-log = logging.getLogger(__name__)
-
 
 def write_balanced(rows: DataFrame, path: str, files: int = 2) -> DataFrame:
     """Deal rows in turn to ``files`` files, so that skewed values cannot make them uneven.
@@ -37,22 +33,19 @@ def write_balanced(rows: DataFrame, path: str, files: int = 2) -> DataFrame:
 def compact_star(store: StarStore, max_files: int = 1) -> DataFrame:
     """Rewrite each table that has more than ``max_files`` files. Each file is one task's work.
 
-    A table is overwritten only once a copy of it in the shared folder has the same checksum, and
-    it is checked again afterwards. Returns the rows and files before and after.
+    The new files are written beside the table, and swapped in only if they have its checksum.
+    Returns the rows and files before and after.
     """
     store.require_complete()
-    copies = StarStore.in_scratch(store.spark)
 
     def compact(name: str) -> tuple[str, int, int, int, int]:
         files_before = store.inspect(name).parquet_files
         before = after = checksum(store.read(name))
         if files_before > max_files:
-            copies.write(name, store.read(name))
-            require_equal(f"checksum of {copies.path(name)}", before, checksum(copies.read(name)))
-            log.info("compacting %s; until that ends, %s is its copy", name, copies.path(name))
-            store.write(name, copies.read(name), max_files, store.run_id(name))
-            after = checksum(store.read(name))
-            require_equal(f"checksum of {store.path(name)}", before, after)
+            staged = store.stage(name, store.read(name), max_files, store.run_id(name))
+            after = checksum(store.spark.read.parquet(staged))
+            require_equal(f"checksum of {staged}", before, after)
+            store.swap_in(name, staged)
         return name, before.rows, after.rows, files_before, store.inspect(name).parquet_files
 
     return local_frame(

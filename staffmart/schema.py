@@ -36,6 +36,9 @@ COLUMN_TYPES = RECORD_TYPES | {
     "change_type": "string",
     "changed_at": "timestamp_ntz",
     "arrived_at": "timestamp_ntz",
+    "employee_key": "bigint",
+    "job_key": "bigint",
+    "ai_key": "bigint",
 }
 SNAPSHOT_COLUMNS = ("snapshot_date", *RECORD_COLUMNS)
 CHANGE_COLUMNS = ("change_id", "change_type", "changed_at", "arrived_at", *RECORD_COLUMNS)
@@ -125,3 +128,12 @@ FACT_TABLE = TableSpec("fact_table", (*(spec.declared_key for spec in DIMENSIONS
 # In load order: dimensions before the facts that point to them.
 STAR_TABLES = (*DIMENSIONS, FACT_TABLE)
 STAR_TABLE_NAMES = tuple(spec.name for spec in STAR_TABLES)
+
+# The same tables in the joinable layout, where facts point to dimensions by surrogate keys.
+KEYED_STAR_TABLES = (
+    *(TableSpec(spec.name, (spec.surrogate_key, *spec.columns)) for spec in DIMENSIONS),
+    TableSpec(FACT_TABLE.name, (*(spec.surrogate_key for spec in DIMENSIONS), *FACT_MEASURES)),
+)
+
+# What a star keeps on the side to take changes: the job and AI rows that each record uses.
+LEDGER = TableSpec("ledger", ("employee_id", *DIM_JOB.columns, *DIM_AI.columns))

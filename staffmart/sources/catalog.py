@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from staffmart.errors import require_equal
 from staffmart.runtime import scratch_path
@@ -62,10 +62,18 @@ class CatalogWarehouse:
         require_equal(f"rows in {staged}", expected_rows, self.spark.table(staged).count())
 
     def promote(self, spec: TableSpec) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._name(spec)}")
-        # The new name of a table may not repeat its catalog.
-        new_name = f"{self.namespace.rsplit('.', 1)[-1]}.{spec.name}"
-        self.spark.sql(f"ALTER TABLE {self._staged_name(spec)} RENAME TO {new_name}")
+        """Point the table at the staged folder, in one statement unless its columns change."""
+        name, staged = self._name(spec), self._staged_name(spec)
+        if not self.spark.catalog.tableExists(name):
+            self._rename(staged, spec.name)
+        elif self._describe(name) == self._describe(staged):
+            folder = self._location_of(f"TABLE EXTENDED {staged}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder)}")
+            self.spark.sql(f"DROP TABLE {staged}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}_previous")
+            self._rename(name, f"{spec.name}_previous")
+            self._rename(staged, spec.name)
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.table(self._name(spec))
@@ -90,9 +98,16 @@ class CatalogWarehouse:
         side = "b" if in_use.endswith(f"/{spec.name}.a") else "a"
         return f"{self._location_of(f'NAMESPACE {self.namespace}')}/{spec.name}.{side}"
 
+    def _rename(self, table: str, new_name: str) -> None:
+        # The new name of a table may not repeat its catalog.
+        schema = self.namespace.rsplit(".", 1)[-1]
+        self.spark.sql(f"ALTER TABLE {table} RENAME TO {schema}.{new_name}")
+
     def _location_of(self, subject: str) -> str:
-        description = self.spark.sql(f"DESCRIBE {subject}").collect()
-        return next(row[1] for row in description if row[0] == "Location")
+        return next(row[1] for row in self._describe(subject) if row[0] == "Location")
+
+    def _describe(self, subject: str) -> list[Row]:
+        return self.spark.sql(f"DESCRIBE {subject}").collect()
 
 
 def _literal(text: str) -> str:

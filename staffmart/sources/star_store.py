@@ -1,8 +1,12 @@
-"""The stored star: one Parquet folder per table under a common root."""
+"""The stored star: one Parquet folder per table under a common root.
+
+A table is never overwritten. Its replacement is written under ``_incoming`` and then swapped in by
+renaming, and the old folder ends up under ``_retired``. Nothing is deleted from either.
+"""
 
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from staffmart.errors import IncompleteWarehouseError
 from staffmart.runtime import run_together, scratch_path
-from staffmart.schema import STAR_TABLE_NAMES
+from staffmart.schema import DIM_JOB, KEYED_STAR_TABLES, STAR_TABLE_NAMES, STAR_TABLES, TableSpec
 from staffmart.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -28,12 +32,12 @@ class FolderState(NamedTuple):
 
 
 class StarStore:
-    """Reads, replaces and inspects the tables under ``root``."""
+    """Reads, replaces and inspects the tables under ``root``. It takes one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written_schemas: dict[str, StructType] = {}
+        self._schemas: dict[str, StructType | None] = {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "StarStore":
@@ -45,24 +49,53 @@ class StarStore:
 
     def read(self, name: str) -> DataFrame:
         """The rows in all files of a table."""
-        reader = self.spark.read
-        if name in self._written_schemas:
-            reader = reader.schema(self._written_schemas[name])
-        return reader.parquet(self.path(name))
+        folder = self._current(name)
+        return self.spark.read.load(folder, "parquet", self._schemas.get(folder))
 
     def read_all(self, names: Iterable[str] = STAR_TABLE_NAMES) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
 
+    def table_specs(self) -> Sequence[TableSpec]:
+        """The tables of the stored layout, in load order."""
+        keyed = DIM_JOB.surrogate_key in self.read(DIM_JOB.name).columns
+        return KEYED_STAR_TABLES if keyed else STAR_TABLES
+
     def write(
         self, name: str, rows: DataFrame, max_files: int | None = None, run_id: str | None = None
     ) -> None:
-        """Replace a table. ``max_files`` caps its files, and so the tasks of its last stage."""
-        capped = rows if max_files is None else rows.coalesce(max_files)
-        capped.write.parquet(self.path(name), mode="overwrite")
-        self._written_schemas[name] = rows.schema
+        """Replace a table; ``rows`` may be read from it."""
+        self.swap_in(name, self.stage(name, rows, max_files, run_id))
+
+    def stage(
+        self, name: str, rows: DataFrame, max_files: int | None = None, run_id: str | None = None
+    ) -> str:
+        """Write a table's replacement to a new folder, and return that.
+
+        ``max_files`` caps its files, and so the tasks of its last stage.
+        """
+        folder = self.path(f"_incoming/{name}-{uuid.uuid4().hex}")
+        (rows if max_files is None else rows.coalesce(max_files)).write.parquet(folder)
+        self._schemas[folder] = rows.schema
         if run_id is not None:
-            filesystem.write_note(self.spark, f"{self.path(name)}/{_RUN_NOTE}", run_id)
-        log.info("stored %s", self.path(name))
+            filesystem.write_note(self.spark, f"{folder}/{_RUN_NOTE}", run_id)
+        return folder
+
+    def swap_in(self, name: str, staged: str) -> None:
+        """Make a staged folder the table. If this stops halfway, the old rows are still read."""
+        live, outgoing = self.path(name), self._outgoing(name)
+        if filesystem.exists(self.spark, live):
+            self._retire(name)
+            filesystem.rename(self.spark, live, outgoing)
+        try:
+            filesystem.rename(self.spark, staged, live)
+        except OSError:
+            if self._current(name) == outgoing:
+                filesystem.rename(self.spark, outgoing, live)
+            raise
+        self._schemas[live] = self._schemas.pop(staged, None)
+        self.spark.catalog.refreshByPath(live)
+        self._retire(name)
+        log.info("stored %s", live)
 
     def write_all(
         self,
@@ -72,44 +105,71 @@ class StarStore:
         run_id: str | None = None,
         after_table: TableHook | None = None,
     ) -> None:
-        """Replace several tables. They are separate writes, not one transaction.
+        """Replace several tables, none before all are written. The swaps are no transaction.
 
-        Each finished table is marked with the id of the run, which shows up a star that is half
-        old and half new, and lets a restart under the same ``run_id`` write only the rest.
-        Tables are written side by side, unless there is an ``after_table`` hook: then they go one
-        by one, and an error in the hook stops the run there.
+        Each table is marked with the id of the run, which shows up a star that is half old and
+        half new, and lets a restart under the same ``run_id`` write only the rest. With an
+        ``after_table`` hook the tables are replaced one by one, and its errors stop the run.
         """
         run_id = run_id or uuid.uuid4().hex
 
-        def store(name: str) -> None:
-            if self.run_id(name) == run_id:
-                log.info("%s is already stored by run %s", name, run_id)
-            else:
-                self.write(name, tables[name], max_files, run_id)
+        def staged(name: str) -> str:
+            return self._staged_by(name, run_id) or self.stage(name, tables[name], max_files, run_id)
 
-        if after_table is None:
-            run_together(self.spark, store, tables)
-            return
-        for name in tables:
-            store(name)
-            after_table(name)
+        for names in [list(tables)] if after_table is None else [[name] for name in tables]:
+            due = [name for name in names if self.run_id(name) != run_id]
+            for name, folder in zip(due, run_together(self.spark, staged, due)):
+                self.swap_in(name, folder)
+            if after_table is not None:
+                after_table(*names)
+
+    def finish_swaps(self, names: Sequence[str]) -> None:
+        """Complete a :meth:`write_all` of these tables that stopped between two of its swaps."""
+        run_id = self.run_id(names[0])
+        for name in names[1:]:
+            if self.run_id(name) != run_id and (staged := self._staged_by(name, run_id)):
+                self.swap_in(name, staged)
 
     def run_id(self, name: str) -> str | None:
         """The run that finished a table, if it had an id."""
-        return filesystem.read_note(self.spark, f"{self.path(name)}/{_RUN_NOTE}")
+        return filesystem.read_note(self.spark, f"{self._current(name)}/{_RUN_NOTE}")
 
     def inspect(self, name: str) -> FolderState:
-        if not filesystem.is_folder(self.spark, self.path(name)):
+        folder = self._current(name)
+        if not filesystem.is_folder(self.spark, folder):
             return FolderState("missing", 0)
-        files = filesystem.count_parquet_files(self.spark, self.path(name))
+        files = filesystem.count_parquet_files(self.spark, folder)
         return FolderState("ok" if files else "empty", files)
 
-    def require_complete(self) -> None:
+    def require_complete(self, names: Sequence[str] = STAR_TABLE_NAMES) -> None:
         """Fail, naming every table that is missing or empty, or that another run left behind."""
-        states = {name: self.inspect(name).state for name in STAR_TABLE_NAMES}
+        states = {name: self.inspect(name).state for name in names}
         problems = {name: state for name, state in states.items() if state != "ok"}
         if problems:
             raise IncompleteWarehouseError(self.root, problems)
-        runs = {name: f"from run {self.run_id(name)}" for name in STAR_TABLE_NAMES}
+        runs = {name: f"from run {self.run_id(name)}" for name in names}
         if len(set(runs.values())) > 1:
             raise IncompleteWarehouseError(self.root, runs)
+
+    def _outgoing(self, name: str) -> str:
+        return self.path(f"_outgoing/{name}")
+
+    def _current(self, name: str) -> str:
+        """A table's folder, or where it lies during a swap."""
+        live, outgoing = self.path(name), self._outgoing(name)
+        swapping = filesystem.exists(self.spark, outgoing) and not filesystem.exists(self.spark, live)
+        return outgoing if swapping else live
+
+    def _retire(self, name: str) -> None:
+        if filesystem.exists(self.spark, self._outgoing(name)):
+            retired = self.path(f"_retired/{name}-{uuid.uuid4().hex}")
+            filesystem.rename(self.spark, self._outgoing(name), retired)
+
+    def _staged_by(self, name: str, run_id: str | None) -> str | None:
+        """A replacement that the run finished writing, but did not swap in."""
+        for found in filesystem.folders_holding(self.spark, self.path("_incoming"), _RUN_NOTE):
+            folder = self.path(f"_incoming/{found}")
+            note = f"{folder}/{_RUN_NOTE}"
+            if found.startswith(f"{name}-") and filesystem.read_note(self.spark, note) == run_id:
+                return folder
+        return None

@@ -44,15 +44,15 @@ def test_a_daily_run_without_data_gives_up_before_writing(spark, edge_store, tmp
 
 
 def test_a_daily_run_retries_only_the_table_that_failed(spark, tmp_path, monkeypatch):
-    attempts, write = [], StarStore.write
+    attempts, write = [], StarStore.stage
 
     def flaky_write(store, name, *rest):
         attempts.append(name)
         if name == "dim_ai" and attempts.count(name) == 1:
             raise OSError("storage is away")
-        write(store, name, *rest)
+        return write(store, name, *rest)
 
-    monkeypatch.setattr(StarStore, "write", flaky_write)
+    monkeypatch.setattr(StarStore, "stage", flaky_write)
     source, root = write_csv(tmp_path / "in.csv"), str(tmp_path / "star")
     summary = daily_run.run_daily(spark, source, root, max_files=1, retry=NO_WAIT)
     assert sorted(attempts) == sorted([*EDGE_STAR_SIZES, "dim_ai"])
