@@ -4,19 +4,23 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffmart.errors import StaffmartError
+from staffmart.errors import SourceError, StaffmartError
 from staffmart.history.employee_table import MergedFacts
 from staffmart.history.growing_dimension import GrowingDimension
 from staffmart.history.industry_report import IndustryReport
+from staffmart.history.merged_star import merge_into_star
 from staffmart.operators.cleaning import drop_duplicate_rows
 from staffmart.plans import layout, warehouse_load
 from staffmart.plans.daily_run import RetryPolicy, run_daily
+from staffmart.plans.employee_master import run_employee_master
 from staffmart.plans.exploration import run_exploration
-from staffmart.plans.star_etl import run_star_etl
+from staffmart.plans.gated_run import run_gated
+from staffmart.plans.star_etl import LAYOUTS, run_star_etl
 from staffmart.quality import delivery, warehouse
 from staffmart.queries import QUERIES
 from staffmart.schema import CHANGE_COLUMNS, RECORD_COLUMNS
@@ -56,6 +60,10 @@ _ARGUMENTS = {
     "changes": {"help": "Parquet table of changes"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'queries'"},
     "data_dir": {"help": "folder of raw tables"},
+    "day": {"type": date.fromisoformat, "help": "date of the extract"},
+    "--layout": {"choices": LAYOUTS, "default": "declared"},
+    "--min-record-share": {"type": float, "default": 0.8},
+    "--max-gap-rise": {"type": float, "default": 0.1},
     "--max-files": {"type": int, "help": "most files per table; each is written by one task"},
     "--run-id": {"help": "a restart under the same id skips the tables that were finished"},
     "--retries": {"type": int, "default": RetryPolicy.retries},
@@ -81,10 +89,33 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("star-etl", "source", "root", "--max-files", "--run-id")
+@_command("star-etl", "source", "root", "--max-files", "--run-id", "--layout")
 def _star_etl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """build the Parquet star from CSV files"""
-    return run_star_etl(spark, args.source, args.root, max_files=args.max_files, run_id=args.run_id)
+    options = {"max_files": args.max_files, "run_id": args.run_id, "layout": args.layout}
+    return run_star_etl(spark, args.source, args.root, **options)
+
+
+@_command("merge-star", "changes", "root")
+def _merge_star(spark: SparkSession, args: argparse.Namespace) -> None:
+    """merge changes into a star that was stored with --layout mergeable"""
+    changes = read_typed(spark, args.changes, CHANGE_COLUMNS)
+    log.info("%d employees changed", merge_into_star(StarStore(spark, args.root), changes))
+
+
+@_command("gated-run", "extract", "day", "root", "--min-record-share", "--max-gap-rise")
+def _gated_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """replace the star unless the extract has far fewer records or more gaps than the last"""
+    extract = read_typed(spark, args.extract, RECORD_COLUMNS)
+    report = run_gated(extract, args.day, args.root, args.min_record_share, args.max_gap_rise)
+    if report.failed_checks:
+        raise SourceError(f"the extract failed the checks of {', '.join(report.failed_checks)}")
+
+
+@_command("employee-master", "extract", "root")
+def _employee_master(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """keep one record per employee, and store their star"""
+    return run_employee_master(read_typed(spark, args.extract, RECORD_COLUMNS), args.root)
 
 
 @_command("daily-run", "source", "root", "--max-files", "--retries", "--retry-delay")
@@ -122,6 +153,23 @@ def _csv_to_warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFram
     )
 
 
+@_command("csv-to-joinable-warehouse", "source", "root", "--namespace", "--location")
+def _csv_to_joinable_warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """publish CSV files as a star with surrogate keys, and verify its joins"""
+    return warehouse_load.run_csv_to_joinable_warehouse(
+        spark, args.source, args.root, args.namespace, args.location
+    )
+
+
+@_command("changes-to-warehouse", "changes", "root", "--namespace", "--location")
+def _changes_to_warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """merge-star and load in one"""
+    changes = read_typed(spark, args.changes, CHANGE_COLUMNS)
+    return warehouse_load.run_changes_to_warehouse(
+        changes, args.root, args.namespace, args.location
+    )
+
+
 @_command("check-source", "source")
 def _check_source(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """tell which CSV files can be loaded"""

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffmart.errors import SetupError
-from staffmart.operators.changes import CHANGE_ORDER, latest_changes
+from staffmart.operators.changes import CHANGE_ORDER, as_unchanged, newer_changes
 from staffmart.operators.cleaning import enrich, enrich_distinct
-from staffmart.operators.joins import lookup_join
-from staffmart.runtime import pin
-from staffmart.schema import COLUMN_TYPES, FACT_TABLE, ddl
+from staffmart.schema import FACT_TABLE, ddl
 from staffmart.sources.layered_table import LayeredTable
 
 
@@ -34,25 +32,12 @@ class EmployeeTable:
     def load(self, rows: DataFrame) -> None:
         """Fill a new table from a full extract. Ids may repeat or be null; any change is newer."""
         self.require_new()
-        no_change = {name: F.lit(None).cast(COLUMN_TYPES[name]) for name in CHANGE_ORDER}
-        self.storage.replace_keys(
-            rows.select(*self.columns).withColumns(no_change | {"deleted": F.lit(False)})
-        )
+        self.storage.replace_keys(as_unchanged(rows.select(*self.columns)))
 
     def updates_from(self, changes: DataFrame) -> DataFrame:
         """The row or ``deleted`` marker of each id whose latest change is not yet in the table."""
         details = [name for name in self.columns if name != "employee_id"]
-        latest = pin(latest_changes(changes, details))
-        version = F.struct(*CHANGE_ORDER)
-        # Rows of the extract are older than any change, so their files are skipped.
-        changed_before = self.storage.all_versions().where(F.isnotnull("change_id"))
-        applied = (
-            lookup_join(changed_before, latest.select("employee_id"), ["employee_id"], "left_semi")
-            .groupBy("employee_id")
-            .agg(F.max(version).alias("applied"))
-        )
-        is_newer = F.isnull("applied") | (version > F.col("applied"))
-        return pin(latest.join(applied, "employee_id", "left").where(is_newer).drop("applied"))
+        return newer_changes(changes, details, self.storage.all_versions())
 
     def apply(self, updates: DataFrame) -> int:
         """Store the result of :meth:`updates_from`, and return the number of ids changed."""

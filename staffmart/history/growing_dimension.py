@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffmart.errors import SetupError
 from staffmart.operators.changes import upserts
 from staffmart.operators.joins import null_safe_join
 from staffmart.operators.ordering import with_row_number
@@ -26,6 +27,8 @@ class GrowingDimension:
     def merge(self, changes: DataFrame) -> int:
         """Append the combinations not yet stored, under keys above all others; return how many."""
         columns, key = self._spec.columns, self._spec.surrogate_key
+        if "first_change_id" not in self._spark.read.parquet(self._path).columns:
+            raise SetupError(f"{self._path} holds other data than a growing dimension")
         stored = self.read()
         first_change = F.min("change_id").alias("first_change_id")
         brought = upserts(changes).groupBy(*columns).agg(first_change)

@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffmart.operators.joins import lookup_join
+from staffmart.runtime import pin
+from staffmart.schema import COLUMN_TYPES
+
 # An employee's changes take effect in this order, whenever they arrive.
 CHANGE_ORDER = ("changed_at", "change_id")
 
@@ -28,3 +32,24 @@ def latest_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
         .agg(F.max_by(change, F.struct(*CHANGE_ORDER)).alias("latest"))
         .select("employee_id", "latest.*")
     )
+
+
+def as_unchanged(rows: DataFrame) -> DataFrame:
+    """Rows of a full extract in the form of stored changes: not deleted, and older than any."""
+    no_change = {name: F.lit(None).cast(COLUMN_TYPES[name]) for name in CHANGE_ORDER}
+    return rows.withColumns(no_change | {"deleted": F.lit(False)})
+
+
+def newer_changes(changes: DataFrame, columns: Sequence[str], stored: DataFrame) -> DataFrame:
+    """Those :func:`latest_changes` that come after every change of their id in ``stored``."""
+    latest = pin(latest_changes(changes, columns))
+    version = F.struct(*CHANGE_ORDER)
+    # Rows of the extract are older than any change, so their files are skipped.
+    changed_before = stored.where(F.isnotnull("change_id")).select("employee_id", *CHANGE_ORDER)
+    applied = (
+        lookup_join(changed_before, latest.select("employee_id"), ["employee_id"], "left_semi")
+        .groupBy("employee_id")
+        .agg(F.max(version).alias("applied"))
+    )
+    is_newer = F.isnull("applied") | (version > F.col("applied"))
+    return pin(latest.join(applied, "employee_id", "left").where(is_newer).drop("applied"))

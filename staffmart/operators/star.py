@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staffmart.operators.changes import as_unchanged
 from staffmart.operators.cleaning import enrich
 from staffmart.operators.joins import lookup_join, lookup_join_for, salted_join
 from staffmart.operators.ordering import with_row_number
@@ -24,6 +25,7 @@ from staffmart.schema import (
     DIMENSIONS,
     FACT_MEASURES,
     FACT_TABLE,
+    LEDGER,
     DimensionSpec,
 )
 
@@ -47,6 +49,11 @@ def split_star(enriched: DataFrame, *, full_keys: bool = False) -> Star:
     return dimensions | {FACT_TABLE.name: fact_table(enriched, full_keys=full_keys)}
 
 
+def with_ledger(star: Star, records: DataFrame) -> Star:
+    """A star together with the side table that lets changes be merged into it."""
+    return {**star, LEDGER.name: as_unchanged(records.select(*LEDGER.columns))}
+
+
 def build_star(records: DataFrame, *, full_keys: bool = False) -> Star:
     """The star of raw records.
 
@@ -66,9 +73,14 @@ def keyed_dimension(records: DataFrame, spec: DimensionSpec) -> DataFrame:
 
 def build_keyed_star(records: DataFrame) -> Star:
     """The star of raw records with surrogate keys, in which joins never multiply facts."""
-    keyed = run_together(records.sparkSession, lambda s: keyed_dimension(records, s), DIMENSIONS)
+    return split_keyed_star(enrich(records))
+
+
+def split_keyed_star(enriched: DataFrame) -> Star:
+    """The surrogate-key star of enriched records."""
+    keyed = run_together(enriched.sparkSession, lambda s: keyed_dimension(enriched, s), DIMENSIONS)
     dimensions = {spec.name: table for spec, table in zip(DIMENSIONS, keyed)}
-    facts = pin(fact_table(enrich(records), full_keys=True))
+    facts = pin(fact_table(enriched, full_keys=True))
     # Employees come last: theirs is the join that shuffles, and by then the facts are narrow.
     for spec in reversed(DIMENSIONS):
         facts = lookup_join(facts, dimensions[spec.name], spec.columns).drop(*spec.columns)

@@ -1,23 +1,32 @@
 """The batch jobs, run on the tables of a data folder and writing to the session's shared folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffmart.operators import star
+from staffmart.operators.calendar import Calendar, extract_of
 from staffmart.operators.cleaning import clean
+from staffmart.operators.frames import union_all
 from staffmart.plans import layout, star_etl, warehouse_load
 from staffmart.plans.daily_run import RetryPolicy, run_daily
+from staffmart.plans.employee_master import run_employee_master
 from staffmart.plans.exploration import run_exploration
+from staffmart.plans.gated_run import live_report, run_gated
 from staffmart.quality import delivery
 from staffmart.reports.outcomes import upskilling_needs
-from staffmart.runtime import scratch_path
+from staffmart.runtime import local_frame, scratch_path
 from staffmart.schema import (
     DIM_AI,
     DIM_EMPLOYEE,
     DIM_JOB,
     DIMENSION_COLUMNS,
     DIMENSIONS,
+    FACT_MEASURES,
     FACT_TABLE,
     RECORD_COLUMNS,
+    STAR_TABLES,
     TableSpec,
 )
 from staffmart.sources import csv_files
@@ -25,7 +34,9 @@ from staffmart.sources.catalog import CatalogWarehouse
 from staffmart.sources.jdbc import JdbcWarehouse, session_database
 from staffmart.sources.landing import Landing, restored_file_id
 from staffmart.sources.star_store import StarStore
-from staffmart.sources.tables import raw_records
+from staffmart.sources.tables import raw_changes, raw_records, raw_snapshots
+
+_PUBLISHED_COLUMNS = (*DIMENSION_COLUMNS, *map(FACT_TABLE.warehouse_columns.get, FACT_MEASURES))
 
 
 def _restored_delivery(spark: SparkSession, data_dir: str) -> str:
@@ -84,6 +95,50 @@ def csv_to_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read(FACT_TABLE)
 
 
+def csv_to_joinable_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the CSV delivery as a star with surrogate keys; return its tables joined."""
+    source, root = _restored_delivery(spark, data_dir), scratch_path(spark, "warehouse")
+    target = CatalogWarehouse.in_scratch(spark)
+    joined = warehouse_load.run_csv_to_joinable_warehouse(
+        spark, source, root, target.namespace, target.location
+    )
+    return joined.select(*(spec.surrogate_key for spec in DIMENSIONS), *_PUBLISHED_COLUMNS)
+
+
+def changes_to_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the change feed into the extract's stored star; return all rows then published."""
+    store, target = StarStore.in_scratch(spark), CatalogWarehouse.in_scratch(spark)
+    star_etl.store_parsed_records(raw_records(spark, data_dir), store, layout="mergeable")
+    warehouse_load.run_changes_to_warehouse(
+        raw_changes(spark, data_dir), store.root, target.namespace, target.location, batches=2
+    )
+    tables = (target.read(spec).withColumn("table_name", F.lit(spec.name)) for spec in STAR_TABLES)
+    return union_all(tables).select("table_name", *_PUBLISHED_COLUMNS)
+
+
+def gated_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each daily extract to one star in turn; return what was refused, and what is live."""
+    snapshots, store = raw_snapshots(spark, data_dir), StarStore.in_scratch(spark)
+    runs = []
+    for day in Calendar.of(snapshots).dates:
+        report = run_gated(extract_of(snapshots, day), day, store.root)
+        failed = ",".join(report.failed_checks)
+        live_day = date.fromisoformat(live_report(spark, store.root).day)
+        live_facts = store.read(FACT_TABLE.name).count()
+        runs.append((day, report.records, failed, not failed, live_day, live_facts))
+    return local_frame(
+        spark,
+        runs,
+        "snapshot_date date, records bigint, failed_checks string, accepted boolean, "
+        "live_date date, live_facts bigint",
+    )
+
+
+def employee_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One surviving record per employee of the extract, stored beside the survivors' star."""
+    return run_employee_master(raw_records(spark, data_dir), scratch_path(spark, "warehouse"))
+
+
 def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the extract's star in the namespace ``star_schema``; return the row counts."""
     root = _stored_star(spark, data_dir).root

@@ -18,6 +18,13 @@ from staffmart.sources.star_store import StarStore, TableHook
 
 log = logging.getLogger(__name__)
 
+# The published keys; the same with a ledger for merging changes; surrogate keys that can be joined.
+LAYOUTS = {
+    "declared": star.split_star,
+    "mergeable": lambda enriched: star.with_ledger(star.split_star(enriched), enriched),
+    "joinable": star.split_keyed_star,
+}
+
 
 def run_star_etl(
     spark: SparkSession,
@@ -26,30 +33,39 @@ def run_star_etl(
     *,
     max_files: int | None = None,
     run_id: str | None = None,
+    layout: str = "declared",
 ) -> DataFrame:
     """Replace the star under ``root`` with that of the CSV files at ``source``.
 
-    Returns the number of stored facts per job status.
+    ``layout`` is one of ``LAYOUTS``. Returns the number of stored facts per job status.
     """
     records = read_checked_source(spark, source)
-    return store_parsed_records(records, StarStore(spark, root), max_files, run_id)
+    return store_parsed_records(records, StarStore(spark, root), max_files, run_id, layout)
 
 
 def store_parsed_records(
-    records: DataFrame, store: StarStore, max_files: int | None = None, run_id: str | None = None
+    records: DataFrame,
+    store: StarStore,
+    max_files: int | None = None,
+    run_id: str | None = None,
+    layout: str = "declared",
 ) -> DataFrame:
     """:func:`store_enriched` for raw records that are costly to read: they are read only once."""
     with cached(enrich(records)) as enriched:
-        return store_enriched(enriched, store, max_files, run_id)
+        return store_enriched(enriched, store, max_files, run_id, layout)
 
 
 def store_enriched(
-    enriched: DataFrame, store: StarStore, max_files: int | None = None, run_id: str | None = None
+    enriched: DataFrame,
+    store: StarStore,
+    max_files: int | None = None,
+    run_id: str | None = None,
+    layout: str = "declared",
 ) -> DataFrame:
     """Store the star of cached, enriched records, and return its verified facts per job status."""
-    # Counting first means that an unreadable source fails the job before any table is replaced.
+    # Counting fills the cache once, before the tables are written from it side by side.
     records = enriched.count()
-    store.write_all(star.split_star(enriched), max_files=max_files, run_id=run_id)
+    store.write_all(LAYOUTS[layout](enriched), max_files=max_files, run_id=run_id)
     statuses = pin(count_by_status(store.read(FACT_TABLE.name), "fact_rows"))
     require_equal("stored facts", records, statuses.agg(sum_or_zero("fact_rows")).first()[0])
     return statuses

@@ -96,7 +96,7 @@ def reconcile(store: StarStore, warehouse: Warehouse) -> DataFrame:
     rows that are too long for the warehouse are not expected there, and are left out.
     """
     reports = []
-    for spec in STAR_TABLES:
+    for spec in store.table_specs():
         fits = overlong_columns(spec, warehouse.text_limits) == ""
         stored = conform(store.read(spec.name).where(fits), spec)
         copies = _count_sides(stored.columns, stored=stored, published=warehouse.read(spec))

@@ -16,7 +16,7 @@ from staffmart.sources.warehouse import DEFAULT_NAMESPACE, checked_namespace
 
 URL_SETTING = "spark.staffmart.jdbc.url"
 
-_NUMBER_TYPES = {"int": "INTEGER", "double": "DOUBLE PRECISION"}
+_NUMBER_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION"}
 _DERBY_WITHOUT_LOG_FILE = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
 _DERBY_DATABASE_DROPPED = "08006"
 

@@ -5,10 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffmart.errors import SetupError
 from staffmart.operators.joins import lookup_join, null_safe_join
 from staffmart.runtime import local_frame, pin
 from staffmart.sources import filesystem
 
+_SIDES = ("a", "b")
 _LAYER = "layer"
 _FINISHED = "_FINISHED"
 
@@ -32,10 +34,13 @@ class LayeredTable:
 
     An update writes only its own rows, and counts only once it is marked as finished, so a failure
     at any point leaves the table as it was. Folding writes the new base to the spare one of two
-    folders. A new path is an empty table. There must be only one writer at a time.
+    folders. A new path is an empty table, and one with other data is refused. There must be only
+    one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str):
+        if not filesystem.holds_only(spark, path, _SIDES):
+            raise SetupError(f"{path} holds other data than an incremental table")
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -100,7 +105,7 @@ class LayeredTable:
     def _stacks(self) -> list[_Stack]:
         """The folder in use, which is the one with the later base, and the spare one."""
         stacks = []
-        for folder in (f"{self.path}/a", f"{self.path}/b"):
+        for folder in (f"{self.path}/{side}" for side in _SIDES):
             names = filesystem.folders_holding(self.spark, folder, _FINISHED)
             stacks.append(_Stack(sorted(int(name.partition("=")[2]) for name in names), folder))
         return sorted(stacks, reverse=True)

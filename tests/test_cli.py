@@ -30,6 +30,32 @@ def test_from_csv_to_a_reconciled_warehouse(spark, tmp_path, capsys):
     assert capsys.readouterr().out.count("true|") == 4
 
 
+def test_a_star_is_built_merged_loaded_and_reconciled(spark, tmp_path, capsys):
+    source, root, changes = write_csv(tmp_path / "in.csv"), tmp_path / "star", tmp_path / "changes"
+    edits = change(1, "E7", 0, job_role="Pilot"), change(2, "E5", 0, "delete")
+    change_frame(spark, *edits).write.parquet(str(changes))
+    assert run("star-etl", source, root, "--layout", "mergeable") == 0
+    assert run("merge-star", changes, root) == 0
+    files = set(root.rglob("*.parquet"))
+    assert run("merge-star", changes, root) == 0
+    assert set(root.rglob("*.parquet")) == files
+    assert run("load", root, "--namespace", "merged") == 0
+    assert run("reconcile", root, "--namespace", "merged") == 0
+    assert capsys.readouterr().out.count("true|") == 4
+    jobs = spark.table("merged.dim_job").where("industry IS NULL OR job_role = 'Pilot'")
+    assert jobs.collect() == [("Pilot", "Retail", 5)]
+
+
+def test_merges_into_tables_of_another_kind_are_refused(spark, edge_store, tmp_path):
+    changes = str(tmp_path / "changes")
+    change_frame(spark, change(1, "E7", 0)).write.parquet(changes)
+    files = set(tmp_path.rglob("*"))
+    assert run("merge", "facts", changes, edge_store.path("fact_table")) == 1
+    assert run("merge", "dim-job", changes, edge_store.path("dim_job")) == 1
+    assert run("merge-star", changes, edge_store.root) == 1
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_connection_properties_come_from_a_file(spark, edge_store, tmp_path):
     properties = tmp_path / "connection.json"
     properties.write_text(json.dumps({"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}))

@@ -16,9 +16,24 @@ DEFINED = [
     if (files("staffmart") / package / "sql" / f"{name}.sql").is_file()
 ]
 CORE = ("star_etl_job", "csv_typed_read", "enriched_records", "build_fact_table", "top_industries")
+JOINS_AND_RANKS = (
+    "csv_typed_read",
+    "star_join_declared_keys",
+    "star_join_full_keys",
+    "surrogate_key_star",
+    "fact_upsert",
+    "label_standardization",
+    "salary_change_percentiles",
+    "salary_rank_in_role",
+    "pay_inequality",
+)
 NEED_A_DELIVERY = ("star_etl_job", "exploration_job", "csv_to_warehouse_job", "source_file_check")
 
 
+def thorough_except(always: tuple[str, ...], names: list[str]) -> list:
+    return [n if n in always else pytest.param(n, marks=pytest.mark.thorough) for n in names]
+
+
 def check(spark, name: str, data_dir: str) -> None:
     statement = definition(f"{PACKAGES[name]}.{name}")
     assert_matches_sql(QUERIES[name](spark, data_dir), statement, data_dir)
@@ -29,10 +44,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize(
-    "name",
-    [name if name in CORE else pytest.param(name, marks=pytest.mark.thorough) for name in DEFINED],
-)
+@pytest.mark.parametrize("name", thorough_except(CORE, DEFINED))
 def test_on_sample_tables(spark, sample_dir, name):
     check(spark, name, sample_dir)
 
@@ -44,14 +56,14 @@ def test_on_awkward_tables(spark, awkward_dir, configure, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("name", thorough_except(JOINS_AND_RANKS, DEFINED))
 def test_on_awkward_tables_as_if_large(spark, awkward_dir, as_if_large, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.thorough
-@pytest.mark.parametrize("name", [name for name in DEFINED if name not in NEED_A_DELIVERY])
+@pytest.mark.parametrize(
+    "name", thorough_except(JOINS_AND_RANKS, [n for n in DEFINED if n not in NEED_A_DELIVERY])
+)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
 

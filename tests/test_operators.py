@@ -77,8 +77,10 @@ def test_a_salted_join_keeps_every_row(spark, how):
     assert_same_rows(*(side.groupBy(*side.columns).count() for side in (found, expected)))
 
 
-def test_a_table_over_the_limit_is_joined_without_a_hot_task(spark, many_slices):
-    rows = spark.range(0, 90_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) key", "id")
+@pytest.mark.parametrize("laid_out_by", ["id", "key"])
+def test_a_table_over_the_limit_is_joined_without_a_hot_task(spark, many_slices, laid_out_by):
+    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) key", "id")
+    rows = rows.repartition(16, laid_out_by)
     joined = joins.lookup_join(rows, spark.range(90_000).selectExpr("id key", "id value"), ["key"])
     per_task = joined.groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in per_task.collect()) < 25_000

@@ -5,10 +5,10 @@ from collections.abc import Iterator
 import pytest
 
 from staffmart.errors import IncompleteWarehouseError, MismatchError
-from staffmart.plans.star_etl import store_star
+from staffmart.plans.star_etl import store_keyed_star, store_star
 from staffmart.plans.warehouse_load import load_star, rejects_of
 from staffmart.quality.warehouse import reconcile
-from staffmart.schema import DIM_AI, FACT_TABLE, STAR_TABLES
+from staffmart.schema import DIM_AI, FACT_TABLE, KEYED_STAR_TABLES, STAR_TABLES
 from staffmart.sources.catalog import CatalogWarehouse
 from staffmart.sources.jdbc import JdbcWarehouse, session_database
 from staffmart.sources.star_store import StarStore
@@ -87,6 +87,22 @@ def test_rejected_rows_do_not_put_a_table_out_of_sync(newer_store, catalog):
     assert reconcile(newer_store, catalog).where("in_sync").count() == len(STAR_TABLES)
 
 
+def test_reconciling_counts_the_rows_that_differ(edge_store, catalog):
+    load_star(edge_store, catalog)
+    facts = edge_store.read("fact_table")
+    edge_store.write("fact_table", facts.distinct().replace("E1", "E7"))
+    differing = reconcile(edge_store, catalog).where("NOT in_sync")
+    assert_same_rows(differing, [("fact_table", 6, 7, 1, 2, False)])
+
+
+def test_a_joinable_star_is_published_over_a_declared_one(edge_records, edge_store, warehouse):
+    load_star(edge_store, warehouse)
+    store_keyed_star(edge_records, edge_store)
+    load_star(edge_store, warehouse)
+    assert "job_key" in warehouse.read(KEYED_STAR_TABLES[-1]).columns
+    assert reconcile(edge_store, warehouse).where("in_sync").count() == len(STAR_TABLES)
+
+
 def test_a_staged_table_of_the_wrong_size_is_refused(edge_store, warehouse):
     warehouse.prepare()
     with pytest.raises(MismatchError, match="expected 5, found 4"):
