@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from staffmart.errors import ConvergenceError
 from staffmart.models.features import Feature, bin_numbers, encode_labels
-from staffmart.runtime import scratch_path
+from staffmart.runtime import pin_as_table
 from staffmart.schema import COLUMN_TYPES
 
 log = logging.getLogger(__name__)
@@ -102,7 +102,5 @@ def _examples(
         F.array(*indices).alias("indices"),
         F.array(*values).alias("values"),
     )
-    path = scratch_path(records.sparkSession, "examples")
     schema = StructType().add("label", DoubleType()).add("features", VectorUDT())
-    records.select(label, sparse_vector).toDF(*schema.names).write.parquet(path)
-    return records.sparkSession.read.schema(schema).parquet(path)
+    return pin_as_table(records.select(label, sparse_vector).toDF(*schema.names), schema)

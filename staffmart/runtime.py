@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staffmart.errors import SetupError
+from staffmart.sources.filesystem import delete_at_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,15 +51,17 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def pin_as_table(df: DataFrame) -> DataFrame:
+def pin_as_table(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Like :func:`pin`, for the state of a loop or for passes that each read only some columns.
 
     A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop
-    they grow until planning stalls on the arithmetic. A written table has its real size.
+    they grow until planning stalls on the arithmetic. A written table has its real size. It is
+    removed when the application ends.
     """
     path = scratch_path(df.sparkSession, "pinned")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    delete_at_exit(df.sparkSession, path)
+    return df.sparkSession.read.schema(read_as or df.schema).parquet(path)
 
 
 @contextmanager

@@ -45,6 +45,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not move {path} to {new_path}")
 
 
+def delete_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    filesystem, location = _resolve(spark, own_folder)
+    filesystem.deleteOnExit(location)
+
+
 def holds_only(spark: SparkSession, folder: str, names: Collection[str]) -> bool:
     """Whether a folder is absent, or has nothing directly in it but entries of these names."""
     filesystem, location = _resolve(spark, folder)
