@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.functions.workforce import age_group
-from staffmart.operators.frames import union_all
+from staffmart.operators.iteration import tasks_for
 from staffmart.operators.joins import lookup_join_for
 from staffmart.runtime import pin, pin_as_table
 from staffmart.schema import LEVELS
 
 _LEVEL = "ai_adoption_level"
 _MARGINS = ("industry", "education_level", "age_group")
+# Now and then the factors are written as tables, which resets their size estimates.
+_SWEEPS_PER_TABLE = 4
 
 
 def adoption_weights(records: DataFrame, sweeps: int = 20) -> DataFrame:
@@ -35,7 +37,7 @@ def adoption_weights(records: DataFrame, sweeps: int = 20) -> DataFrame:
     for name in (_LEVEL, *_MARGINS):
         sizes = counted.groupBy(name).agg(F.sum("records").alias(f"records_of_{name}"))
         cells = join(cells, sizes, [name], "left")
-    cells = pin(cells)
+    cells = pin(cells).coalesce(tasks_for(counted))
 
     def weighted(factors: Mapping[str, DataFrame]) -> DataFrame:
         joined = cells
@@ -53,9 +55,8 @@ def adoption_weights(records: DataFrame, sweeps: int = 20) -> DataFrame:
         return weighted(others).groupBy(_LEVEL, margin).agg(factor).toDF(_LEVEL, "value", "factor")
 
     factors = {}
-    for _ in range(sweeps):
+    for sweep in range(1, sweeps + 1):
+        save = pin if sweep % _SWEEPS_PER_TABLE else pin_as_table
         for margin in _MARGINS:
-            factors[margin] = adjusted(margin, factors)
-        saved = pin_as_table(union_all(t.withColumn("of", F.lit(m)) for m, t in factors.items()))
-        factors = {margin: saved.where(F.col("of") == margin).drop("of") for margin in _MARGINS}
+            factors[margin] = save(adjusted(margin, factors))
     return weighted(factors).select(*counted.columns, "record_weight")

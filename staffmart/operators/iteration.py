@@ -1,11 +1,22 @@
-"""Passing values along weighted links, the step that iterative fits repeat."""
+"""What iterative fits share: steps sized to their tables, and passing values along links."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffmart.operators.joins import fits_in_broadcast
+from staffmart.operators.joins import fits_in_broadcast, measure_bytes
 from staffmart.runtime import pin
 
+_TASK_BYTES = 16 * 2**20
+
+
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks a table's measured size is worth.
+
+    A fit takes a hundred steps over a table of labels, which is often tiny. Coalesced to this
+    number, it then needs no exchange between the steps.
+    """
+    return 1 + measure_bytes(table) // _TASK_BYTES
+
 
 class Links:
     """Rows of ``source``, ``target`` and ``weight``, pinned and measured once for all steps.
@@ -18,6 +29,7 @@ class Links:
         loops = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"))
         pinned = pin(links.unionByName(loops, allowMissingColumns=True))
         self._links = pinned.hint("broadcast" if fits_in_broadcast(pinned) else "merge")
+        self._tasks = tasks_for(pinned)
 
     def gather(self, nodes: DataFrame, sent: Column, into: str) -> DataFrame:
         """Give each node the weighted sum of ``sent`` over the links that point to it.
@@ -26,7 +38,8 @@ class Links:
         """
         own = F.isnull("weight")
         return (
-            nodes.join(self._links, F.col("node") == F.col("source"))
+            nodes.coalesce(self._tasks)
+            .join(self._links, F.col("node") == F.col("source"))
             .groupBy(F.col("target").alias("node"))
             .agg(
                 *(F.max(F.when(own, F.col(n))).alias(n) for n in nodes.columns if n != "node"),
