@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staffmart.functions.numbers import change, change_percent, finite_or_null
+from staffmart.functions.numbers import change, change_percent, finite_or_null, is_missing
 from staffmart.functions.rows import as_column
-from staffmart.schema import REPLACED
+from staffmart.schema import RECORD_TYPES, REPLACED
 
 
 def band(
@@ -58,3 +58,8 @@ def comparable_change_percent() -> Column:
 def is_replaced() -> Column:
     """Whether the job was replaced. Never null."""
     return F.col("job_status").eqNullSafe(REPLACED)
+
+
+def record_gaps() -> list[Column]:
+    """For each record column in order, whether it is null or NaN."""
+    return [is_missing(n) if kind == "double" else F.isnull(n) for n, kind in RECORD_TYPES.items()]

@@ -12,6 +12,7 @@ from staffmart.schema import DIM_AI, DIM_EMPLOYEE, DIM_JOB, FACT_TABLE, LEDGER,
 from staffmart.sources.star_store import StarStore
 
 _TABLES = (*STAR_TABLE_NAMES, LEDGER.name)
+_DETAILS = sorted({*DIM_EMPLOYEE.columns, *FACT_TABLE.columns, *LEDGER.columns} - {"employee_id"})
 
 
 def merge_into_star(store: StarStore, changes: DataFrame) -> int:
@@ -28,8 +29,7 @@ def merge_into_star(store: StarStore, changes: DataFrame) -> int:
         raise SetupError(f"the star at {store.root} was not stored as mergeable")
 
     stored = store.read_all(_TABLES)
-    details = sorted({*DIM_EMPLOYEE.columns, *FACT_TABLE.columns, *LEDGER.columns} - {"employee_id"})
-    updates = newer_changes(enrich_distinct(changes), details, stored[LEDGER.name])
+    updates = newer_changes(enrich_distinct(changes), _DETAILS, stored[LEDGER.name])
     changed = updates.count()
     if not changed:
         return 0

@@ -48,13 +48,15 @@ def candidate_pairs(labels: DataFrame, targets: DataFrame) -> DataFrame:
     """Each ``label`` and ``target`` with their weights, once for every signature they share."""
     # Hashes of what was cut out of a text so far, and of where.
     start = {"rest": F.col("text"), "cut": F.lit(0).cast("long"), "places": F.lit(0).cast("long")}
-    labels, targets, length = labels.withColumns(start), targets.withColumns(start), F.length("rest")
-    probes, index = [], []
+    labels, targets = labels.withColumns(start), targets.withColumns(start)
+    probes, index, length = [], [], F.length("rest")
     while True:
-        label_thirds = _segment_signatures(labels.where(length > _SHORT_TEXT - MAX_EDITS), MAX_EDITS)
+        short_labels = labels.where(length <= _SHORT_TEXT + MAX_EDITS)
+        long_labels = labels.where(length > _SHORT_TEXT - MAX_EDITS)
+        label_thirds = _segment_signatures(long_labels, slack=MAX_EDITS)
         thirds = _segment_signatures(targets.where(length > _SHORT_TEXT), slack=0)
         crowded = pin_as_table(thirds.groupBy("signature").count().where(F.col("count") > _CROWD))
-        probes += label_thirds, _deletion_signatures(labels.where(length <= _SHORT_TEXT + MAX_EDITS))
+        probes += label_thirds, _deletion_signatures(short_labels)
         index.append(_best_per_pattern(_deletion_signatures(targets.where(length <= _SHORT_TEXT))))
         index.append(lookup_join(thirds, crowded, ["signature"], "left_anti"))
         if crowded.isEmpty():

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from staffmart.errors import require_equal
 from staffmart.functions.csv_text import is_blank
-from staffmart.functions.numbers import is_missing
+from staffmart.functions.workforce import record_gaps
 from staffmart.operators.cleaning import enrich_distinct
 from staffmart.operators.frames import row_counts
 from staffmart.operators.joins import lookup_join
 from staffmart.operators.star import split_star
 from staffmart.runtime import pin, pin_as_table
-from staffmart.schema import DIM_EMPLOYEE, FACT_TABLE, PLACEHOLDER_ID, RECORD_COLUMNS, RECORD_TYPES
+from staffmart.schema import DIM_EMPLOYEE, FACT_TABLE, PLACEHOLDER_ID, RECORD_COLUMNS
 from staffmart.sources.star_store import StarStore
 
 MASTER = "employee_master"
@@ -45,7 +45,10 @@ def run_employee_master(raw: DataFrame, root: str) -> DataFrame:
     )
 
     keyed = store.read_all((DIM_EMPLOYEE.name, FACT_TABLE.name))
-    ids = {f"ids of {name}": t.select("employee_id").dropna().distinct() for name, t in keyed.items()}
+    ids = {
+        f"ids of {name}": table.select("employee_id").dropna().distinct()
+        for name, table in keyed.items()
+    }
     counts = row_counts({"records": records, **store.read_all((MASTER, SET_ASIDE)), **keyed, **ids})
     require_equal("records accounted for", counts["records"], counts[MASTER] + counts[SET_ASIDE])
     for name in (*keyed, *ids):
@@ -54,10 +57,7 @@ def run_employee_master(raw: DataFrame, root: str) -> DataFrame:
 
 
 def _survivors(records: DataFrame) -> DataFrame:
-    gaps = sum(
-        (is_missing(name) if kind == "double" else F.isnull(name)).cast("int")
-        for name, kind in RECORD_TYPES.items()
-    )
+    gaps = sum(gap.cast("int") for gap in record_gaps())
     nulls_last = (part for name in RECORD_COLUMNS for part in (F.isnull(name), F.col(name)))
     best = F.min(F.struct(gaps, -F.col("copies"), *nulls_last)).alias("best")
     return (

@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffmart.functions.numbers import is_missing
+from staffmart.functions.workforce import record_gaps
 from staffmart.operators.cleaning import drop_duplicate_rows, enrich_distinct
 from staffmart.operators.star import split_star
 from staffmart.runtime import cached
@@ -46,10 +46,9 @@ def run_gated(
     spark, store = extract.sparkSession, StarStore(extract.sparkSession, root)
     store.finish_swaps(STAR_TABLE_NAMES)
     last = live_report(spark, root)
-    missing = (is_missing(n) if kind == "double" else F.isnull(n) for n, kind in RECORD_TYPES.items())
 
     with cached(drop_duplicate_rows(extract)) as records:
-        size, *counts = records.agg(F.count("*"), *map(F.count_if, missing)).first()
+        size, *counts = records.agg(F.count("*"), *map(F.count_if, record_gaps())).first()
         gaps, failed = dict(zip(RECORD_TYPES, counts)), []
         if last is not None:
             if size < Fraction(str(min_record_share)) * last.records:

@@ -34,9 +34,8 @@ def measure_correlations(records: DataFrame) -> DataFrame:
         return f"corr({a} / {extent_a!r}D, {b} / {extent_b!r}D)"
 
     with cached(records.withColumns(measures).select(*measures)) as values:
-        both = "struct(count({0}, {1}), array({2}, {3}))"
-        found = values.selectExpr(*(both.format(a, b, extent(a, b), extent(b, a)) for a, b in pairs))
-        counts, extents = zip(*found.first())
+        ranges = (f"struct(count({a}, {b}), ({extent(a, b)}, {extent(b, a)}))" for a, b in pairs)
+        counts, extents = zip(*values.selectExpr(*ranges).first())
         figures = values.selectExpr(*(correlation(*p, *e) for p, e in zip(pairs, extents))).first()
     return local_frame(
         records.sparkSession,

@@ -51,15 +51,17 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
         F.when(in_first_split, F.monotonically_increasing_id()).alias("position"),
     )
     # A scan skips files of zero bytes, so they are taken from Spark's own file listing.
-    listed = input_files(text).select(F.regexp_replace("value", r"^(\w+):///", "$1:/")).toDF("file_id")
+    listed = input_files(text).select(
+        F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("file_id"),
+        _file_name(F.col("value")).alias("file_name"),
+    )
     header = F.min_by("line", "position")
-    # For a string aggregate alone Spark would sort every line; beside a set it hashes instead.
-    own_path = F.collect_set(F.when(F.isnull("filled"), F.col("file_id")))
     return pin(
         lines.unionByName(listed, allowMissingColumns=True)
         .groupBy("file_id")
         .agg(
-            _file_name(F.coalesce(F.get(own_path, 0), "file_id")).alias("file_name"),
+            # With a set among the aggregates Spark hashes the lines; else it would sort them all.
+            F.get(F.collect_set("file_name"), 0).alias("file_name"),
             header.alias("header_line"),
             (F.count_if("filled") - (~is_blank(header)).cast("int")).alias("data_lines"),
         )

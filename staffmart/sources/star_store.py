@@ -114,7 +114,8 @@ class StarStore:
         run_id = run_id or uuid.uuid4().hex
 
         def staged(name: str) -> str:
-            return self._staged_by(name, run_id) or self.stage(name, tables[name], max_files, run_id)
+            finished = self._staged_by(name, run_id)
+            return finished or self.stage(name, tables[name], max_files, run_id)
 
         for names in [list(tables)] if after_table is None else [[name] for name in tables]:
             due = [name for name in names if self.run_id(name) != run_id]
@@ -157,8 +158,7 @@ class StarStore:
     def _current(self, name: str) -> str:
         """A table's folder, or where it lies during a swap."""
         live, outgoing = self.path(name), self._outgoing(name)
-        swapping = filesystem.exists(self.spark, outgoing) and not filesystem.exists(self.spark, live)
-        return outgoing if swapping else live
+        return next((one for one in (live, outgoing) if filesystem.exists(self.spark, one)), live)
 
     def _retire(self, name: str) -> None:
         if filesystem.exists(self.spark, self._outgoing(name)):

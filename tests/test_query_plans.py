@@ -69,4 +69,5 @@ def test_a_batch_probes_only_the_hashes_of_its_history(spark, edge_records, plan
 def test_without_broadcasts_the_fanout_does_not_drop_repeats_again(
     spark, awkward_dir, as_if_large, plan_of
 ):
-    assert "workforce_records" not in plan_of(QUERIES["star_join_declared_keys"](spark, awkward_dir))
+    fanout = QUERIES["star_join_declared_keys"](spark, awkward_dir)
+    assert "workforce_records" not in plan_of(fanout)

@@ -30,7 +30,7 @@ def answer(spark, tmp_path):
 
 
 def test_a_huge_salary_does_not_overflow_a_correlation(answer):
-    rows = [record(age=20 + n, salary_before_ai=pay) for n, pay in enumerate((1.0, 2.0, 3.0, 1e200))]
+    rows = [record(age=20 + n, salary_before_ai=pay) for n, pay in enumerate((1, 2, 3, 1e200))]
     found = answer("measure_correlations", [*rows, record(age=None, salary_before_ai=1e308)])
     pair = found.where("measure_a = 'age' AND measure_b = 'salary_before_ai'")
     assert_same_rows(pair.select("records", "correlation"), [(4, math.sqrt(0.6))])
@@ -63,8 +63,8 @@ def test_a_joinable_warehouse_neither_multiplies_nor_orphans_facts(answer):
     found = answer("csv_to_joinable_warehouse", lines=[*EDGE_LINES, overlong]).collect()
     assert sorted(row.employee_id for row in found) == ["E1", "E2", "E3", "E4", "E5", "E6", "E6"]
     assert [len({row[index] for row in found}) for index in range(3)] == [6, 5, 4]
-    (second,) = (row for row in found if row.employee_id == "E2")
-    assert (second.industry, second.salary_change, second.productivity_change) == ("Retail", -1e4, 0)
+    (fact,) = (row for row in found if row.employee_id == "E2")
+    assert (fact.industry, fact.salary_change, fact.productivity_change) == ("Retail", -1e4, 0)
 
 
 def test_the_fullest_then_commonest_then_first_record_survives(answer):
@@ -121,6 +121,7 @@ def test_an_industry_that_decides_the_status_is_tied_to_it_and_makes_rules(answe
 
 
 def test_the_pay_gap_is_a_ratio_of_medians(answer):
-    pay = [("Female", 10, 30), ("Female", 30, 50), ("Male", 1, 2), ("Male", 40, 32), ("Male", 99, 99)]
-    rows = [record(gender=g, salary_before_ai=before, salary_after_ai=after) for g, before, after in pay]
+    pay = [("Female", 10, 30), ("Female", 30, 50)]
+    pay += [("Male", 1, 2), ("Male", 40, 32), ("Male", 99, 99)]
+    rows = [record(gender=g, salary_before_ai=old, salary_after_ai=new) for g, old, new in pay]
     assert_same_rows(answer("gender_pay_gap", rows), [("Retail", "Mid", 2, 3, 0.5, 1.25)])
