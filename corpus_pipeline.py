@@ -3,7 +3,9 @@
 Each stage reads all that the one before it wrote. All but the last keep the documents' columns.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import argparse
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffmart.llm.language import UNDETERMINED, fit_profiles, identify_languages
@@ -13,6 +15,7 @@ from staffmart.llm.queries import cycled_weights, read_table, verified_tokens
 from staffmart.llm.repeats import remove_repeats
 from staffmart.llm.words import WORD_PATTERN
 from staffmart.runtime import pin_as_table
+from staffmart.session import build_session
 
 # Below this a text shares little more than its alphabet with any of the corpus's languages.
 MIN_LANGUAGE_SCORE = 0.2
@@ -74,9 +77,17 @@ def _with_row(docs: DataFrame, *inputs: str) -> DataFrame:
     return docs.select(*inputs, F.struct("*").withField("text", F.lit("")).alias("row"))
 
 
-def _rows(result: DataFrame, **changed) -> DataFrame:
+def _rows(result: DataFrame, **changed: Column) -> DataFrame:
     """The columns that :func:`_with_row` put away, with the result's text and other changes."""
     row = F.col("row")
     for name, value in {"text": F.col("text"), **changed}.items():
         row = row.withField(name, value)
     return result.select(row.alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder to store the token ids in as Parquet")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
