@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,6 +20,12 @@ def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *columns, *(F.isnull(name) for name in columns))
 
 
+def content_hash(df: DataFrame) -> Column:
+    """A 64-bit hash over all columns of a table, but for maps and variants, which have none."""
+    hashable = (name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind)
+    return F.xxhash64(*(f"`{name.replace('`', '``')}`" for name in hashable))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, in the given order and joined by commas."""
     return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from staffmart.functions.numbers import sum_or_zero
+from staffmart.functions.rows import content_hash
 from staffmart.runtime import pin, shuffle_partitions
 
 _ROW_BYTES = 16
@@ -95,8 +96,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     pieces = F.coalesce("_pieces", F.lit(1))
     # The hash parts the rows of one partition and the partition id parts equal rows. Unlike a
     # random number, both survive a retry.
-    hashable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
-    piece = F.pmod(F.hash(*hashable).cast("long") + F.spark_partition_id(), pieces)
+    piece = F.pmod(content_hash(rows) % pieces + F.spark_partition_id(), pieces)
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     dealt = null_safe_join(rows, hot, keys, "left").select(*rows.columns, piece.alias("_piece"))
     copied = null_safe_join(table, hot, keys, "left").select(
