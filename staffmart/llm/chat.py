@@ -7,13 +7,14 @@ tokens, so no token reaches across the edge of a text.
 
 import hashlib
 import os
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -165,14 +166,17 @@ def _join_parts(rows: Iterable[dict]) -> Iterator[dict]:
         yield {"conv_id": conv_id} | totals | hashes
 
 
-def _map_rows(conversations: DataFrame, transform, columns: str) -> DataFrame:
+def _map_rows(
+    conversations: DataFrame, transform: Callable[[Iterable[dict]], Iterator[dict]], columns: str
+) -> DataFrame:
     """Stream each partition's rows through a generator that yields ``conv_id`` and ``columns``."""
     schema = StructType.fromDDL(f"conv_id {dict(conversations.dtypes)['conv_id']}, {columns}")
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        for first in rows:
+        # An empty partition is spared the loading of a tokenizer.
+        if (first := next(rows, None)) is not None:
             results = transform(chain([first], rows))
             while some := list(islice(results, _ROWS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(some, arrow_schema)
@@ -180,7 +184,7 @@ def _map_rows(conversations: DataFrame, transform, columns: str) -> DataFrame:
     return conversations.mapInArrow(run, schema)
 
 
-def _shared_tokenizer(spark: SparkSession, path: str | None):
+def _shared_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
 
@@ -191,6 +195,7 @@ def _load(definition: str) -> tuple[Tokenizer, ChatTemplate]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.post_processor = processors.Sequence([])
-    own = [token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special]
+    added = tokenizer.get_added_tokens_decoder().values()
+    own = [token.content for token in added if token.special]
     tokenizer.add_special_tokens(list(MARKERS))
     return tokenizer, ChatTemplate([*RESERVED, *own])

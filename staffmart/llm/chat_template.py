@@ -49,4 +49,4 @@ class ChatTemplate:
 
     def parse(self, formatted: str) -> list[tuple[str, str]]:
         """The roles and texts that were rendered."""
-        return [(self.unescape(role), self.unescape(text)) for role, text in _TURN.findall(formatted)]
+        return [tuple(map(self.unescape, turn)) for turn in _TURN.findall(formatted)]

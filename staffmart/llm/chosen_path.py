@@ -62,7 +62,9 @@ def neighbourhoods(
         .agg(F.min("home").alias("home"))
     )
     members = pin_as_table(
-        company.join(homes, "first").groupBy("home", "doc_id").agg(F.sum("company").alias("company"))
+        company.join(homes, "first")
+        .groupBy("home", "doc_id")
+        .agg(F.sum("company").alias("company"))
     )
     # The set that keeps to the largest nodes is the one most like all the others.
     centre = F.max_by("doc_id", F.struct("company", "doc_id")).alias("centre")

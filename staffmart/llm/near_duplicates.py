@@ -98,8 +98,9 @@ def _sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
 def _confirmed_links(members: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """Pairs of ids that connect whatever links connect within each home; at most a few per set."""
     members = pin_as_table(members)
-    centres = members.where(F.col("doc_id") == F.col("centre")).groupBy("home")
-    with_centre = members.join(pin_as_table(centres.agg(F.max("text").alias("centre_text"))), "home")
+    centres = members.where(F.col("doc_id") == F.col("centre"))
+    centre_texts = pin_as_table(centres.groupBy("home").agg(F.max("text").alias("centre_text")))
+    with_centre = members.join(centre_texts, "home")
     compared = pin_as_table(_compare_with_centre(with_centre, threshold, shingle_words))
 
     load = F.greatest(F.size("difference"), F.lit(_BLOCK_SHINGLES // _BLOCK_SETS))

@@ -178,7 +178,8 @@ def _routes(queries: DataFrame, pivots: Pivots, annuli: pa.Table) -> DataFrame:
 
     def route_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = _SCORES_AT_ONCE // (len(numbers) + 1)
-        return (route(batch[at : at + step]) for batch in batches for at in range(0, len(batch), step))
+        for batch in batches:
+            yield from (route(batch[at : at + step]) for at in range(0, len(batch), step))
 
     return queries.mapInArrow(
         route_all,

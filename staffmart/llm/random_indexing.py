@@ -47,7 +47,8 @@ def fit_word_vectors(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([seen, *np.ascontiguousarray(sums[seen].T)], ["row", *names])
 
-    partial = docs.select("text").mapInArrow(add_up, ", ".join(f"{n} long" for n in ["row", *names]))
+    schema = ", ".join(f"{name} long" for name in ["row", *names])
+    partial = docs.select("text").mapInArrow(add_up, schema)
     seen, *totals = partial.groupBy("row").sum(*names).toArrow().columns
     contexts = np.zeros((_ROWS, _DIMENSIONS), np.float32)
     contexts[seen.to_numpy()] = np.column_stack(totals)

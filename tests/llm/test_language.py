@@ -61,9 +61,10 @@ def test_more_languages_than_stated_are_refused(spark):
 
 
 def test_held_out_documents_of_the_sample_get_their_language(spark, sample_dir):
-    found, docs = by_id(queries.language_id(spark, sample_dir)), sample_rows(sample_dir, "documents")
+    found = by_id(queries.language_id(spark, sample_dir))
+    docs = sample_rows(sample_dir, "documents")
     held_out = [doc for doc in docs if crc32(str(doc["doc_id"]).encode()) % 4 == 2]
     assert len(found) == len(docs)
-    assert {id_ for id_, row in found.items() if row.held_out} == {doc["doc_id"] for doc in held_out}
+    assert {id_ for id_ in found if found[id_].held_out} == {doc["doc_id"] for doc in held_out}
     right = sum(found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out)
     assert right >= 0.99 * len(held_out)

@@ -24,7 +24,8 @@ def assert_near_targets(planned) -> None:
 
 def test_the_sample_is_mixed_five_to_two_to_one(spark, sample_dir):
     found = queries.source_mixing(spark, sample_dir).collect()
-    sizes = {doc["doc_id"]: len(doc["text"].encode().split()) for doc in sample_rows(sample_dir, "documents")}
+    docs = sample_rows(sample_dir, "documents")
+    sizes = {doc["doc_id"]: len(doc["text"].encode().split()) for doc in docs}
     assert {row.doc_id: row.size for row in found} == sizes
     assert all(row.taken == row.size * row.copies for row in found)
     assert_near_targets(found)
@@ -64,5 +65,6 @@ def test_repeats_long_texts_and_sources_without_weight(spark):
     rows = [(0, "one two", "a")] * 3 + [(1, "word " * 10**6, "a"), (2, "x", "b"), (3, "y", "c")]
     weights = table(spark, [("a", 1.0), ("b", math.nan), ("unused", 9.0)], WEIGHTS)
     found = plan_mix(table(spark, rows, SCHEMA), weights, budget_share=10).collect()
-    assert sorted((row.doc_id, row.copies) for row in found) == [(0, 3)] * 3 + [(1, 3), (2, 0), (3, 0)]
+    copies = sorted((row.doc_id, row.copies) for row in found)
+    assert copies == [(0, 3)] * 3 + [(1, 3), (2, 0), (3, 0)]
     assert plan_mix(table(spark, [], SCHEMA), weights).isEmpty()

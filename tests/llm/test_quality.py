@@ -64,5 +64,6 @@ def test_odd_rows_and_labels_all_get_a_score(spark):
 
 def test_without_labels_every_score_is_a_half(spark):
     model = fit_quality_model(documents(spark, []), table(spark, [], LABELS))
-    assert {row.score for row in score_quality(documents(spark, ODD_TEXTS), model).collect()} == {0.5}
+    found = score_quality(documents(spark, ODD_TEXTS), model).collect()
+    assert {row.score for row in found} == {0.5}
     assert score_quality(documents(spark, []), model).isEmpty()

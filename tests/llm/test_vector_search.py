@@ -26,7 +26,7 @@ def cosine(one, other):
 def brute_force(rows: dict, query_ids, k: int, measure) -> list[tuple]:
     expected = []
     for query in query_ids:
-        scored = sorted((-measure(rows[query], own), id_) for id_, own in rows.items() if id_ != query)
+        scored = sorted((-measure(rows[query], rows[id_]), id_) for id_ in rows if id_ != query)
         expected += [(query, n + 1, id_, -score) for n, (score, id_) in enumerate(scored[:k])]
     return expected
 
@@ -43,7 +43,8 @@ def test_exact_search_of_the_sample_matches_its_definition(spark, sample_dir):
 
 def test_exact_search_skips_far_annuli_and_keeps_ties(spark, as_if_large, monkeypatch):
     random = np.random.default_rng(0)
-    points = 60 * np.eye(8, dtype=int)[random.integers(8, size=900)] + random.integers(-2, 3, (900, 8))
+    points = 60 * np.eye(8, dtype=int)[random.integers(8, size=900)]
+    points += random.integers(-2, 3, points.shape)
     points[::3] = points[0]
     points[20] = 0
     rows, visits = dict(enumerate(points.tolist())), []
@@ -90,7 +91,8 @@ def test_hashing_finds_nine_in_ten_neighbours_of_the_sample(spark, data_root):
 def test_clustered_vectors_need_few_buckets_and_ties_go_to_small_ids(spark, monkeypatch):
     monkeypatch.setattr(vectors, "_BLOCK_BYTES", 100_000)
     random = np.random.default_rng(0)
-    points = random.normal(size=(100, 16))[np.arange(3000) % 100] + random.normal(0, 0.1, (3000, 16))
+    points = random.normal(size=(100, 16))[np.arange(3000) % 100]
+    points += random.normal(0, 0.1, points.shape)
     points[2000:] = points[2000]
     found = vector_table(spark, enumerate(points.tolist()))
     index, asked = build_hash_index(found, k=5), found.where("vec_id % 37 = 0")

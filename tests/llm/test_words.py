@@ -14,7 +14,7 @@ TEXTS = st.lists(st.none() | st.text("abAé \n\t\x00\u00a0", max_size=40), min_s
 @given(TEXTS)
 def test_words_and_their_hashes_follow_the_pattern(texts):
     words = split_words(pa.array(["skipped", *texts], pa.string())[1:])
-    expected = [(n, w) for n, text in enumerate(texts) for w in re.findall(WORD_PATTERN, text or "")]
+    expected = [(n, w) for n, one in enumerate(texts) for w in re.findall(WORD_PATTERN, one or "")]
     found = [words.utf8[start:end].decode() for start, end in zip(words.starts, words.ends)]
     assert list(zip(words.owners(), found)) == expected
     assert len(set(words.hashes())) == len(set(found)) == len(set(zip(found, words.hashes())))
