@@ -12,9 +12,9 @@ neighbouring pieces gives just these two; exactly one path passes, with the mode
 import os
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
+from itertools import chain, pairwise
 from math import inf
 from pathlib import Path
 
@@ -27,32 +27,38 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from staffmart.llm.arrays import text_slices, to_lists
+from staffmart.llm.columns import with_fields
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
-_REMEMBERED = 2**19
+_REMEMBERED_PAIRS = 2**18
+_WORD_MEMORY_BYTES = 96 * 2**20
+_BYTES_PER_ENTRY = 110
 
 
 def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Add ``token_ids`` for the whole ``text``, replacing a column of that name.
+    """Add ``token_ids`` for the whole ``text``, and ``round_trip``: whether they decode to it.
 
     The model defaults to the one in the folder ``$TOKENIZER_DIR``; only this process reads it. A
     null text gives null and an empty one no ids. Strings such as ``<s>`` are ordinary text. With a
-    model that does not normalise and has byte pieces, decoding restores every text exactly, since
-    a literal ``▁`` is spelled in bytes and not taken for a space.
+    model that does not normalise and has byte pieces, every text makes the round trip, since a
+    literal ``▁`` is spelled in bytes and not taken for a space. Every row is returned, and columns
+    with the added names are replaced.
     """
-    model = _shared_model(docs.sparkSession, model_path)
+    codec_of_worker = _shared_codec(docs.sparkSession, model_path)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("token_ids array<int>, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(SentencePieceProcessor(model_proto=model.value))
         for texts in (batch[part] for batch in batches for part in text_slices(batch)):
-            ids = [encoder.encode(text or "") for text in texts.to_pylist()]
+            codec, strings = codec_of_worker(), texts.fill_null("").to_pylist()
+            ids = [codec.encode(text) for text in strings]
+            intact = [codec.decode(own) == text for own, text in zip(ids, strings)]
             lists = to_lists(np.concatenate(ids), np.array([len(own) for own in ids]))
-            yield pc.if_else(texts.is_valid(), lists, None)
+            fields = [pc.if_else(texts.is_valid(), lists, None), intact]
+            yield pa.StructArray.from_arrays(fields, ["token_ids", "round_trip"])
 
-    return docs.withColumn("token_ids", encode.asNondeterministic()("text"))
+    return with_fields(docs, encode.asNondeterministic()("text"))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -61,30 +67,32 @@ def decode_pieces(encoded: DataFrame, model_path: str | None = None) -> DataFram
     A null list gives null. Control ids spell nothing. The unknown id, null ids, ids outside the
     vocabulary and bytes that are no UTF-8 become U+FFFD.
     """
-    model = _shared_model(encoded.sparkSession, model_path)
+    codec_of_worker = _shared_codec(encoded.sparkSession, model_path)
 
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model.value)
-        spellings = pa.array([_spelling(processor, id_) for id_ in range(len(processor))])
-        prefix = " " if processor.normalize("a").startswith(_SPACE_MARK) else ""
-
-        def text_of(ids: pa.Array) -> str:
-            ids = ids.fill_null(-1).to_numpy()
-            known = np.where((ids >= 0) & (ids < len(spellings)), ids, processor.unk_id())
-            utf8 = spellings.take(known).buffers()[2].to_pybytes()
-            return utf8.decode(errors="replace").removeprefix(prefix)
-
-        for lists in batches:
-            texts = [text_of(ids.values) if ids.is_valid else None for ids in lists]
-            yield pa.array(texts, pa.string())
+    def decode(lists: pa.Array) -> pa.Array:
+        codec = codec_of_worker()
+        texts = [
+            codec.decode(ids.values.fill_null(-1).to_numpy()) if ids.is_valid else None
+            for ids in lists
+        ]
+        return pa.array(texts, pa.string())
 
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
-def _shared_model(spark: SparkSession, path: str | None):
+def _shared_codec(spark: SparkSession, path: str | None) -> Callable[[], "PieceCodec"]:
+    """A worker keeps a broadcast between tasks, so the codec and its memory are kept with it."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    return spark.sparkContext.broadcast(Path(path).read_bytes())
+    shared = spark.sparkContext.broadcast({"model": Path(path).read_bytes()})
+
+    def codec_of_worker() -> PieceCodec:
+        held = shared.value
+        if "codec" not in held:
+            held["codec"] = PieceCodec(SentencePieceProcessor(model_proto=held["model"]))
+        return held["codec"]
+
+    return codec_of_worker
 
 
 def _spelling(processor: SentencePieceProcessor, id_: int) -> bytes:
@@ -96,12 +104,12 @@ def _spelling(processor: SentencePieceProcessor, id_: int) -> bytes:
     return ("�" if processor.is_unknown(id_) else piece.replace(_SPACE_MARK, " ")).encode()
 
 
-class PieceEncoder:
+class PieceCodec:
     """The search over one model's pieces, with a bounded memory of the words that it has seen."""
 
     def __init__(self, processor: SentencePieceProcessor):
         self._processor = processor
-        special = (processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused)
+        special = processor.is_byte, processor.is_control, processor.is_unknown, processor.is_unused
         self._ids = {
             processor.id_to_piece(id_).replace(_SPACE_MARK, " "): id_
             for id_ in range(len(processor))
@@ -117,13 +125,12 @@ class PieceEncoder:
 
         self._merging = _is_bpe(processor)
         self._normalises = processor.normalize(" Aﬁ  \t") != "▁▁Aﬁ▁▁\t"
-        # All paths meet in front of a word, unless some piece reaches across the end of one.
-        spans_words = any(" " in piece.lstrip(" ") for piece in self._ids)
-        self._words = re.compile("(?s).+" if spans_words else " *[^ ]+| +")
-        alphabet = "".join(re.escape(piece) for piece in self._ids if len(piece) == 1)
-        self._foreign = re.compile(f"([^{alphabet}]+)")
-        self._word_ids = lru_cache(_REMEMBERED)(self._encode_word)
-        self._may_follow = lru_cache(_REMEMBERED // 2)(self._stay_apart)
+        self._prefix = " " if processor.normalize("a").startswith(_SPACE_MARK) else ""
+        self._spellings = pa.array([_spelling(processor, id_) for id_ in range(len(processor))])
+        self._words = _word_pattern(self._ids)
+        self._word_ids: dict[str, bytes] = {}
+        self._memory_used = 0
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(partial(_stay_apart, self._scores))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""
@@ -131,24 +138,29 @@ class PieceEncoder:
             text = self._processor.normalize(text).replace(_SPACE_MARK, " ")
         elif text:
             text = f" {text}"
-        # Only short words are worth remembering, which also bounds the memory that they take.
-        ids = [
-            self._word_ids(word) if len(word) <= 32 else self._encode_word(word)
-            for word in self._words.findall(text)
-        ]
-        return np.frombuffer(b"".join(ids), np.int32)
+        words = self._words.findall(text)
+        for word in set(words).difference(self._word_ids):
+            self._word_ids[word] = ids = self._encode_word(word)
+            self._memory_used += _BYTES_PER_ENTRY + len(word) + len(ids)
+        ids = b"".join(map(self._word_ids.__getitem__, words))
+        if self._memory_used > _WORD_MEMORY_BYTES:
+            self._word_ids, self._memory_used = {}, 0
+        return np.frombuffer(ids, np.int32)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids."""
+        known = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._processor.unk_id())
+        utf8 = self._spellings.take(known).buffers()[2].to_pybytes()
+        return utf8.decode(errors="replace").removeprefix(self._prefix)
 
     def _encode_word(self, word: str) -> bytes:
-        ids = array("i")
-        for number, run in enumerate(self._foreign.split(word)):
-            if number % 2 == 0:
-                for committed in self.stream(run):
-                    ids.extend(committed)
-            elif self._processor.is_byte(self._byte_ids[0]):
-                ids.extend(self._byte_ids[byte] for byte in run.encode())
-            else:
-                ids.append(self._processor.unk_id())
-        return ids.tobytes()
+        if word[0] in self._ids:
+            ids = chain.from_iterable(self.stream(word))
+        elif self._processor.is_byte(self._byte_ids[0]):
+            ids = [self._byte_ids[byte] for byte in word.encode()]
+        else:
+            ids = [self._processor.unk_id()]
+        return array("i", ids).tobytes()
 
     def stream(self, run: str) -> Iterator[list[int]]:
         """The ids of a run of known characters, in instalments as they become final."""
@@ -179,15 +191,39 @@ class PieceEncoder:
             end -= len(last_piece[end])
         return ids[::-1]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging by priority, leftmost first, turns their characters into these pieces."""
-        symbols = list(left + right)
-        while priorities := [self._scores.get(a + b, -inf) for a, b in pairwise(symbols)]:
-            if (best := max(priorities)) == -inf:
-                break
-            place = priorities.index(best)
-            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
-        return symbols == ([left, right] if left else [right])
+
+def _stay_apart(priority: dict[str, float], left: str, right: str) -> bool:
+    """Whether merging by priority, leftmost first, turns their characters into these two pieces."""
+    symbols = list(left + right)
+    while merges := [priority.get(a + b, -inf) for a, b in pairwise(symbols)]:
+        if (best := max(merges)) == -inf:
+            break
+        place = merges.index(best)
+        symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+    return symbols == ([left, right] if left else [right])
+
+
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text at boundaries that no piece can span, where all paths are bound to meet.
+
+    Characters that share a piece are of one kind, which typically parts scripts and punctuation.
+    A word is a run of one kind with the spaces before it, or a run of unknown characters.
+    """
+    kinds, alphabet = [], set()
+    for piece in pieces:
+        if len(piece) == 1:
+            alphabet.add(piece)
+        elif len(body := piece.lstrip(" ")) > 1 and not any(k.issuperset(body) for k in kinds):
+            apart = [kind for kind in kinds if kind.isdisjoint(body)]
+            kinds = [set(body).union(*(kind for kind in kinds if kind not in apart)), *apart]
+    if any(" " in kind for kind in kinds):
+        kinds = [alphabet]
+
+    def listed(characters: set[str]) -> str:
+        return "".join(map(re.escape, sorted(characters & alphabet)))
+
+    runs = "".join(f"[{listed(kind)}]+|" for kind in sorted(kinds, key=min) if kind & alphabet)
+    return re.compile(f" *(?:{runs}[{listed(alphabet)}])|[^{listed(alphabet)}]+")
 
 
 def _meeting_point(last_piece: dict[int, str], ends: range) -> int:

@@ -7,7 +7,7 @@ from staffmart.llm.language import fit_profiles, identify_languages
 from staffmart.llm.mixing import plan_mix, prose_share, word_count
 from staffmart.llm.multiprobe import build_hash_index, nearest_by_cosine
 from staffmart.llm.near_duplicates import near_duplicate_groups
-from staffmart.llm.pieces import decode_pieces, encode_pieces
+from staffmart.llm.pieces import encode_pieces
 from staffmart.llm.pivot_search import build_pivot_index, top_inner_products
 from staffmart.llm.quality import fit_quality_model, score_quality
 from staffmart.llm.repeats import remove_repeats
@@ -39,11 +39,11 @@ def cycled_weights(docs: DataFrame) -> DataFrame:
 
 def verified_tokens(docs: DataFrame) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether they decode to its text."""
-    return decode_pieces(encode_pieces(docs.select("doc_id", "text"))).select(
+    return encode_pieces(docs.select("doc_id", "text")).select(
         "doc_id",
         "token_ids",
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+        "round_trip",
     )
 
 

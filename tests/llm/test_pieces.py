@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from staffmart.llm import queries
-from staffmart.llm.pieces import DEFAULT_MODEL, PieceEncoder, decode_pieces, encode_pieces
+from staffmart.llm.pieces import DEFAULT_MODEL, PieceCodec, decode_pieces, encode_pieces
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, tokenizer_file
 
 FRAGMENTS = ["a", "the", "ing", " ", "    ", "\n", "-", "=====", "1", "é", "語", "🙂", "<s>", "]^\\"]
 
 
 @cache
-def bpe_model() -> tuple[SentencePieceProcessor, PieceEncoder]:
+def bpe_model() -> tuple[SentencePieceProcessor, PieceCodec]:
     processor = SentencePieceProcessor(model_file=tokenizer_file(DEFAULT_MODEL))
-    return processor, PieceEncoder(processor)
+    return processor, PieceCodec(processor)
 
 
 @cache
-def unigram_model() -> tuple[SentencePieceProcessor, PieceEncoder]:
+def unigram_model() -> tuple[SentencePieceProcessor, PieceCodec]:
     """A made-up vocabulary with random scores, written in the model file's wire format."""
     draw, proto = random.Random(0), b""
     for piece in ["<unk>", "▁", "a", "b", "c", "▁a", "ab", "ba", "bc", "aba", "cab", "▁bca", "ccc"]:
@@ -31,22 +31,22 @@ def unigram_model() -> tuple[SentencePieceProcessor, PieceEncoder]:
         entry += struct.pack("<BfBB", 0x15, -draw.uniform(1, 6), 0x18, kind)
         proto += bytes([0x0A, len(entry)]) + entry
     processor = SentencePieceProcessor(model_proto=proto)
-    return processor, PieceEncoder(processor)
+    return processor, PieceCodec(processor)
 
 
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=80).map("".join) | st.text())
 def test_bpe_ids_are_those_of_the_model(text):
-    processor, encoder = bpe_model()
+    processor, codec = bpe_model()
     text = text.replace("▁", " ")
-    assert encoder.encode(text).tolist() == processor.encode(text)
+    assert codec.encode(text).tolist() == processor.encode(text)
 
 
 @settings(deadline=None, database=None)
 @given(st.text("aabbcc x", max_size=120))
 def test_unigram_paths_score_as_high_as_those_of_the_model(text):
-    processor, encoder = unigram_model()
-    found, expected = encoder.encode(text).tolist(), processor.encode(text)
+    processor, codec = unigram_model()
+    found, expected = codec.encode(text).tolist(), processor.encode(text)
     assert processor.decode(found) == processor.decode(expected)
     total, best = (sum(map(processor.get_score, ids)) for ids in (found, expected))
     assert total == pytest.approx(best)
@@ -54,8 +54,8 @@ def test_unigram_paths_score_as_high_as_those_of_the_model(text):
 
 @pytest.mark.parametrize("run", ["a" * 5000, "=" * 5000, prose(700, 0).replace(" ", "")], ids=len)
 def test_a_long_run_is_committed_in_short_instalments(run):
-    processor, encoder = bpe_model()
-    instalments = list(encoder.stream(f" {run}"))
+    processor, codec = bpe_model()
+    instalments = list(codec.stream(f" {run}"))
     assert sum(instalments, []) == processor.encode(run)
     assert max(map(len, instalments)) <= 32
 
@@ -65,6 +65,7 @@ def test_odd_and_long_texts_come_back_exactly(spark):
     docs = documents(spark, texts).withColumns({"token_ids": F.lit("mine"), "decoded": F.lit(1)})
     found = by_id(decode_pieces(encode_pieces(docs)))
     assert [found[number].decoded for number in range(len(texts))] == texts
+    assert all(row.round_trip for row in found.values())
     assert (found[0].token_ids, found[1].token_ids) == (None, [])
     assert decode_pieces(encode_pieces(documents(spark, []))).isEmpty()
 
