@@ -49,7 +49,7 @@ def remove_repeats(
     Occurrences rank by the number ``rank``, ``doc_id`` (nulls last in both), a hash of the text
     and their position, so a text also loses what it repeats of itself. Every row is returned. Null
     and empty texts stay as they are, and rows equal in rank, id and text are one document with one
-    result. A column named ``removed_spans`` is replaced.
+    result. A column named ``removed_spans`` is replaced. ``docs`` is read twice.
     """
     if min_words < 1 or (passage_words is not None and passage_words < 1):
         raise ValueError("a unit needs at least one word")
@@ -88,9 +88,10 @@ def _occurrences(docs: DataFrame, min_words: int, passage_words: int | None) ->
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
+            distinct = numbered.group_by(_DOCUMENT, use_threads=False).aggregate([("row", "min")])
             ranked = distinct.sort_by(ranking)
-            texts = ranked["text"].combine_chunks()
+            texts = batch["text"].take(ranked["row_min"].to_numpy())
             found = [_units(texts, part, min_words, passage_words) for part in text_slices(texts)]
             rows, digests, starts, ends = map(np.concatenate, zip(*found))
             beaten = np.ones(len(rows), bool)
@@ -150,14 +151,16 @@ def _passages(words: Words, hashes: np.ndarray, passage_words: int) -> Spans:
     return np.flatnonzero(chosen), np.flatnonzero(chosen) + length
 
 
-def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    results = [
-        _cut(text.encode(), *(field.to_pylist() for field in own.values.flatten()))
-        if own.is_valid
-        else (text, [])
-        for text, own in zip(texts.to_pylist(), spans)
-    ]
-    return pa.array(results, _CUT_TEXT)
+def _cut_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for texts, spans in batches:
+        for part in text_slices(texts):
+            results = [
+                _cut(text.encode(), *(field.to_pylist() for field in own.values.flatten()))
+                if own.is_valid
+                else (text, [])
+                for text, own in zip(texts[part].to_pylist(), spans[part])
+            ]
+            yield pa.array(results, _CUT_TEXT)
 
 
 def _cut(utf8: bytes, starts: list[int], ends: list[int]) -> tuple[str, list[tuple[int, int]]]:
