@@ -60,8 +60,8 @@ def _stationary(roles: DataFrame, links: Links, tolerance: float) -> DataFrame:
     while True:
         state = state.withColumn("before", F.col("visits"))
         for _ in range(_STEPS_PER_CHECKPOINT):
-            state = links.gather(state, F.col("visits"), "arriving").select(
-                "node", "jump_chance", "before", (F.col("arriving") + 1).alias("visits")
+            state = links.gather(state, "visits", "arriving").selectExpr(
+                "node", "jump_chance", "before", "arriving + 1 AS visits"
             )
         state = pin(state)
         total, change, jumps = state.agg(

@@ -65,7 +65,7 @@ def _conjugate_gradients(nodes: DataFrame, links: Links, residual_norm: float) -
     state = nodes.withColumns(dict.fromkeys(("effect", "direction", "image"), F.lit(0.0)))
     step, scaled_before = 1.0, math.inf
     while True:
-        state = pin(links.gather(state, guess, "linked"))
+        state = pin(links.gather(state, "residual / diagonal", "linked"))
         sums = map(sum_or_zero, (residual * residual, residual * guess, response * guess))
         squared, scaled, curvature = state.agg(*sums).first()
         if math.sqrt(squared) <= residual_norm:

@@ -1,29 +1,27 @@
 """Weights that make the AI adoption levels comparable, by iterative proportional fitting."""
 
-import math
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffmart.functions.workforce import age_group
 from staffmart.operators.iteration import tasks_for
 from staffmart.operators.joins import lookup_join_for
-from staffmart.runtime import pin, pin_as_table
+from staffmart.runtime import pin
 from staffmart.schema import LEVELS
 
 _LEVEL = "ai_adoption_level"
-_MARGINS = ("industry", "education_level", "age_group")
-# Now and then the factors are written as tables, which resets their size estimates.
-_SWEEPS_PER_TABLE = 4
+_INDUSTRY, _EDUCATION, _AGE = _MARGINS = ("industry", "education_level", "age_group")
+_PROFILE = (_LEVEL, _EDUCATION, _AGE)
 
 
 def adoption_weights(records: DataFrame, sweeps: int = 20) -> DataFrame:
     """Weight each level to the whole workforce's mix of industry, education and age.
 
-    Records of one cell share a weight, which is a product of one factor per margin. The sweeps
-    therefore read the cells, and keep only the three tables of factors.
+    Records of one cell share a weight, which is a product of one factor per margin. A sweep reads
+    the cells and renews the factors: two tables, and nine numbers for the age groups.
     """
+    if sweeps < 1:
+        raise ValueError("raking takes at least one sweep")
     counted = pin(
         records.where(F.col(_LEVEL).isin(*LEVELS))
         .select("*", age_group())
@@ -35,28 +33,40 @@ def adoption_weights(records: DataFrame, sweeps: int = 20) -> DataFrame:
     everyone = counted.agg(F.sum("records")).first()[0]
     cells = counted
     for name in (_LEVEL, *_MARGINS):
-        sizes = counted.groupBy(name).agg(F.sum("records").alias(f"records_of_{name}"))
+        sizes = counted.groupBy(name).agg(F.sum("records").alias(f"all_{name}"))
         cells = join(cells, sizes, [name], "left")
-    cells = pin(cells).coalesce(tasks_for(counted))
-
-    def weighted(factors: Mapping[str, DataFrame]) -> DataFrame:
-        joined = cells
-        for margin, table in factors.items():
-            own = table.toDF(_LEVEL, margin, f"factor_of_{margin}")
-            joined = join(joined, own, [_LEVEL, margin], "left")
-        product = math.prod((F.col(f"factor_of_{margin}") for margin in factors), start=F.lit(1.0))
-        return joined.withColumn("record_weight", product)
-
-    def adjusted(margin: str, factors: Mapping[str, DataFrame]) -> DataFrame:
-        """The factors that give each value of one margin its overall share in every level."""
-        others = {name: table for name, table in factors.items() if name != margin}
-        target = F.max(F.col(f"records_of_{_LEVEL}") / everyone * F.col(f"records_of_{margin}"))
-        factor = target / F.sum(F.col("records") * F.col("record_weight"))
-        return weighted(others).groupBy(_LEVEL, margin).agg(factor).toDF(_LEVEL, "value", "factor")
-
-    factors = {}
-    for sweep in range(1, sweeps + 1):
-        save = pin if sweep % _SWEEPS_PER_TABLE else pin_as_table
-        for margin in _MARGINS:
-            factors[margin] = save(adjusted(margin, factors))
-    return weighted(factors).select(*counted.columns, "record_weight")
+    level_share = F.col(f"all_{_LEVEL}") / everyone
+    targets = F.struct(*((level_share * F.col(f"all_{name}")).alias(name) for name in _MARGINS))
+    cells = pin(cells.select(*counted.columns, targets.alias("due"))).coalesce(tasks_for(counted))
+
+    with_education, by_age = cells.withColumn("by_education", F.lit(1.0)), F.lit(1.0)
+    size, by_industry, by_education = map(F.col, ("records", "by_industry", "by_education"))
+    for _ in range(sweeps):
+        industries = with_education.groupBy(_LEVEL, _INDUSTRY).agg(
+            (_due(_INDUSTRY) / F.sum(size * by_education * by_age)).alias("by_industry")
+        )
+        with_industry = join(cells, industries, [_LEVEL, _INDUSTRY], "left")
+        over_ages = F.sum(size * by_age).over(Window.partitionBy(_LEVEL, _EDUCATION))
+        profiles = pin(
+            with_industry.groupBy(*_PROFILE)
+            .agg(F.sum(size * by_industry).alias("records"), _due(_EDUCATION), _due(_AGE))
+            .withColumn("by_education", F.col(f"due_{_EDUCATION}") / over_ages)
+        )
+        by_age = _age_factors(profiles)
+        educations = profiles.select(*_PROFILE, "by_education")
+        with_education = join(cells, educations, _PROFILE, "left")
+    weight = (by_industry * by_education * by_age).alias("record_weight")
+    return join(with_industry, educations, _PROFILE, "left").select(*counted.columns, weight)
+
+
+def _due(margin: str) -> Column:
+    """What the weights of a group with one level and one value of the margin must add up to."""
+    return F.max(f"due.{margin}").alias(f"due_{margin}")
+
+
+def _age_factors(profiles: DataFrame) -> Column:
+    group = F.concat_ws("/", _LEVEL, _AGE)
+    factor = F.max(f"due_{_AGE}") / F.sum(F.col("records") * F.col("by_education"))
+    factors = dict(profiles.groupBy(group).agg(factor).collect())
+    listed = ", ".join(f"'{name}', {value!r}D" for name, value in factors.items())
+    return F.expr(f"map({listed})").cast("map<string, double>")[group]

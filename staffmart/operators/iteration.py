@@ -1,6 +1,6 @@
 """What iterative fits share: steps sized to their tables, and passing values along links."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.operators.joins import fits_in_broadcast, measure_bytes
@@ -31,18 +31,16 @@ class Links:
         self._links = pinned.hint("broadcast" if fits_in_broadcast(pinned) else "merge")
         self._tasks = tasks_for(pinned)
 
-    def gather(self, nodes: DataFrame, sent: Column, into: str) -> DataFrame:
-        """Give each node the weighted sum of ``sent`` over the links that point to it.
+    def gather(self, nodes: DataFrame, sent: str, into: str) -> DataFrame:
+        """Give each node the weighted sum of the SQL expression ``sent`` over its in-links.
 
         The result reads ``nodes`` once, so several steps can run as one plan between checkpoints.
         """
-        own = F.isnull("weight")
+        own = (f"max(if(weight IS NULL, {n}, NULL)) AS {n}" for n in nodes.columns if n != "node")
+        gathered = f"coalesce(sum(weight * ({sent})), 0) AS {into}"
         return (
             nodes.coalesce(self._tasks)
-            .join(self._links, F.col("node") == F.col("source"))
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                *(F.max(F.when(own, F.col(n))).alias(n) for n in nodes.columns if n != "node"),
-                F.coalesce(F.sum(F.col("weight") * sent), F.lit(0.0)).alias(into),
-            )
+            .join(self._links, F.expr("node = source"))
+            .groupBy(F.expr("target AS node"))
+            .agg(*map(F.expr, (*own, gathered)))
         )

@@ -153,6 +153,7 @@ def test_segments_that_have_not_settled_are_refused(spark):
 def test_fits_of_nothing_are_empty(spark):
     nobody = frame(spark, [])
     assert pay_factors.role_industry_factors(nobody).isEmpty()
+    assert raking.adoption_weights(nobody, sweeps=2).isEmpty()
     assert segment_workforce(nobody).isEmpty()
     assert mobility.long_run_shares(mobility.role_moves(change_frame(spark))).isEmpty()
 
