@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffmart.llm.chat import format_conversations
 from staffmart.llm.language import fit_profiles, identify_languages
 from staffmart.llm.mixing import plan_mix, prose_share, word_count
 from staffmart.llm.multiprobe import build_hash_index, nearest_by_cosine
@@ -61,6 +62,11 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=0.85)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as token ids, with a loss mask over what the assistant says."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, checked by decoding them again."""
     return verified_tokens(read_table(spark, data_dir, "documents"))
@@ -95,7 +101,7 @@ def ring_sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_shards(assign_shards(docs, shards=16), scratch_path(spark, "shards")).select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
-        F.crc32("text").alias("text_crc32"),
+        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",
