@@ -1,14 +1,15 @@
 """Chat formatting with offset-aligned loss masks.
 
-A conversation is rendered whole and encoded once, with the character offsets of its tokens. Binary
+A conversation is rendered whole and encoded once, with the offsets of its tokens. Binary
 search then finds the tokens inside each assistant text. The markers of the template are special
 tokens, so no token reaches across the edge of a text.
 """
 
+import base64
 import hashlib
 import os
 from collections.abc import Callable, Collection, Iterable, Iterator
-from itertools import chain, groupby, islice
+from itertools import chain, count, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
@@ -19,15 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer, processors
+from tiktoken import Encoding
 
-from staffmart.llm.chat_template import END, MARKERS, RESERVED, ChatTemplate
+from staffmart.llm.arrays import bounds_of
+from staffmart.llm.chat_template import END, MARKERS, ChatTemplate
 from staffmart.operators.joins import lookup_join
 from staffmart.operators.ordering import with_running_total
 from staffmart.runtime import pin_as_table
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
 
+# The usual split of byte-level BPE. White space is bounded, as endless runs overflow the matcher.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,4096}(?!\S)|\s+"
 _BYTES_PER_TURN = 32
 _ROWS_PER_BATCH = 64
 
@@ -43,26 +47,28 @@ def format_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. The mask
     covers the texts of ``loss_roles``, and with ``learn_end_marker`` the marker that ends them. The
-    tokenizer defaults to the one in ``$TOKENIZER_DIR``; the three markers get the next free ids.
+    tokenizer is a file of BPE ranks, by default the one in ``$TOKENIZER_DIR``. The ids after its
+    last go to ``<|endoftext|>`` and the three markers.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and text, repeated
     rows all appear, and the rows without a ``conv_id`` are one conversation. A conversation above
     ``part_bytes`` is cut between turns into rows of about that size, ordered by ``part`` and not
     marked ``whole``; end to end they have the tokens of the whole. No rows give no rows.
     """
-    definition = _shared_tokenizer(turns.sparkSession, tokenizer_path)
+    ranks = _shared_ranks(turns.sparkSession, tokenizer_path)
     extra = len(END) if learn_end_marker else 0
 
     def encode(rows: Iterable[dict]) -> Iterator[dict]:
-        tokenizer, template = _load(definition.value)
+        tokenizer, template = _tokenizer(ranks.value), ChatTemplate()
+        widths = np.array([*map(len, tokenizer.decode_tokens_bytes(range(tokenizer.n_vocab)))])
         for row in rows:
             formatted, spans = template.render((one["role"], one["text"]) for one in row["turns"])
-            encoding = tokenizer.encode(formatted, add_special_tokens=False)
+            ids = tokenizer.encode_to_numpy(formatted, allowed_special="all").astype(np.int32)
             learned = [(start, end + extra) for role, start, end in spans if role in loss_roles]
             yield row | {
                 "formatted": formatted,
-                "token_ids": np.array(encoding.ids, np.int32),
-                "loss_mask": _mask(encoding.offsets, learned),
+                "token_ids": ids,
+                "loss_mask": _mask(formatted, bounds_of(widths[ids]), learned),
                 "turn_spans": spans,
             }
 
@@ -82,16 +88,16 @@ def read_back(formatted: DataFrame, tokenizer_path: str | None = None) -> DataFr
     ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask; ``formatted_chars``
     is the length of all that the ids spell.
     """
-    definition = _shared_tokenizer(formatted.sparkSession, tokenizer_path)
+    ranks = _shared_ranks(formatted.sparkSession, tokenizer_path)
 
     def decode(rows: Iterable[dict]) -> Iterator[dict]:
-        tokenizer, template = _load(definition.value)
+        tokenizer, template = _tokenizer(ranks.value), ChatTemplate()
         for row in rows:
-            ids = row["token_ids"]
-            text = tokenizer.decode(ids, skip_special_tokens=False)
+            ids = row["token_ids"].tolist()
+            text = tokenizer.decode(ids)
             turns = template.parse(text)
-            runs = np.flatnonzero(np.diff([False, *row["loss_mask"], False])).reshape(-1, 2)
-            learned = (tokenizer.decode(ids[a:b], skip_special_tokens=False) for a, b in runs)
+            edges = np.flatnonzero(np.diff(row["loss_mask"], prepend=False, append=False))
+            learned = (tokenizer.decode(ids[start:stop]) for start, stop in edges.reshape(-1, 2))
             loss = "".join(map(template.unescape, learned))
             yield row | {
                 "n_turns": len(turns),
@@ -142,12 +148,13 @@ def _gather(turns: DataFrame, part_bytes: int) -> DataFrame:
     return parts.groupBy("conv_id", "part", "whole").agg(in_order)
 
 
-def _mask(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
-    """Which tokens overlap any of some sorted character spans."""
-    starts, ends = np.array(offsets).T
-    mask = np.zeros(len(offsets), bool)
+def _mask(text: str, offsets: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Which tokens overlap some sorted character spans. ``offsets`` bound the tokens in bytes."""
+    byte_of = np.flatnonzero(np.frombuffer(f"{text} ".encode(), np.uint8) >> 6 != 0b10)
+    starts, ends = offsets[:-1], offsets[1:]
+    mask = np.zeros(len(starts), bool)
     for start, end in spans:
-        mask[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = True
+        mask[ends.searchsorted(byte_of[start], "right") : starts.searchsorted(byte_of[end])] = True
     return mask
 
 
@@ -174,7 +181,11 @@ def _map_rows(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        rows = (
+            dict(zip(batch.schema.names, map(_plain, values)))
+            for batch in batches
+            for values in zip(*batch.columns)
+        )
         # An empty partition is spared the loading of a tokenizer.
         if (first := next(rows, None)) is not None:
             results = transform(chain([first], rows))
@@ -184,18 +195,19 @@ def _map_rows(
     return conversations.mapInArrow(run, schema)
 
 
-def _shared_tokenizer(spark: SparkSession, path: str | None) -> Broadcast:
+def _plain(value: pa.Scalar) -> object:
+    """An Arrow value for Python, with lists of numbers or flags left as arrays."""
+    if pa.types.is_list(value.type) and pa.types.is_primitive(value.type.value_type):
+        return np.asarray(value.values)
+    return value.as_py()
+
+
+def _shared_ranks(spark: SparkSession, path: str | None) -> Broadcast:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
-
-
-def _load(definition: str) -> tuple[Tokenizer, ChatTemplate]:
-    """A tokenizer that knows the markers, keeps all text, and counts spaces into its offsets."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.post_processor = processors.Sequence([])
-    added = tokenizer.get_added_tokens_decoder().values()
-    own = [token.content for token in added if token.special]
-    tokenizer.add_special_tokens(list(MARKERS))
-    return tokenizer, ChatTemplate([*RESERVED, *own])
+    lines = map(bytes.split, Path(path).read_bytes().splitlines())
+    return spark.sparkContext.broadcast({base64.b64decode(token): int(n) for token, n in lines})
+
+
+def _tokenizer(ranks: dict[bytes, int]) -> Encoding:
+    special = dict(zip(("<|endoftext|>", *MARKERS), count(max(ranks.values()) + 1)))
+    return Encoding("chat", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)

@@ -6,9 +6,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from staffmart.llm.chat import DEFAULT_TOKENIZER, format_conversations, read_back
+from staffmart.llm.__main__ import main
+from staffmart.llm.chat import format_conversations, read_back
 from staffmart.llm.chat_template import MARKERS, RESERVED, ChatTemplate
-from tests.llm.support import ODD_TEXTS, prose, table, tokenizer_file
+from tests.llm.support import ODD_TEXTS, prose, sample_rows, table, tokenizer_file
 from tests.support import assert_same_rows
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -26,6 +27,7 @@ TURNS = [
     (2, 1, "assistant", "twice"),
     (None, 0, "user", "no id"),
     (3, 0, "assistant", prose(20_000, 0)),
+    (6, 0, "assistant", " " * 1_200_000),
     *((4, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)),
     *((5, turn, ("user", "assistant")[turn % 2], prose(9, turn)) for turn in range(60)),
 ]
@@ -34,7 +36,8 @@ TURNS = [
 def fingerprints(turns: list[tuple]) -> list[tuple]:
     expected = []
     for conv_id in {turn[0] for turn in turns}:
-        own = [(n is None, n or 0, role or "", text or "") for c, n, role, text in turns if c == conv_id]
+        rows = (turn for turn in turns if turn[0] == conv_id)
+        own = [(n is None, n or 0, role or "", text or "") for _, n, role, text in rows]
         script = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
         loss = "".join(text for *_, role, text in sorted(own) if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (script, loss)]
@@ -63,11 +66,18 @@ def test_the_mask_covers_the_reply_and_on_request_its_end(spark):
     # A made-up exchange.
     turns = table(spark, [(0, 0, "user", "Hi"), (0, 1, "assistant", " Hello 🙂 ")], SCHEMA)
     row = format_conversations(turns, learn_end_marker=True).first()
-    tokenizer = Tokenizer.from_file(tokenizer_file(DEFAULT_TOKENIZER))
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     learned = [id_ for id_, masked in zip(row.token_ids, row.loss_mask, strict=True) if masked]
     assert learned == [*tokenizer.encode(" Hello 🙂 ").ids, tokenizer.get_vocab_size() + 2]
     assert [row.formatted[start:end] for _, start, end in row.turn_spans] == ["Hi", " Hello 🙂 "]
 
 
+def test_the_command_line_stores_the_sample_without_loss(spark, sample_dir, tmp_path):
+    main(["formatted_conversations", sample_dir, str(tmp_path / "chats")])
+    turns = [tuple(row.values()) for row in sample_rows(sample_dir, "conversations")]
+    stored = read_back(spark.read.parquet(str(tmp_path / "chats")))
+    assert_same_rows(stored.drop("formatted_chars"), fingerprints(turns))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert read_back(format_conversations(table(spark, [], SCHEMA))).isEmpty()
