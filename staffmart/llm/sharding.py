@@ -15,10 +15,14 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffmart.functions.numbers import sum_or_zero
+from staffmart.functions.rows import content_hash
 from staffmart.runtime import pin_as_table, shuffle_partitions
 
 RING_POINTS = 2**18
 
+_LEAST_LANE_ROWS = 1000
+
 
 def assign_shards(
     docs: DataFrame,
@@ -33,28 +37,31 @@ def assign_shards(
     the counts are at most one apart. More slack or more virtual nodes mean fewer rows away from
     their first choice, and so fewer that move when a shard is added.
 
-    Every row is placed, whatever is null in it. Rows with equal keys, null included, meet at one
-    point and get slots of their own in the order of their ``text``, if there is one; where a key
-    is very common, add a column to ``key``. Columns named ``shard`` or ``slot`` are replaced.
-    ``docs`` is read twice, the first time only its key.
+    Every row is placed, whatever is null in it, and an empty table stays empty. Rows with equal
+    keys, null included, start from one point and get slots of their own. Columns named ``shard`` or
+    ``slot`` are replaced. Before ``docs`` is shuffled, its keys are read to count them.
     """
     if shards < 1 or slack < 0 or not 0 < shards * virtual_nodes <= RING_POINTS // 2:
-        raise ValueError(f"the ring takes 1 to {RING_POINTS // 2} virtual nodes and no slack below 0")
-    spark = docs.sparkSession
-    order = [*key, *({"text"} & set(docs.columns))]
+        raise ValueError(f"a ring takes 1 to {RING_POINTS // 2} nodes, and no slack below 0")
+    ring, tasks = _ring(shards, virtual_nodes), shuffle_partitions(docs.sparkSession)
     rows = docs.select(
-        F.pmod(F.xxhash64(*key), F.lit(RING_POINTS)).alias("point"), F.struct("*").alias("row")
+        F.pmod(F.xxhash64(*key), F.lit(RING_POINTS)).alias("point"),
+        content_hash(docs).alias("content"),
+        F.struct("*").alias("row"),
     )
-    places = _places(spark, rows.groupBy("point").count(), _ring(shards, virtual_nodes), slack)
+    rows, counts = _in_lanes(rows, tasks)
+    points = _occupied_points(counts, ring)
+    routes = _routes(points, [shard for _, shard in ring], slack)
 
-    at_point = Window.partitionBy("task", "point").orderBy(*(F.col("row")[name] for name in order))
+    at_point = Window.partitionBy("task", "point", "lane").orderBy("content")
     stretch = F.element_at(F.filter("stretches", lambda one: one["start"] <= F.col("rank")), -1)
+    task = (F.col("earlier") + F.col("before")) / F.col("total") * tasks
     return (
-        rows.join(F.broadcast(places.select("point", "task")), "point")
-        .repartitionById(shuffle_partitions(spark), "task")
-        .withColumn("rank", F.row_number().over(at_point) - 1)
-        .join(F.broadcast(places.drop("task")), "point")
-        .withColumn("rank", F.col("rank") + F.col("before"))
+        rows.join(F.broadcast(points.drop("count")), ["point", "lane"])
+        .join(F.broadcast(routes), "arc")
+        .withColumn("task", task.cast("int"))
+        .repartitionById(tasks, "task")
+        .withColumn("rank", F.col("before") + F.row_number().over(at_point) - 1)
         .withColumn("stretch", stretch)
         .select(
             F.col("row")
@@ -84,44 +91,54 @@ def _ring(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
     return sorted(owners.items())
 
 
-def _places(
-    spark: SparkSession, counts: DataFrame, ring: list[tuple[int, int]], slack: float
-) -> DataFrame:
-    """Per occupied point: its arc's rows ``before`` it, that arc's ``stretches``, and a ``task``.
+def _in_lanes(rows: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """Split the points with more than a task's share of rows by ``lane``; count each lane's rows.
 
-    There are at most ``RING_POINTS`` rows. Tasks get equal runs of one shard's arcs after another,
-    so that each writes to few shards.
+    There are at most ``RING_POINTS + tasks`` lanes in all.
     """
-    ends, owners = zip(*ring)
+    counts = pin_as_table(rows.groupBy("point").count())
+    total, most = counts.agg(sum_or_zero("count"), F.max("count")).first()
+    share = max(math.ceil(total / tasks), _LEAST_LANE_ROWS)
+    if (most or 0) <= share:
+        return rows.withColumn("lane", F.lit(0)), counts.withColumn("lane", F.lit(0))
+    lanes = counts.select("point", F.ceil(F.col("count") / share).alias("lanes")).where("lanes > 1")
+    lane = F.coalesce(F.pmod("content", "lanes"), F.lit(0))
+    rows = rows.join(F.broadcast(lanes), "point", "left").withColumn("lane", lane)
+    return rows, rows.groupBy("point", "lane").count()
+
+
+def _occupied_points(counts: DataFrame, ring: list[tuple[int, int]]) -> DataFrame:
+    """The counted lanes, each with its ``arc`` and the number of that arc's rows ``before`` it."""
+    ends = [point for point, _ in ring]
     arcs = [
         {"arc": arc, "after": after, "end": end}
         for arc, (after, end) in enumerate(zip((ends[-1] - RING_POINTS, *ends), ends))
     ]
     points = (
-        _literal_rows(spark, arcs, "arc int, after long, end long")
+        _literal_rows(counts.sparkSession, arcs, "arc int, after long, end long")
         .select("arc", F.explode(F.sequence(F.col("after") + 1, "end")).alias("point"))
         .withColumn("point", F.pmod("point", F.lit(RING_POINTS)))
     )
-    before = F.sum("count").over(Window.partitionBy("arc").orderBy("point")) - F.col("count")
-    occupied = pin_as_table(counts.join(F.broadcast(points), "point").withColumn("before", before))
+    so_far = F.sum("count").over(Window.partitionBy("arc").orderBy("point", "lane"))
+    on_arcs = counts.join(points.hint("merge"), "point")
+    return pin_as_table(on_arcs.withColumn("before", so_far - F.col("count")))
+
+
+def _routes(points: DataFrame, owners: list[int], slack: float) -> DataFrame:
+    """Per occupied arc, its ``stretches``, and how many of the ``total`` rows come ``earlier``.
 
-    found = dict(occupied.groupBy("arc").agg(F.sum("count")).collect())
-    loads = [found.get(arc, 0) for arc in range(len(ring))]
+    Arcs are ordered shard by shard, so that a task with a run of that order writes to few shards.
+    """
+    found = dict(points.groupBy("arc").agg(F.sum("count")).collect())
+    loads = [found.get(arc, 0) for arc in range(len(owners))]
     stretches = _overflow(loads, owners, _capacities(sum(loads), max(owners) + 1, slack))
     by_shard = sorted(found, key=lambda arc: (owners[arc], arc))
-    earlier_rows = accumulate((loads[arc] for arc in by_shard), initial=0)
-    routes = _literal_rows(
-        spark,
-        [
-            {"arc": arc, "earlier": earlier, "stretches": stretches[arc]}
-            for arc, earlier in zip(by_shard, earlier_rows)
-        ],
-        "arc int, earlier long, stretches array<struct<start:long, shard:int, slot:long>>",
-    )
-    task = (F.col("earlier") + F.col("before")) / max(sum(loads), 1) * shuffle_partitions(spark)
-    return occupied.join(F.broadcast(routes), "arc").select(
-        "point", "before", "stretches", task.cast("int").alias("task")
-    )
+    routes = [
+        {"arc": arc, "earlier": earlier, "stretches": stretches[arc]}
+        for arc, earlier in zip(by_shard, accumulate((loads[arc] for arc in by_shard), initial=0))
+    ]
+    schema = "arc int, earlier long, stretches array<struct<start:long, shard:int, slot:long>>"
+    return _literal_rows(points.sparkSession, routes, schema).withColumn("total", F.lit(sum(loads)))
 
 
 def _capacities(rows: int, shards: int, slack: float) -> list[int]:

@@ -41,6 +41,13 @@ def test_only_rows_of_full_shards_leave_their_first_choice(spark):
     assert left == {shard: load - 750 for shard, load in enumerate(wanted) if load > 750}
 
 
+def test_a_key_with_half_of_the_rows_is_spread_over_shards_and_tasks(spark):
+    docs = spark.range(40_000).selectExpr("if(id % 2 = 0, NULL, id) doc_id", "string(id) text")
+    found = assign_shards(docs, 16).withColumn("task", F.spark_partition_id()).collect()
+    assert loads(found, 16) == [2500] * 16
+    assert max(Counter(row.task for row in found).values()) < 11_000
+
+
 def test_odd_rows_are_placed_without_python_on_the_executors(spark, tmp_path):
     rows = [*enumerate([*ODD_TEXTS, "long " * 10**6]), *[(None, "no id"), (7, "again")] * 10]
     extra = dict.fromkeys(("point", "row", "rank", "shard", "a.b"), F.lit("mine"))
