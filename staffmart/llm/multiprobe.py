@@ -27,7 +27,7 @@ from staffmart.llm.vectors import (
     vector_blocks,
     widest,
 )
-from staffmart.runtime import pin_as_table
+from staffmart.runtime import pin_as_table, shuffle_partitions
 
 _SLOT_WIDTH = 3.0
 _SHIFTS = np.array([-1, 0, 1])
@@ -38,7 +38,10 @@ _CELL_ROWS = 2**13
 
 
 class HashTables(NamedTuple):
-    """``projections[table]`` has a column per hash; ``cosine`` is that of a far wanted neighbour."""
+    """``projections[table]`` and ``offsets[table]`` have a column per hash.
+
+    Each table is probed until it has the chance ``success`` to find a neighbour at ``cosine``.
+    """
 
     projections: np.ndarray
     offsets: np.ndarray
@@ -205,14 +208,16 @@ def _probes(queries: DataFrame, tables: HashTables) -> DataFrame:
 
 
 def _search_all(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """The exact neighbours: the same search, in blocks, with one bucket that holds everything."""
-    only = F.lit(0).cast("long")
-    probes = queries.withColumnRenamed("vec_id", "query_id")
-    return _search(
-        probes.withColumns({"cell": only, "buckets": F.array(only)}),
-        vectors.withColumns({"cell": only, "bucket": only}),
-        k,
+    """The exact neighbours: the same search, with one bucket that is spread over all cells."""
+    cells, only = F.lit(shuffle_partitions(vectors.sparkSession)).cast("long"), F.lit(0)
+    probes = queries.select(
+        F.col("vec_id").alias("query_id"),
+        "embedding",
+        F.explode(F.sequence(F.lit(0), cells - 1)).alias("cell"),
+        F.array(only).alias("buckets"),
     )
+    entries = vectors.withColumns({"cell": F.pmod(F.xxhash64("vec_id"), cells), "bucket": only})
+    return _search(probes, entries, k)
 
 
 def _search(probes: DataFrame, entries: DataFrame, k: int) -> DataFrame:
@@ -223,7 +228,8 @@ def _search(probes: DataFrame, entries: DataFrame, k: int) -> DataFrame:
         partial(_rerank, k=k),
         "query_id long, vec_id long, score double",
     )
-    return best_per_query(candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), k)
+    merged = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return best_per_query(merged, k)
 
 
 def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
