@@ -68,7 +68,9 @@ def remove_repeats(
     )
     marked = docs.join(cuts.hint("merge"), F.struct(*document) == F.col(owner), "left")
     cut = F.arrow_udf(_cut_texts, "text string, removed_spans array<struct<start:int, end:int>>")
-    return with_fields(marked, cut("text", F.sort_array(spans))).drop(owner, spans)
+    # Marked so, the function is not run a second time for a filter on its result.
+    cut_once = cut.asNondeterministic()("text", F.sort_array(spans))
+    return with_fields(marked, cut_once).drop(owner, spans)
 
 
 def _all_but_earliest(occurrences: DataFrame) -> DataFrame:
