@@ -17,6 +17,9 @@ from staffmart.sources.filesystem import delete_at_exit
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_INPUT_BYTES_PER_FILE = 2**20
+_MOST_PARTITIONS = 2**31 - 1
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -59,11 +62,23 @@ def pin_as_table(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
     removed when the application ends.
     """
     path = scratch_path(df.sparkSession, "pinned")
-    df.write.parquet(path)
+    df.coalesce(_files_worth_writing(df)).write.parquet(path)
     delete_at_exit(df.sparkSession, path)
     return df.sparkSession.read.schema(read_as or df.schema).parquet(path)
 
 
+def _files_worth_writing(df: DataFrame) -> int:
+    """Two per core, or one per MiB that ``df`` reads, which leaves a large table as it is.
+
+    A session set up for large data would otherwise cut each small table into as many files as it
+    has shuffle partitions, and committing them would take far longer than computing them.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    read = sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+    by_size = min(read // _INPUT_BYTES_PER_FILE, _MOST_PARTITIONS)
+    return max(2 * df.sparkSession.sparkContext.defaultParallelism, by_size)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` in memory and on disk for the length of a ``with`` block."""

@@ -3,6 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from staffmart import runtime
 from staffmart.errors import SetupError
 from staffmart.runtime import SHARED_FOLDER_SETTING, pin, run_together, scratch_path, shared_folder
 
@@ -41,3 +42,12 @@ def test_parallel_actions_all_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda number: done.append(6 // number), [0, 2, 3])
     assert sorted(done) == [2, 3]
+
+
+def test_a_small_table_is_pinned_in_few_files_and_a_large_one_as_it_is(spark, monkeypatch):
+    few = 2 * spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, few + 5)
+    pinned = runtime.pin_as_table(rows)
+    assert (len(pinned.inputFiles()), pinned.count()) == (few, 1000)
+    monkeypatch.setattr(runtime, "_INPUT_BYTES_PER_FILE", 1)
+    assert len(runtime.pin_as_table(rows).inputFiles()) == few + 5
