@@ -2,7 +2,8 @@
 
 Equal sets are collapsed first. Chosen-path trees then gather the distinct ones into homes, and
 each home is compared exhaustively: all members with its centre, which settles a group of near
-copies of any size in linear time, and those that miss the centre with everyone, in tiles.
+copies of any size in linear time, and those that miss the centre with everyone, in tiles. Where
+many miss it, exact bounds first narrow down whom each of them has to meet.
 """
 
 from collections.abc import Iterator
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 
 from staffmart.llm.arrays import bounds_of, from_lists, text_slices, to_lists
 from staffmart.llm.chosen_path import neighbourhoods
+from staffmart.llm.crowds import crowded_homes, meeting_places
 from staffmart.llm.shingles import minwise_tokens, set_digests, shingle_sets
 from staffmart.llm.tiles import Side, meet_in_tiles
 from staffmart.operators.components import component_roots
+from staffmart.operators.joins import lookup_join
+from staffmart.operators.ordering import top_per_group
 from staffmart.runtime import pin_as_table
 
 # A block of a tile holds about this many shingles or this many sets, whichever comes first.
@@ -103,17 +107,56 @@ def _confirmed_links(members: DataFrame, threshold: float, shingle_words: int) -
     with_centre = members.join(centre_texts, "home")
     compared = pin_as_table(_compare_with_centre(with_centre, threshold, shingle_words))
 
-    load = F.greatest(F.size("difference"), F.lit(_BLOCK_SHINGLES // _BLOCK_SETS))
-    further = meet_in_tiles(
-        Side(compared.where(~F.col("linked")), "doc_id", load, _BLOCK_SHINGLES),
-        Side(compared, "doc_id", load, _BLOCK_SHINGLES),
+    crowded = crowded_homes(compared, _BLOCK_SETS)
+    if crowded.isEmpty():
+        return _links_in_homes(compared, threshold)
+    crowded = pin_as_table(crowded)
+    ordinary = lookup_join(compared, crowded, ["home"], "left_anti")
+    crowds = pin_as_table(lookup_join(compared, crowded, ["home"], "left_semi").distinct())
+    return _links_in_homes(ordinary, threshold).union(_links_in_crowds(crowds, threshold))
+
+
+def _links_in_homes(compared: DataFrame, threshold: float) -> DataFrame:
+    """The links with the centres, and those of every other member with its whole home."""
+    further = _links_between(compared.where(~F.col("linked")), compared, "home", threshold)
+    return further.union(compared.where("linked").select("doc_id", "centre"))
+
+
+def _links_in_crowds(compared: DataFrame, threshold: float) -> DataFrame:
+    """Links that connect the same members as :func:`_links_in_homes`, from fewer comparisons.
+
+    A member that narrowly misses the centre mostly links with one of the block closest to it, and
+    is then connected. The others meet only the members that they could link with.
+    """
+    closeness = [F.size("difference"), "doc_id"]
+    closest = top_per_group(compared.where("linked"), ["home"], closeness, _BLOCK_SETS)
+    reached = meet_in_tiles(
+        _in_blocks(compared.where(~F.col("linked"))),
+        _in_blocks(pin_as_table(closest)),
         "home",
-        partial(_link_tile, threshold=threshold),
-        "doc_id long, other long",
+        partial(_reach_tile, threshold=threshold),
+        "home long, doc_id long",
+    )
+    flags = reached.distinct().withColumn("reached", F.lit(True))
+    compared = pin_as_table(
+        compared.join(flags, ["home", "doc_id"], "left")
+        .withColumn("linked", F.coalesce("reached", "linked"))
+        .drop("reached")
     )
+    further = _links_between(*meeting_places(compared, threshold, _BLOCK_SETS), "place", threshold)
     return further.union(compared.where("linked").select("doc_id", "centre"))
 
 
+def _links_between(lefts: DataFrame, rights: DataFrame, key: str, threshold: float) -> DataFrame:
+    link, schema = partial(_link_tile, threshold=threshold), "doc_id long, other long"
+    return meet_in_tiles(_in_blocks(lefts), _in_blocks(rights), key, link, schema)
+
+
+def _in_blocks(members: DataFrame) -> Side:
+    load = F.greatest(F.size("difference"), F.lit(_BLOCK_SHINGLES // _BLOCK_SETS))
+    return Side(members, "doc_id", load, _BLOCK_SHINGLES)
+
+
 def _compare_with_centre(members: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """Each member's ``size``, its symmetric ``difference`` from the centre, and if they link.
 
@@ -156,13 +199,23 @@ def _similar(both_sizes: np.ndarray, apart: np.ndarray, threshold: float) -> np.
     return (shared > 0) & (ratio.denominator * shared >= ratio.numerator * united)
 
 
-def _link_tile(lefts: pa.Table, rights: pa.Table, threshold: float) -> pa.Table:
-    """Compare two blocks in full, and tie each set to the least id that it reaches in them."""
+def _similar_in_tile(lefts: pa.Table, rights: pa.Table, threshold: float) -> np.ndarray:
+    """Which left sets link with which right sets, by their differences from one centre."""
     left, right = from_lists(lefts["difference"]), from_lists(rights["difference"])
     apart = np.add.outer(left[1], right[1]) - 2 * _overlaps(left, right)
     both_sizes = np.add.outer(lefts["size"].to_numpy(), rights["size"].to_numpy())
-    rows, columns = np.nonzero(_similar(both_sizes, apart, threshold))
+    return _similar(both_sizes, apart, threshold)
 
+
+def _reach_tile(lefts: pa.Table, rights: pa.Table, threshold: float) -> pa.Table:
+    """The left sets that link with any right one."""
+    reached = _similar_in_tile(lefts, rights, threshold).any(axis=1)
+    return lefts.select(["home", "doc_id"]).filter(reached)
+
+
+def _link_tile(lefts: pa.Table, rights: pa.Table, threshold: float) -> pa.Table:
+    """Compare two blocks in full, and tie each set to the least id that it reaches in them."""
+    rows, columns = np.nonzero(_similar_in_tile(lefts, rights, threshold))
     ends = np.concatenate([lefts["doc_id"].to_numpy(), rights["doc_id"].to_numpy()])
     ids, numbers = np.unique(ends, return_inverse=True)
     one, other = numbers[rows], numbers[len(lefts) + columns]

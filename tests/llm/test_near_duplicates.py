@@ -5,9 +5,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from staffmart.llm import near_duplicates, queries
+from staffmart.llm import crowds, near_duplicates, queries
 from staffmart.llm.chosen_path import trees_for
 from staffmart.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from staffmart.llm.tiles import meet_in_tiles
 from staffmart.llm.words import WORD_PATTERN
 from tests.llm.support import ODD_TEXTS, assert_matches_definition, documents, prose, table
 from tests.support import assert_same_rows
@@ -57,6 +58,22 @@ def test_crowds_chains_and_odd_texts_equal_brute_force(spark, as_if_large, monke
     assert_same_rows(found, expected)
 
 
+def test_a_crowd_that_misses_its_centre_is_not_compared_pair_by_pair(spark, monkeypatch):
+    pairs = []
+
+    def counting(left, right, key, *rest):
+        pairs.append(left.rows.select(key).join(right.rows.select(key), key).count())
+        return meet_in_tiles(left, right, key, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_BLOCK_SETS", 16)
+    monkeypatch.setattr(crowds, "_CROWDED_TILES", 16)
+    monkeypatch.setattr(near_duplicates, "meet_in_tiles", counting)
+    texts = [edited(prose(300, 0), 1 + seed % 8, seed) for seed in range(600)]
+    found = near_duplicate_groups(documents(spark, texts), 0.85)
+    assert_same_rows(found, brute_force(texts, 85))
+    assert sum(pairs) < 50 * len(texts)
+
+
 def test_repeated_ids_null_ids_and_clashing_columns(spark):
     one, other = prose(40, 0), prose(40, 1)
     rows = [(1, one), (1, one), (2, one), (2, other), (3, other), (None, one), (4, None)]
