@@ -16,16 +16,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffmart.llm.arrays import bounds_of, from_lists, ranges, scramble, to_lists
+from staffmart.llm.arrays import scramble, to_lists
+from staffmart.llm.reranking import rerank
 from staffmart.llm.tiles import meet_in_tiles
 from staffmart.llm.vectors import (
-    as_matrix,
     best_per_query,
+    rescaled,
     sample_vectors,
     unit_rows,
     usable_vectors,
     vector_blocks,
-    widest,
 )
 from staffmart.runtime import pin_as_table, shuffle_partitions
 
@@ -120,7 +120,7 @@ def build_hash_index(
     projections = random.standard_normal((tables, width or 0, most_hashes))
     offsets = random.uniform(0, _SLOT_WIDTH, (tables, most_hashes))
     settings = cosine, 1 - (1 - recall) ** (1 / tables), max_probes, rows // _CELL_ROWS + 1
-    units = unit_rows(_rescaled(sample.toArrow()["embedding"]))
+    units = unit_rows(rescaled(sample.toArrow()["embedding"]))
     for hashes in range(most_hashes, 0, -1):
         tuned = HashTables(projections[:, :, :hashes], offsets[:, :hashes], *settings)
         reached = (tuned.probes(table, units)[1].sum(axis=1).min() for table in range(tables))
@@ -160,12 +160,6 @@ def _directions(vectors: DataFrame) -> DataFrame:
     return usable_vectors(vectors.where(F.exists("embedding", lambda value: value != 0)))
 
 
-def _rescaled(embeddings: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
-    """Vectors scaled by powers of two, which changes no cosine and keeps squares in range."""
-    matrix = as_matrix(embeddings, max(width, widest(embeddings))).astype(float)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True, initial=0))[1])
-
-
 def _normal_cdf(x: np.ndarray) -> np.ndarray:
     """Page's approximation, which is off by less than 0.0002."""
     return 0.5 + 0.5 * np.tanh(math.sqrt(2 / math.pi) * x * (1 + 0.044715 * x * x))
@@ -174,7 +168,7 @@ def _normal_cdf(x: np.ndarray) -> np.ndarray:
 def _entries(vectors: DataFrame, tables: HashTables) -> DataFrame:
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units = unit_rows(_rescaled(batch["embedding"]))
+            units = unit_rows(rescaled(batch["embedding"]))
             for table in range(len(tables.offsets)):
                 buckets = tables.buckets(table, units)
                 columns = [*batch.columns, tables.cell_of(table, buckets), buckets]
@@ -188,7 +182,7 @@ def _probes(queries: DataFrame, tables: HashTables) -> DataFrame:
     """For each query and each cell that it visits, the ``buckets`` to look into."""
 
     def probe(batch: pa.RecordBatch, table: int) -> pa.RecordBatch:
-        buckets, chances = tables.probes(table, unit_rows(_rescaled(batch["embedding"])))
+        buckets, chances = tables.probes(table, unit_rows(rescaled(batch["embedding"])))
         needed = chances.cumsum(axis=1) - chances < tables.success
         rows, buckets = np.nonzero(needed)[0], buckets[needed]
         visits = tables.cell_of(table, buckets) * len(batch) + rows
@@ -225,37 +219,8 @@ def _search(probes: DataFrame, entries: DataFrame, k: int) -> DataFrame:
         vector_blocks(probes, "query_id", 8 * F.size("buckets")),
         vector_blocks(entries, "vec_id"),
         "cell",
-        partial(_rerank, k=k),
+        partial(rerank, k=k),
         "query_id long, vec_id long, score double",
     )
     merged = candidates.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return best_per_query(merged, k)
-
-
-def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` highest cosines among the entries of the buckets that it probes."""
-    entries = entries.sort_by("bucket")
-    ids, buckets = entries["vec_id"].to_numpy(), entries["bucket"].to_numpy()
-    matrix = _rescaled(entries["embedding"], widest(probes["embedding"]))
-    norms = np.sqrt(np.square(matrix).sum(axis=1))
-    probed, counts = from_lists(probes["buckets"])
-    starts, bounds = np.searchsorted(buckets, probed), bounds_of(counts)
-    sizes = np.searchsorted(buckets, probed, "right") - starts
-
-    query_ids = probes["query_id"].to_numpy()
-    found, cosines = np.zeros((len(probes), k), np.int64), np.full((len(probes), k), np.nan)
-    for number, query in enumerate(_rescaled(probes["embedding"], matrix.shape[1])):
-        own = slice(bounds[number], bounds[number + 1])
-        rows = ranges(starts[own], sizes[own])
-        rows = rows[ids[rows] != query_ids[number]]
-        if len(rows) > k:
-            rough = matrix[rows] @ query / norms[rows]
-            rows = rows[rough >= np.partition(rough, -k)[-k] - 1e-9]
-        # Unlike a matrix product, this rounds alike for equal vectors, which keeps ties exact.
-        exact = (matrix[rows] * query).sum(axis=1) / (norms[rows] * np.sqrt(np.square(query).sum()))
-        best = np.lexsort((ids[rows], -exact))[:k]
-        found[number, : len(best)], cosines[number, : len(best)] = ids[rows[best]], exact[best]
-    filled = np.nonzero(~np.isnan(cosines))
-    return pa.table(
-        {"query_id": query_ids[filled[0]], "vec_id": found[filled], "score": cosines[filled]}
-    )

@@ -48,6 +48,12 @@ def as_matrix(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def rescaled(embeddings: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
+    """Vectors scaled by powers of two, which changes no cosine and keeps squares in range."""
+    matrix = as_matrix(embeddings, max(width, widest(embeddings))).astype(float)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True, initial=0))[1])
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1. Zero rows stay zero."""
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)
