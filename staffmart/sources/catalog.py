@@ -10,6 +10,8 @@ from staffmart.schema import COLUMN_TYPES, TEXT_LIMITS, TableSpec
 from staffmart.sources import filesystem
 from staffmart.sources.warehouse import DEFAULT_NAMESPACE, checked_namespace
 
+_ORIGIN_NOTE = "_ORIGIN"
+
 
 class CatalogWarehouse:
     """A catalog namespace, created at ``location`` if it does not exist yet.
@@ -46,7 +48,9 @@ class CatalogWarehouse:
         place = f" LOCATION {_literal(self.location)}" if self.location else ""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace}{place}")
 
-    def stage(self, spec: TableSpec, rows: DataFrame, expected_rows: int) -> None:
+    def stage(
+        self, spec: TableSpec, rows: DataFrame, expected_rows: int, origin: str | None = None
+    ) -> None:
         staged = self._staged_name(spec)
         columns = ", ".join(
             f"{published} {self._column_type(stored)}"
@@ -60,6 +64,12 @@ class CatalogWarehouse:
         )
         rows.write.insertInto(staged, overwrite=True)
         require_equal(f"rows in {staged}", expected_rows, self.spark.table(staged).count())
+        if origin is not None:
+            filesystem.write_note(self.spark, f"{folder}/{_ORIGIN_NOTE}", origin)
+
+    def origin(self, spec: TableSpec) -> str | None:
+        folder = self._published_folder(spec)
+        return filesystem.read_note(self.spark, f"{folder}/{_ORIGIN_NOTE}") if folder else None
 
     def promote(self, spec: TableSpec) -> None:
         """Point the table at the staged folder, in one statement unless its columns change."""
@@ -91,11 +101,14 @@ class CatalogWarehouse:
         limit = self.text_limits.get(stored)
         return COLUMN_TYPES[stored] if limit is None else f"varchar({limit})"
 
+    def _published_folder(self, spec: TableSpec) -> str:
+        """The folder of the published table; '' if there is no such table."""
+        if not self.spark.catalog.tableExists(self._name(spec)):
+            return ""
+        return self._location_of(f"TABLE EXTENDED {self._name(spec)}")
+
     def _idle_folder(self, spec: TableSpec) -> str:
-        in_use = ""
-        if self.spark.catalog.tableExists(self._name(spec)):
-            in_use = self._location_of(f"TABLE EXTENDED {self._name(spec)}")
-        side = "b" if in_use.endswith(f"/{spec.name}.a") else "a"
+        side = "b" if self._published_folder(spec).endswith(f"/{spec.name}.a") else "a"
         return f"{self._location_of(f'NAMESPACE {self.namespace}')}/{spec.name}.{side}"
 
     def _rename(self, table: str, new_name: str) -> None:

@@ -110,6 +110,12 @@ def input_files(source: DataFrame) -> DataFrame:
     return DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark)
 
 
+def first_input_file(source: DataFrame) -> str | None:
+    """The first path that Spark listed for a source. Spark gives each write's files new names."""
+    paths = source._jdf.inputFiles()
+    return paths[0] if len(paths) else None
+
+
 def escape_glob(path: str) -> str:
     """Make Spark take a path literally even if it holds brackets, braces or stars."""
     return _GLOB_CHARACTERS.sub(r"\\\g<0>", path)

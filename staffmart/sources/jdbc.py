@@ -72,7 +72,9 @@ class JdbcWarehouse:
         if self.schema.lower() not in known:
             self._execute(f"CREATE SCHEMA {self.schema}")
 
-    def stage(self, spec: TableSpec, rows: DataFrame, expected_rows: int) -> None:
+    def stage(
+        self, spec: TableSpec, rows: DataFrame, expected_rows: int, origin: str | None = None
+    ) -> None:
         """``rows`` must come from files without a shuffle, so that a retry numbers them alike."""
         transfer, staged = f"{self._name(spec)}_transfer", self._staged_name(spec)
         types = {new: self._column_type(old) for old, new in spec.warehouse_columns.items()}
@@ -90,6 +92,9 @@ class JdbcWarehouse:
         self._execute(f"DROP TABLE {transfer}")
         require_equal(f"rows in {staged}", expected_rows, self._count(staged))
 
+    def origin(self, spec: TableSpec) -> None:
+        """SQL has no common place for a note on a table, so every load fills every table."""
+
     def promote(self, spec: TableSpec) -> None:
         """Swap the tables: atomically, where the database has transactional DDL."""
         rename = self._dialect.rename_statement.format(

@@ -70,6 +70,7 @@ def test_compacted_files_that_lack_a_row_are_not_swapped_in(scattered, monkeypat
 def test_a_published_table_is_there_after_every_statement(spark, edge_store, monkeypatch):
     warehouse, sql = CatalogWarehouse.in_scratch(spark), spark.sql
     load_star(edge_store, warehouse)
+    edge_store.write_all(edge_store.read_all())
 
     def watched(statement: str):
         result = sql(statement)

@@ -56,11 +56,30 @@ def test_published_tables_equal_the_stored_ones(edge_store, warehouse):
     )
 
 
-def test_a_stopped_load_keeps_old_tables_and_a_restart_ends_it(edge_store, newer_store, warehouse):
-    def stop_after_dim_job(name: str) -> None:
-        if name == "dim_job":
-            raise InterruptedError
+def stop_after_dim_job(name: str) -> None:
+    if name == "dim_job":
+        raise InterruptedError
+
+
+def test_a_restart_writes_only_tables_that_are_missing_or_changed(
+    spark, edge_store, catalog, monkeypatch
+):
+    with pytest.raises(InterruptedError):
+        load_star(edge_store, catalog, after_table=stop_after_dim_job)
+    spark.sql(f"INSERT INTO {catalog.namespace}.dim_job VALUES ('Stray', 'Stray', 1)")
+    stage, written = catalog.stage, set()
+
+    def recording(spec, *rest):
+        written.add(spec.name)
+        stage(spec, *rest)
 
+    monkeypatch.setattr(catalog, "stage", recording)
+    load_star(edge_store, catalog)
+    assert written == {"dim_job", "dim_ai", "fact_table"}
+    assert published_sizes(catalog) == EDGE_STAR_SIZES
+
+
+def test_a_stopped_load_keeps_old_tables_and_a_restart_ends_it(edge_store, newer_store, warehouse):
     load_star(edge_store, warehouse)
     with pytest.raises(InterruptedError):
         load_star(newer_store, warehouse, after_table=stop_after_dim_job)
