@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from itertools import pairwise
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +18,8 @@ from staffmart.sources.warehouse import DEFAULT_NAMESPACE, checked_namespace
 URL_SETTING = "spark.staffmart.jdbc.url"
 
 _NUMBER_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE PRECISION"}
+# Numbers beyond this are left out of the means that split a table, which they could overflow.
+_FURTHEST_CUT = 9 * 10**18
 _DERBY_WITHOUT_LOG_FILE = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
 _DERBY_DATABASE_DROPPED = "08006"
 
@@ -59,6 +62,7 @@ class JdbcWarehouse:
         self.schema = checked_namespace(schema)
         self._url = url
         self._properties = dict(properties or {})
+        self._connections = connections
         self._write_options = {"numPartitions": connections, "batchsize": batch_size}
         self._dialect = _DIALECTS.get(url.removeprefix("jdbc:").partition(":")[0], _STANDARD)
 
@@ -103,8 +107,10 @@ class JdbcWarehouse:
         self._execute(*self._drop_statements(self._name(spec)), rename)
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """The published table. It has no key to split on, so it comes over one connection."""
-        table = self.spark.read.jdbc(self._url, self._name(spec), properties=self._properties)
+        """The published table, in ranges of its first number over up to ``connections``."""
+        table = self.spark.read.jdbc(
+            self._url, self._name(spec), predicates=self._ranges(spec), properties=self._properties
+        )
         return table.toDF(*spec.warehouse_columns.values())
 
     def count(self, spec: TableSpec) -> int:
@@ -116,6 +122,27 @@ class JdbcWarehouse:
         counts = ", ".join(f"COUNT(*) - COUNT({name})" for name in names)
         return dict(zip(names, self._first_row(f"SELECT {counts} FROM {self._name(spec)}")))
 
+    def _ranges(self, spec: TableSpec) -> list[str] | None:
+        """Conditions of which each row meets exactly one; None if the table cannot be split.
+
+        Ranges are halved at their means, since a few absurd values would leave nearly all rows in
+        one of several equally wide ranges.
+        """
+        columns = spec.warehouse_columns.items()
+        number = next((new for old, new in columns if old not in spec.text_columns), None)
+        if number is None or self._connections < 2:
+            return None
+        edges = [-_FURTHEST_CUT, _FURTHEST_CUT]
+        for _ in range(self._connections.bit_length() - 1):
+            means = ", ".join(
+                f"AVG(CASE WHEN {within} THEN CAST({number} AS DOUBLE PRECISION) END)"
+                for within in _between(number, edges)
+            )
+            edges = sorted({*edges, *self._first_row(f"SELECT {means} FROM {self._name(spec)}")})
+        cuts = edges[1:-1]
+        lowest, highest = f"{number} < {cuts[0]} OR {number} IS NULL", f"{number} >= {cuts[-1]}"
+        return [lowest, *_between(number, cuts), highest]
+
     def _transfer(self, rows: DataFrame, table: str) -> None:
         """Insert numbered rows. Not every database has NaN and infinities; they become null."""
         doubles = {name: finite_or_null(name) for name, kind in rows.dtypes if kind == "double"}
@@ -183,6 +210,10 @@ class JdbcWarehouse:
         return closing(loader.loadClass(class_name).newInstance().connect(self._url, settings))
 
 
+def _between(column: str, edges: list[int]) -> list[str]:
+    return [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(edges)]
+
+
 @contextmanager
 def session_database(spark: SparkSession) -> Iterator[str]:
     """The JDBC URL in ``spark.staffmart.jdbc.url``, else that of a throwaway embedded database.

@@ -3,6 +3,7 @@ import shutil
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import functions as F
 
 from staffmart.errors import IncompleteWarehouseError, MismatchError
 from staffmart.plans.star_etl import store_keyed_star, store_star
@@ -166,6 +167,17 @@ def test_rows_that_a_retried_task_inserts_again_count_once(edge_store, database,
     assert_same_rows(database.read(FACT_TABLE), edge_store.read("fact_table"))
 
 
+def test_a_database_table_is_read_in_even_ranges_despite_absurd_values(spark, database, tmp_path):
+    salaries = [*map(float, range(30_000, 94_000, 200)), None, -1.0, 1e200]
+    store = StarStore(spark, str(tmp_path / "star"))
+    store_star(frame(spark, [record(salary_before_ai=salary) for salary in salaries]), store)
+    load_star(store, database)
+    facts = database.read(FACT_TABLE)
+    sizes = [size for _, size in facts.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) <= 16 and max(sizes) < len(salaries) / 10
+    assert_same_rows(facts, store.read("fact_table"))
+
+
 def test_a_namespace_must_be_a_plain_name(spark):
     with pytest.raises(ValueError, match="plain SQL name"):
         CatalogWarehouse(spark, "star; DROP TABLE x")
