@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staffmart.operators.joins import lookup_join
+from staffmart.operators.sieve import sparse_join
 from staffmart.runtime import pin
 from staffmart.schema import COLUMN_TYPES
 
@@ -47,7 +47,7 @@ def newer_changes(changes: DataFrame, columns: Sequence[str], stored: DataFrame)
     # Rows of the extract are older than any change, so their files are skipped.
     changed_before = stored.where(F.isnotnull("change_id")).select("employee_id", *CHANGE_ORDER)
     applied = (
-        lookup_join(changed_before, latest.select("employee_id"), ["employee_id"], "left_semi")
+        sparse_join(changed_before, latest.select("employee_id"), ["employee_id"], "left_semi")
         .groupBy("employee_id")
         .agg(F.max(version).alias("applied"))
     )

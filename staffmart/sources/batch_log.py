@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staffmart.functions.rows import row_hash
 from staffmart.operators.frames import union_all
-from staffmart.operators.joins import lookup_join
+from staffmart.operators.sieve import sparse_join
 from staffmart.runtime import local_frame, pin
 from staffmart.sources import filesystem
 from staffmart.sources.parquet import overwrite_and_read
@@ -39,7 +39,7 @@ class BatchLog:
         earlier = self._all().where(F.col(BATCH_ID) < batch_id)
         earlier = earlier if within is None else earlier.where(within)
         hashes = pin(rows.select(row_hash(self.key or rows.columns).alias(_HASH)).distinct())
-        return lookup_join(earlier.select(_HASH, BATCH_ID), hashes, [_HASH], "left_semi").distinct()
+        return sparse_join(earlier.select(_HASH, BATCH_ID), hashes, [_HASH], "left_semi").distinct()
 
     def lookalikes(self, rows: DataFrame, batch_id: int, within: Column | None = None) -> DataFrame:
         """The rows of earlier batches with a key of ``rows``, and any whose hash is only alike.
@@ -52,7 +52,7 @@ class BatchLog:
         batches = hits.agg(F.collect_set(BATCH_ID)).first()[0]
         stored = self._all().where(F.col(BATCH_ID).isin(batches))
         if batches:
-            stored = lookup_join(stored, hits.select(_HASH), [_HASH], "left_semi")
+            stored = sparse_join(stored, hits.select(_HASH), [_HASH], "left_semi")
         return stored.drop(_HASH, BATCH_ID)
 
     def add_unseen(

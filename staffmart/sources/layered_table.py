@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffmart.errors import SetupError
-from staffmart.operators.joins import lookup_join, null_safe_join
+from staffmart.operators.sieve import sparse_join
 from staffmart.runtime import local_frame, pin
 from staffmart.sources import filesystem
 
@@ -57,16 +57,18 @@ class LayeredTable:
         return self._scan(current).drop(_LAYER)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those of some distinct ``keys``."""
+        """The current rows: all, or those of some distinct ``keys``.
+
+        Rows whose key was neither updated nor asked for are sifted out before any shuffle.
+        """
         current, _ = self._stacks()
         rows = self._scan(current)
-        updates = rows.where(F.col(_LAYER).isin(current.layers[1:]))
-        last_updates = updates.groupBy(self.key).agg(F.max(_LAYER).alias("_last"))
         if keys is not None:
-            rows = lookup_join(rows, keys, [self.key], "left_semi")
-            last_updates = null_safe_join(last_updates, keys, [self.key], "left_semi")
+            rows = sparse_join(rows, keys, [self.key], "left_semi")
         if len(current.layers) > 1:
-            rows = lookup_join(rows, pin(last_updates), [self.key])
+            updates = rows.where(F.col(_LAYER).isin(current.layers[1:]))
+            last_updates = updates.groupBy(self.key).agg(F.max(_LAYER).alias("_last"))
+            rows = sparse_join(rows, pin(last_updates), [self.key])
             rows = rows.where(F.isnull("_last") | (F.col(_LAYER) == F.col("_last")))
         return rows.drop(_LAYER, "_last")
 
