@@ -3,8 +3,8 @@
 A text is cut into *units*, each unit is normalised and hashed, equal digests are grouped over the
 whole corpus, and every occurrence but the earliest is cut out. Units may overlap:
 
-- A line is a unit. A line too short to count as a copy forms a paragraph with the lines after it,
-  and another with those before it.
+- Every line is a unit. A short line also forms a paragraph with the lines after it, and another
+  with those before it.
 - A passage pasted into the middle of a line leaves no whole line to match. So runs of words whose
   start is chosen by their content (winnowing; Schleimer et al., 2003) are units as well.
 """
@@ -37,12 +37,17 @@ def remove_repeats(
     min_words: int = 25,
     passage_words: int | None = 50,
     rank: Column | None = None,
+    line_words: int = 5,
+    line_copies: int = 4,
 ) -> DataFrame:
     """Cut from ``text`` what occurred earlier in the corpus, and add ``removed_spans``.
 
     A span is a ``start`` and an ``end`` in code points of the original text, counted from 0. Units
-    are compared without regard to case and white space. Lines and paragraphs count from
-    ``min_words`` words; 1 removes every repeated line. Any repeated passage of ``passage_words``
+    are compared without regard to case and white space. A repeated line is cut if it has
+    ``line_words`` words or occurs ``line_copies`` times in the whole corpus. Only one that is both
+    shorter and rarer passes for a chance match; 1 for either removes every repeated line.
+
+    Runs of whole lines count from ``min_words`` words. Any repeated passage of ``passage_words``
     words is found wherever it starts, and cut but for at most a fifth of that many words at either
     end; somewhat shorter ones may be cut too. None compares only whole lines.
 
@@ -51,18 +56,20 @@ def remove_repeats(
     and empty texts stay as they are, and rows equal in rank, id and text are one document with one
     result. A column named ``removed_spans`` is replaced. ``docs`` is read twice.
     """
-    if min_words < 1 or (passage_words is not None and passage_words < 1):
+    if min(min_words, line_words) < 1 or (passage_words is not None and passage_words < 1):
         raise ValueError("a unit needs at least one word")
     document = [
         (F.lit(0) if rank is None else rank).cast("double").alias("rank"),
         F.col("doc_id"),
         F.xxhash64("text").alias("text_hash"),
     ]
-    occurrences = _occurrences(docs.select(*document, "text"), min_words, passage_words)
+    occurrences = _occurrences(
+        docs.select(*document, "text"), min_words, passage_words, line_words, line_copies
+    )
 
     owner, spans = private_name("owner"), private_name("spans")
     cuts = (
-        _all_but_earliest(occurrences)
+        _all_but_earliest(occurrences, line_copies)
         .groupBy(F.struct(*_DOCUMENT).alias(owner))
         .agg(F.collect_set(F.struct("start", "end")).alias(spans))
     )
@@ -73,20 +80,35 @@ def remove_repeats(
     return with_fields(marked, cut_once).drop(owner, spans)
 
 
-def _all_but_earliest(occurrences: DataFrame) -> DataFrame:
-    """Rank the occurrences of each digest.
+def _all_but_earliest(occurrences: DataFrame, line_copies: int) -> DataFrame:
+    """Rank and count the occurrences of each digest, and leave out the chance matches.
 
     Those already ``beaten`` within their batch stay apart, so however common a digest is, only
-    one row per batch meets in its group.
+    one row per batch meets in its group, or fewer than ``line_copies`` that are yet to be counted.
     """
-    group = Window.partitionBy("digest", F.when(F.col("beaten"), F.hash(*_DOCUMENT)))
-    place = F.rank().over(group.orderBy(*map(F.asc_nulls_last, (*_DOCUMENT, "start"))))
-    return occurrences.withColumn("place", place).where(F.col("beaten") | (F.col("place") > 1))
+    group = Window.partitionBy("digest", "apart")
+    # Dense, so that the last place counts a document once, however many batches hold it.
+    place = F.dense_rank().over(group.orderBy(*map(F.asc_nulls_last, (*_DOCUMENT, "start"))))
+    copied = F.max("certain").over(group) | (F.max("place").over(group) >= line_copies)
+    return (
+        occurrences.withColumn("apart", F.when(F.col("beaten"), F.hash(*_DOCUMENT)))
+        .withColumn("place", place)
+        .withColumn("copied", copied)
+        .where(F.isnotnull("apart") | (F.col("copied") & (F.col("place") > 1)))
+    )
 
 
-def _occurrences(docs: DataFrame, min_words: int, passage_words: int | None) -> DataFrame:
-    """Every unit of every document, with its digest and its place in bytes."""
+def _occurrences(
+    docs: DataFrame, min_words: int, passage_words: int | None, line_words: int, line_copies: int
+) -> DataFrame:
+    """Every unit of every document, with its digest and its place in bytes.
+
+    A unit is ``certain`` if its length, or its count within the batch, rules out a chance match.
+    """
     ranking = [(name, "ascending") for name in _DOCUMENT]
+    enough_words = min(line_words, min_words)
+    if passage_words:
+        enough_words = min(enough_words, _run_words(passage_words))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,25 +117,32 @@ def _occurrences(docs: DataFrame, min_words: int, passage_words: int | None) ->
             ranked = distinct.sort_by(ranking)
             texts = batch["text"].take(ranked["row_min"].to_numpy())
             found = [_units(texts, part, min_words, passage_words) for part in text_slices(texts)]
-            rows, digests, starts, ends = map(np.concatenate, zip(*found))
-            beaten = np.ones(len(rows), bool)
-            beaten[np.unique(digests, return_index=True)[1]] = False
-            units = {"digest": digests, "start": starts, "end": ends, "beaten": beaten}
+            rows, digests, lengths, starts, ends = map(np.concatenate, zip(*found))
+            _, earliest, groups, copies = np.unique(
+                digests, return_index=True, return_inverse=True, return_counts=True
+            )
+            certain = (lengths >= enough_words) | (copies[groups] >= line_copies)
+            beaten = certain.copy()
+            beaten[earliest] = False
+            units = {"digest": digests, "start": starts, "end": ends}
+            flags = {"certain": certain, "beaten": beaten}
             owners = {name: ranked[name].take(rows) for name in _DOCUMENT}
-            yield from pa.table(owners | units).to_batches(2**16)
+            yield from pa.table(owners | units | flags).to_batches(2**16)
 
     owner_types = ", ".join(f"{name} {kind}" for name, kind in docs.select(*_DOCUMENT).dtypes)
-    return docs.mapInArrow(scan, f"{owner_types}, digest long, start int, end int, beaten boolean")
+    unit_types = "digest long, start int, end int, certain boolean, beaten boolean"
+    return docs.mapInArrow(scan, f"{owner_types}, {unit_types}")
 
 
 def _units(
     texts: pa.Array, part: slice, min_words: int, passage_words: int | None
 ) -> tuple[np.ndarray, ...]:
-    """The row, digest, start and end of the units in a part of the texts, in reading order."""
+    """The row, digest, words, start and end of the units in some texts, in reading order."""
     words = split_words(texts[part])
     hashes = split_words(pc.utf8_lower(texts[part])).hashes()
     owners = words.owners()
-    spans = _paragraphs(words, min_words)
+    edges = _line_edges(words)
+    spans = [(edges[:-1], edges[1:]), *_paragraphs(edges, min_words)]
     if passage_words:
         spans.append(_passages(words, hashes, passage_words))
     firsts, stops = map(np.concatenate, zip(*spans))
@@ -124,15 +153,20 @@ def _units(
     return (
         part.start + owners[firsts],
         span_hashes(hashes, firsts, stops).view(np.int64),
+        (stops - firsts).astype(np.int32),
         (words.starts[firsts] - origins).astype(np.int32),
         (words.ends[stops - 1] - origins).astype(np.int32),
     )
 
 
-def _paragraphs(words: Words, min_words: int) -> list[Spans]:
-    """The shortest runs of whole lines with enough words that start, and that end, at each line."""
+def _line_edges(words: Words) -> np.ndarray:
+    """The first word of each line that has one, followed by the number of words."""
     breaks = np.flatnonzero(np.frombuffer(words.utf8, np.uint8) == ord("\n"))
-    edges = np.union1d(np.searchsorted(words.starts, breaks), words.bounds)
+    return np.union1d(np.searchsorted(words.starts, breaks), words.bounds)
+
+
+def _paragraphs(edges: np.ndarray, min_words: int) -> list[Spans]:
+    """The shortest runs of whole lines with enough words that start, and that end, at each line."""
     firsts, stops = edges[edges + min_words <= edges[-1]], edges[edges >= min_words]
     return [
         (firsts, edges[np.searchsorted(edges, firsts + min_words)]),
@@ -140,10 +174,14 @@ def _paragraphs(words: Words, min_words: int) -> list[Spans]:
     ]
 
 
+def _run_words(passage_words: int) -> int:
+    return passage_words - passage_words // 5
+
+
 def _passages(words: Words, hashes: np.ndarray, passage_words: int) -> Spans:
     """Of every ``passage_words`` words in a row, the run of four fifths with the least hash."""
-    slack = passage_words // 5
-    length = passage_words - slack
+    length = _run_words(passage_words)
+    slack = passage_words - length
     chosen = np.zeros(len(hashes), bool)
     if len(hashes) >= passage_words:
         firsts = np.arange(len(hashes) - length + 1)

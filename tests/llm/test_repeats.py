@@ -1,5 +1,9 @@
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from staffmart.llm import queries
 from staffmart.llm.repeats import remove_repeats
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_rows, table
@@ -11,6 +15,25 @@ def without_spans(text: str, spans) -> str:
     return text
 
 
+def copied_lines(docs: list[dict]) -> dict[int, list[tuple[int, int]]]:
+    """By a plain scan, the spans of each document's later copies of lines, bar chance matches."""
+    lines = []
+    for doc in sorted(docs, key=lambda doc: doc["doc_id"]):
+        at = 0
+        for line in doc["text"].split("\n"):
+            if unit := tuple(line.lower().split()):
+                span = (at + len(line) - len(line.lstrip()), at + len(line.rstrip()))
+                lines.append((unit, doc["doc_id"], span))
+            at += len(line) + 1
+    counts = Counter(unit for unit, _, _ in lines)
+    seen, copied = set(), {doc["doc_id"]: [] for doc in docs}
+    for unit, doc_id, span in lines:
+        if unit in seen and (len(unit) >= 5 or counts[unit] >= 4):
+            copied[doc_id].append(span)
+        seen.add(unit)
+    return copied
+
+
 def test_line_hashing_equals_a_plain_scan(spark, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     lines = [prose(1 + number % 4, number) for number in range(40)]
@@ -44,6 +67,35 @@ def test_passages_and_paragraphs_go_while_short_repeats_stay(spark):
         assert set(passage.split()[10:-10]) <= lost <= set(passage.split())
 
 
+@pytest.mark.parametrize("batch_rows", [1, 5, 1000])
+def test_boilerplate_between_differing_lines_goes(spark, configure, batch_rows):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    chance = prose(4, 100)
+    copies = {prose(5, 101): 2, prose(2, 102): 4, prose(1, 103): 20, chance: 3}
+    rows, expected = [], {}
+    for number in range(20):
+        lines = [prose(6, number)]
+        for place, (line, count) in enumerate(copies.items(), 1):
+            lines += [line, prose(6, 1000 * place + number)] * (number < count)
+        rows.append((number, "\n".join(lines), 0))
+        kept = [line for line in lines if not number or line == chance or line not in copies]
+        expected[number] = "\n".join(kept)
+    # Equal rows are one document, so they do not make the chance match common.
+    docs = table(spark, rows * 2, "doc_id long, text string, n_chars long")
+    for result in (remove_repeats(docs), corpus_pipeline.cut_repeated_passages(spark, docs, "")):
+        found = [(row.doc_id, row.text) for row in result.collect()]
+        assert sorted(found) == sorted([*expected.items()] * 2)
+
+
+def test_the_sample_loses_every_line_that_a_plain_scan_finds(spark, sample_dir):
+    found = by_id(queries.substring_dedup(spark, sample_dir))
+    copied = copied_lines(sample_rows(sample_dir, "documents"))
+    assert any(copied.values())
+    for doc_id, lines in copied.items():
+        for first, stop in lines:
+            assert any(start <= first and stop <= end for start, end in found[doc_id].removed_spans)
+
+
 def test_ranks_odd_rows_and_clashing_columns(spark):
     shared = prose(30, 0)
     rows = [(9, shared, 1), (9, shared, 1), (1, shared, 2), (2, shared, None), (None, shared, 1)]
@@ -61,6 +113,7 @@ def test_ranks_odd_rows_and_clashing_columns(spark):
 
 def test_no_long_passage_of_the_sample_survives_twice(spark, sample_dir):
     found = by_id(queries.substring_dedup(spark, sample_dir))
+    copied = copied_lines(sample_rows(sample_dir, "documents"))
     seen = {25: set(), 50: set()}
     for doc in sorted(sample_rows(sample_dir, "documents"), key=lambda doc: doc["doc_id"]):
         row, words = found[doc["doc_id"]], doc["text"].lower().split()
@@ -73,4 +126,7 @@ def test_no_long_passage_of_the_sample_survives_twice(spark, sample_dir):
                 repeats[width] += [run] * (run in earlier)
                 earlier.add(run)
         assert row.removed_spans or not repeats[50]
-        assert repeats[25] or not row.removed_spans
+        if not repeats[25]:
+            lines = copied[doc["doc_id"]]
+            assert bool(row.removed_spans) == bool(lines)
+            assert row.text.split() == without_spans(doc["text"], lines).split()
