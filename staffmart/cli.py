@@ -204,8 +204,8 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 @_command("compact", "root", "--max-files")
 def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """rewrite the stored tables into fewer files, by default one each"""
-    return layout.compact_star(StarStore(spark, args.root), args.max_files or 1)
+    """rewrite the stored tables into fewer files, by default one per 128 MiB"""
+    return layout.compact_star(StarStore(spark, args.root), args.max_files)
 
 
 @_command("start-table", "table", "extract", "root")

@@ -1,21 +1,31 @@
 """Changing how rows lie in files without changing the rows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.errors import require_equal
 from staffmart.functions.numbers import sum_or_zero
 from staffmart.operators.frames import checksum
+from staffmart.operators.joins import measure_bytes
 from staffmart.runtime import local_frame, run_together
 from staffmart.schema import STAR_TABLE_NAMES
 from staffmart.sources.star_store import StarStore
 
+BYTES_PER_FILE = 128 * 2**20
+
 
-def write_balanced(rows: DataFrame, path: str, files: int = 2) -> DataFrame:
+def write_balanced(
+    rows: DataFrame, path: str, files: int | None = None, bytes_per_file: int = BYTES_PER_FILE
+) -> DataFrame:
     """Deal rows in turn to ``files`` files, so that skewed values cannot make them uneven.
 
+    Without ``files``, the rows are measured first and get a file per ``bytes_per_file`` unpacked.
     ``path`` must be new. Returns one row that sums up the written files that have rows.
     """
+    if files is None:
+        files = _files_for(measure_bytes(rows), bytes_per_file)
     rows.repartition(files).write.parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return (
@@ -30,9 +40,12 @@ def write_balanced(rows: DataFrame, path: str, files: int = 2) -> DataFrame:
     )
 
 
-def compact_star(store: StarStore, max_files: int = 1) -> DataFrame:
+def compact_star(
+    store: StarStore, max_files: int | None = None, bytes_per_file: int = BYTES_PER_FILE
+) -> DataFrame:
     """Rewrite each table that has more than ``max_files`` files. Each file is one task's work.
 
+    Without ``max_files``, each table may have a file per ``bytes_per_file`` that it takes on disk.
     The new files are written beside the table, and swapped in only if they have its checksum.
     Returns the rows and files before and after.
     """
@@ -41,8 +54,11 @@ def compact_star(store: StarStore, max_files: int = 1) -> DataFrame:
     def compact(name: str) -> tuple[str, int, int, int, int]:
         files_before = store.inspect(name).parquet_files
         before = after = checksum(store.read(name))
-        if files_before > max_files:
-            staged = store.stage(name, store.read(name), max_files, store.run_id(name))
+        cap = max_files
+        if cap is None:
+            cap = _files_for(store.stored_bytes(name), bytes_per_file)
+        if files_before > cap:
+            staged = store.stage(name, store.read(name), cap, store.run_id(name))
             after = checksum(store.spark.read.parquet(staged))
             require_equal(f"checksum of {staged}", before, after)
             store.swap_in(name, staged)
@@ -54,3 +70,7 @@ def compact_star(store: StarStore, max_files: int = 1) -> DataFrame:
         "table_name string, rows_before bigint, rows_after bigint, "
         "files_before bigint, files_after bigint",
     )
+
+
+def _files_for(size: int, bytes_per_file: int) -> int:
+    return max(math.ceil(size / bytes_per_file), 1)

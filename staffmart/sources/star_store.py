@@ -142,6 +142,10 @@ class StarStore:
         files = filesystem.count_parquet_files(self.spark, folder)
         return FolderState("ok" if files else "empty", files)
 
+    def stored_bytes(self, name: str) -> int:
+        """The size of a table's files."""
+        return filesystem.folder_bytes(self.spark, self._current(name))
+
     def require_complete(self, names: Sequence[str] = STAR_TABLE_NAMES) -> None:
         """Fail, naming every table that is missing or empty, or that another run left behind."""
         states = {name: self.inspect(name).state for name in names}

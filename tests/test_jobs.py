@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from staffmart.errors import IncompleteWarehouseError, SourceError
 from staffmart.operators.frames import row_counts
@@ -121,6 +122,25 @@ def test_skewed_rows_are_written_in_even_files(spark, awkward_dir, tmp_path, fil
     assert_same_rows(spark.read.parquet(path), rows)
 
 
+def test_the_number_of_even_files_follows_the_size_of_the_rows(spark, tmp_path):
+    assert layout.write_balanced(spark.range(1000), str(tmp_path / "small")).first().files == 1
+    for count, files in ((0, 0), (3000, 3), (9001, 10)):
+        rows, path = spark.range(count), str(tmp_path / str(count))
+        summary = layout.write_balanced(rows, path, bytes_per_file=24_000).first()
+        assert (summary.files, summary.total_rows) == (files, count)
+
+
+def test_compaction_gives_a_larger_table_more_files(spark, edge_store):
+    facts = spark.range(40_000, numPartitions=8).select(F.xxhash64("id").alias("noise"))
+    edge_store.write("fact_table", facts, run_id=edge_store.run_id("fact_table"))
+    report = layout.compact_star(edge_store, bytes_per_file=100_000)
+    assert_same_rows(
+        report.select("table_name", "files_after"),
+        [("fact_table", 4), ("dim_employee", 1), ("dim_job", 1), ("dim_ai", 1)],
+    )
+    assert sorted(edge_store.read("fact_table").collect()) == sorted(facts.collect())
+
+
 def test_compaction_keeps_every_row_and_spares_small_tables(edge_store):
     facts = edge_store.read("fact_table").checkpoint()
     edge_store.write("fact_table", facts.repartition(5), run_id=edge_store.run_id("fact_table"))
