@@ -8,7 +8,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffmart.llm.language import UNDETERMINED, fit_profiles, identify_languages
+from staffmart.llm.language import UNDETERMINED, fit_profiles, identify_languages, usual_scores
 from staffmart.llm.mixing import plan_mix, repeat_copies
 from staffmart.llm.near_duplicates import drop_near_duplicates
 from staffmart.llm.queries import cycled_weights, read_table, verified_tokens
@@ -19,15 +19,21 @@ from staffmart.session import build_session
 
 # Below this a text shares little more than its alphabet with any of the corpus's languages.
 MIN_LANGUAGE_SCORE = 0.2
+# Another language in the same alphabet gets about a third of the score of a profile's own texts.
+MIN_SHARE_OF_USUAL_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letters, or fit none of the languages named in ``lang``.
 
-    Those that stay get the predicted language where theirs is null.
+    A text fits its closest language if it scores at least half the median of the texts labelled
+    with it. Those that stay get the predicted language where theirs is null.
     """
-    identified = identify_languages(_with_row(docs, "text"), fit_profiles(docs))
-    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    profiles = fit_profiles(docs)
+    usual = F.broadcast(usual_scores(docs, profiles).withColumnRenamed("lang", "lang_pred"))
+    identified = identify_languages(_with_row(docs, "text"), profiles).join(usual, "lang_pred")
+    least = F.greatest(F.col("usual_score") * MIN_SHARE_OF_USUAL_SCORE, F.lit(MIN_LANGUAGE_SCORE))
+    known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least)
     return _rows(identified.where(known), lang=F.coalesce("row.lang", "lang_pred"))
 
 

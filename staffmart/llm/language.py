@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from staffmart.llm.arrays import text_slices
 from staffmart.llm.columns import with_fields
 from staffmart.operators.ordering import top_per_group
+from staffmart.runtime import local_frame
 
 UNDETERMINED = "und"
 
@@ -78,6 +79,21 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return with_fields(docs, identify.asNondeterministic()("text"))
 
 
+def usual_scores(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
+    """For each learned ``lang``, the median ``usual_score`` of all its texts that have letters.
+
+    Scores are rounded to three places, which bounds the values that the median keeps in memory.
+    """
+    labelled = docs.select("lang", "text").where(F.col("lang").isin(profiles.languages))
+    medians = (
+        identify_languages(labelled, profiles)
+        .where(F.col("lang_pred") != UNDETERMINED)
+        .groupBy("lang")
+        .agg(F.median(F.round("score", 3)))
+    )
+    return local_frame(docs.sparkSession, medians.collect(), "lang string, usual_score double")
+
+
 def _ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a text, each packed into one integer, and their counts."""
     characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<U1")

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,6 +52,18 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, data_root):
     assert Counter(row.doc_id for row in encoded if row.round_trip and row.n_tokens) == copies
 
 
+@pytest.mark.parametrize("unlearned", ["en", "fr"])
+def test_a_latin_script_language_without_a_profile_is_dropped(spark, sample_dir, unlearned):
+    sample = sample_rows(sample_dir, "documents")
+    foreign = {doc["doc_id"] for doc in sample if doc["lang"] == unlearned}
+    docs = table(spark, (tuple(doc.values()) for doc in sample), SCHEMA)
+    docs = docs.withColumn("lang", F.nullif("lang", F.lit(unlearned)))
+    kept = {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept - foreign == {doc["doc_id"] for doc in sample} - foreign
+    # The scores overlap: a few foreign texts fit as well as the weakest of a learned language.
+    assert len(kept & foreign) < len(foreign) / 10
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
