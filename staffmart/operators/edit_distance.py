@@ -4,24 +4,29 @@ A label meets a target only if they share a signature, and texts within two edit
 
 * Short texts: deleting at most two characters from each leaves a common text. The number of such
   signatures grows with the square of the length.
-* Long texts: of a target's three thirds, two edits leave at least one whole and move it by at most
-  two places (Li et al., "Pass-Join", 2011). The number of signatures does not depend on length.
+* Long texts: two edits touch at most two of a target's quarters, and move the others by at most two
+  places (after Li et al., "Pass-Join", 2011). A signature is all that lies outside such a choice.
 
-A third that many targets share tells them apart no better than no signature. It is cut out of the
-texts that have it, and the search goes on with the *rest* of each, until that is short.
+A signature that many targets share does not tell them apart, so the search goes on in the quarters
+that it left out, the *rest*. Two quarters have one edit each, so a rest never has more than two
+pieces. They shrink fourfold with each step, and a place in which many targets differ gives each of
+them a number of signatures in proportion to its length.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.operators.frames import union_all
-from staffmart.operators.joins import lookup_join
-from staffmart.runtime import pin_as_table
+from staffmart.operators.joins import lookup_join, lookup_join_for
+from staffmart.runtime import pin_as_table, shuffle_partitions
 
 MAX_EDITS = 2
 
-_SEGMENTS = MAX_EDITS + 1
+_QUARTERS = 4
 _SHORT_TEXT = 64
+_SHORT_REST = 8
 _CROWD = 16
 
 
@@ -45,40 +50,53 @@ def closest_targets(labels: DataFrame, targets: DataFrame, min_ratio: int) -> Da
 
 
 def candidate_pairs(labels: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each ``label`` and ``target`` with their weights, once for every signature they share."""
-    # Hashes of what was cut out of a text so far, and of where.
-    start = {"rest": F.col("text"), "cut": F.lit(0).cast("long"), "places": F.lit(0).cast("long")}
-    labels, targets = labels.withColumns(start), targets.withColumns(start)
-    probes, index, length = [], [], F.length("rest")
+    """Each ``label`` and ``target`` that share a signature, once and with their weights."""
+    labels, targets = _numbered(labels), _numbered(targets)
+    probes, index = _signatures(labels, targets)
+    # Spark's size estimate ignores how many signatures a text has, so it must not broadcast.
+    index = index.toDF("target_id", "signature").hint("merge")
+    met = probes.toDF("label_id", "signature").join(index, "signature").drop("signature")
+    pairs = pin_as_table(met.distinct().repartition(shuffle_partitions(met.sparkSession)))
+    for side, texts in (("label", labels), ("target", targets)):
+        named = texts.toDF(f"{side}_id", side, f"{side}_weight")
+        pairs = lookup_join(pairs, named, [f"{side}_id"], "inner").drop(f"{side}_id")
+    return pairs
+
+
+def _numbered(texts: DataFrame) -> DataFrame:
+    """Texts spread over tasks, each with an ``id`` that its signatures carry in its place."""
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+    number = F.monotonically_increasing_id().alias("id")
+    return pin_as_table(spread.select(number, "text", "weight"))
+
+
+def _signatures(labels: DataFrame, targets: DataFrame) -> list[DataFrame]:
+    """The distinct ``id`` and ``signature`` pairs of numbered labels, and those of the targets."""
+    start = {"rest": F.col("text"), "signature": F.lit(0).cast("long")}
+    short_labels = [labels.where(F.length("text") <= _SHORT_TEXT + MAX_EDITS).withColumns(start)]
+    short_targets = [targets.where(F.length("text") <= _SHORT_TEXT).withColumns(start)]
+    labels, targets = _long_texts(labels, slack=MAX_EDITS), _long_texts(targets, slack=0)
+    probes, index, is_short = [], [], F.col("length") <= _SHORT_REST
     while True:
-        short_labels = labels.where(length <= _SHORT_TEXT + MAX_EDITS)
-        long_labels = labels.where(length > _SHORT_TEXT - MAX_EDITS)
-        label_thirds = _segment_signatures(long_labels, slack=MAX_EDITS)
-        thirds = _segment_signatures(targets.where(length > _SHORT_TEXT), slack=0)
-        crowded = pin_as_table(thirds.groupBy("signature").count().where(F.col("count") > _CROWD))
-        probes += label_thirds, _deletion_signatures(short_labels)
-        index.append(_best_per_pattern(_deletion_signatures(targets.where(length <= _SHORT_TEXT))))
-        index.append(lookup_join(thirds, crowded, ["signature"], "left_anti"))
+        labels = _narrowed(labels.where(~is_short), slack=1)
+        targets = _narrowed(targets.where(~is_short), slack=0)
+        crowded = pin_as_table(targets.groupBy("signature").count().where(F.col("count") > _CROWD))
+        join = lookup_join_for(crowded)
+        probes.append(labels)
+        index.append(join(targets.select("id", "signature"), crowded, ["signature"], "left_anti"))
         if crowded.isEmpty():
             break
-        labels, targets = (_rests(side, crowded) for side in (label_thirds, thirds))
-
-    probes, index = (
-        union_all(part.select("text", "weight", "signature") for part in parts).distinct()
+        labels = pin_as_table(join(labels, crowded, ["signature"], "left_semi"))
+        targets = pin_as_table(join(targets, crowded, ["signature"], "left_semi"))
+        short_labels.append(labels.where(is_short))
+        short_targets.append(targets.where(is_short))
+
+    probes.append(_deletion_signatures(union_all(short_labels)))
+    index.append(_best_per_pattern(_deletion_signatures(union_all(short_targets))))
+    return [
+        union_all(part.select("id", "signature") for part in parts).distinct()
         for parts in (probes, index)
-    )
-    # Spark's size estimate ignores how many signatures a text has, so it must not broadcast.
-    index = index.toDF("target", "target_weight", "signature").hint("merge")
-    return probes.toDF("label", "label_weight", "signature").join(index, "signature")
-
-
-def _rests(thirds: DataFrame, crowded: DataFrame) -> DataFrame:
-    """What is left of the texts around each of their crowded thirds."""
-    return pin_as_table(
-        lookup_join(thirds, crowded, ["signature"], "left_semi")
-        .groupBy("text", "weight", "rest", "cut")
-        .agg(F.min("places").alias("places"))
-    )
+    ]
 
 
 def _best_per_pattern(signatures: DataFrame) -> DataFrame:
@@ -87,9 +105,9 @@ def _best_per_pattern(signatures: DataFrame) -> DataFrame:
     The edits that reach one of them through this signature reach all of them, so no other can be
     a label's best. This bounds the targets that a label meets, however many are alike.
     """
-    best = F.min_by(F.struct("text", "weight"), F.struct(-F.col("weight"), "text"))
-    patterns = signatures.groupBy("signature", "deleted").agg(best.alias("best"))
-    return patterns.select("best.*", "signature")
+    # These targets are equal outside their rests, which therefore sort as the whole texts do.
+    best = F.min_by("id", F.struct(-F.col("weight"), "rest"))
+    return signatures.groupBy("signature", "deleted").agg(best.alias("id"))
 
 
 def _each(first: Column | int, last: Column | int) -> Column:
@@ -109,34 +127,69 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
         texts.withColumn("later", _each(0, F.length("rest")))
         .withColumn("earlier", _each(0, F.greatest(F.col("later") - 1, F.lit(0))))
         .select(
-            "text",
+            "id",
+            "weight",
+            "rest",
+            F.xxhash64("signature", remainder).alias("signature"),
+            F.struct("earlier", "later").alias("deleted"),
+        )
+    )
+
+
+def _long_texts(texts: DataFrame, slack: int) -> DataFrame:
+    """Each text as a rest in one piece, for every long target ``length`` within ``slack`` of it."""
+    return (
+        texts.withColumn("length", _each(F.length("text") - slack, F.length("text") + slack))
+        .where(F.col("length") > _SHORT_TEXT)
+        .select(
+            "id",
             "weight",
-            F.xxhash64("cut", remainder).alias("signature"),
-            F.struct("places", "earlier", "later").alias("deleted"),
+            F.col("length").cast("long").alias("signature"),
+            F.col("text").alias("rest"),
+            "length",
+            F.lit(None).cast("int").alias("border"),
+            (F.length("text") - F.col("length")).alias("shift"),
         )
     )
 
 
-def _segment_signatures(texts: DataFrame, slack: int) -> DataFrame:
-    """What a text holds where the thirds of a target would be, give or take ``slack`` edits."""
-    length, segment = F.col("target_length"), F.col("segment")
-    start = F.floor(length * segment / _SEGMENTS).cast("int")
-    end = F.floor(length * (segment + 1) / _SEGMENTS).cast("int")
-    before, after = start + F.col("shift"), end + F.col("shift")
-    piece = F.substr("rest", before + 1, end - start)
+def _quarter(start: Column, end: Column, number: Column) -> list[Column]:
+    """Where the quarter with a number from 0 begins and ends within a piece."""
+    return [start + F.floor((end - start) * (number + n) / _QUARTERS).cast("int") for n in (0, 1)]
+
+
+def _narrowed(rests: DataFrame, slack: int) -> DataFrame:
+    """A new signature and rest for every choice of the quarters of a rest that hold its edits.
+
+    A target's rest has ``length`` characters, and its second piece, if any, starts at ``border``.
+    A label's first piece is ``shift`` characters longer than the target's. Each of two pieces may
+    be ``slack`` characters longer or shorter: one for a label's single edit, none for a target.
+    """
+    length, first, second, shift = map(F.col, ("length", "first", "second", "shift"))
+    one_piece, surplus = F.isnull("border"), F.col("surplus")
+    splits, stays_whole = one_piece & (first < second), one_piece & (first == second)
+    start, end = _quarter(F.lit(0), F.coalesce("border", length), first)
+    next_start, next_end = _quarter(F.coalesce("border", F.lit(0)), length, second)
+    next_start = F.greatest(next_start, end)
+    least_shift = F.when(splits, F.greatest(surplus - slack, F.lit(-slack))).otherwise(shift)
+    most_shift = F.when(splits, F.least(surplus + slack, F.lit(slack))).otherwise(shift)
+    edges = (F.lit(0), start, end + shift, next_start + shift, next_end + surplus, length + surplus)
+    head, piece, middle, next_piece, tail = (
+        F.substr("rest", low + 1, high - low) for low, high in pairwise(edges)
+    )
     return (
-        texts.withColumn("target_length", _each(F.length("rest") - slack, F.length("rest") + slack))
-        .withColumn("segment", _each(0, _SEGMENTS - 1))
-        .withColumn("shift", _each(-slack, slack))
-        .where((before >= 0) & (after <= F.length("rest")))
-        # The edits that shift a third, and those that make up the length after it, all count.
-        .where(F.abs("shift") + F.abs(F.length("rest") - length - F.col("shift")) <= slack)
+        rests.withColumn("surplus", F.length("rest") - length)
+        .withColumn("first", _each(0, _QUARTERS - 1))
+        .withColumn("second", _each(F.when(one_piece, first).otherwise(0), _QUARTERS - 1))
+        .withColumn("shift", _each(least_shift, most_shift))
+        .where((start <= end + shift) & (next_start + shift <= next_end + surplus))
         .select(
-            "text",
+            "id",
             "weight",
-            F.xxhash64("cut", length, segment, piece).alias("signature"),
-            F.concat(F.left("rest", before), F.substr("rest", after + 1)).alias("rest"),
-            F.xxhash64("cut", piece).alias("cut"),
-            F.xxhash64("places", before).alias("places"),
+            F.xxhash64("signature", first, second, head, middle, tail).alias("signature"),
+            F.concat(piece, next_piece).alias("rest"),
+            (end - start + next_end - next_start).alias("length"),
+            F.when(~stays_whole, end - start).alias("border"),
+            "shift",
         )
     )

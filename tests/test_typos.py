@@ -2,8 +2,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from staffmart.operators.edit_distance import candidate_pairs, closest_targets
+from staffmart.operators.edit_distance import _signatures, candidate_pairs, closest_targets
 from staffmart.quality.labels import role_typos
 from staffmart.runtime import local_frame
 from staffmart.sources.tables import distinct_records
@@ -63,6 +64,40 @@ def test_padded_labels_meet_few_targets_and_lose_none(spark):
     assert_same_rows(met, typos.items())
 
 
+def test_long_labels_with_a_shared_ending_have_signatures_in_proportion_to_their_length(spark):
+    rng, length, count = random.Random(0), 2000, 20
+    # Made-up roles, filled up with a repeated remark.
+    roles = [("".join(rng.choices("bcdfgh", k=12)) + "·migré" * 400)[:length] for _ in range(count)]
+    rows = [(number, role, 1) for number, role in enumerate(roles)]
+    texts = local_frame(spark, rows, "id bigint, text string, weight bigint")
+    probes, index = _signatures(texts, texts)
+    assert count <= index.count() <= count * length
+    # A label tries three shifts for each signature of a target.
+    assert count <= probes.count() <= 3 * count * length
+
+
+def test_crowds_that_differ_in_two_distant_places_lose_no_best_target(spark):
+    rng = random.Random(0)
+    stem, letters = "".join(rng.choices("ab é😀", k=66)), "abcdefghijklmnopqré😀"
+    texts = {f"{one}{stem[:40]}{other}{stem[40:]}" for one in letters for other in letters[:3]}
+    texts |= {f"{' ' * 64}{one}{other}" for one in letters for other in ("", "a")}
+    typos = {misspell(rng, text) for text in sorted(texts) for _ in range(12)}
+    targets, labels = (
+        local_frame(spark, [(t, rng.choice(w)) for t in sorted(side)], "text string, weight bigint")
+        for side, w in ((texts, (2, 3, 4)), (typos, (1, 2)))
+    )
+    pairs = labels.toDF("label", "own").crossJoin(targets)
+    rank = F.struct("distance", -F.col("weight"), "text")
+    expected = (
+        pairs.withColumn("distance", F.levenshtein("label", "text"))
+        .where("distance <= 2 AND weight >= 2 * own")
+        .groupBy("label", "own")
+        .agg(F.min_by(F.struct("text", "distance", "weight"), rank).alias("best"))
+        .select("label", "best.text", "best.distance", "own", "best.weight")
+    )
+    assert_same_rows(closest_targets(labels, targets, 2), expected)
+
+
 def test_role_suggestions_equal_those_of_comparing_all_pairs(spark, awkward_dir):
     records = distinct_records(spark, awkward_dir)
     counts = Counter(role for (role,) in rows_of(records.select("job_role").dropna()))
