@@ -7,14 +7,19 @@ from pyspark.sql import functions as F
 
 from staffmart.errors import require_equal
 from staffmart.functions.numbers import sum_or_zero
-from staffmart.operators.frames import checksum
+from staffmart.operators.frames import checksum, union_all
 from staffmart.operators.joins import measure_bytes
-from staffmart.runtime import local_frame, run_together
+from staffmart.runtime import local_frame, run_together, scratch_path
 from staffmart.schema import STAR_TABLE_NAMES
+from staffmart.sources.filesystem import delete_at_exit
 from staffmart.sources.star_store import StarStore
 
 BYTES_PER_FILE = 128 * 2**20
 
+_SHARE = "_share"
+# Every task writes a piece of every share, so many shares would make the pieces tiny.
+_MOST_PACKED_SHARES = 32
+
 
 def write_balanced(
     rows: DataFrame, path: str, files: int | None = None, bytes_per_file: int = BYTES_PER_FILE
@@ -25,8 +30,12 @@ def write_balanced(
     ``path`` must be new. Returns one row that sums up the written files that have rows.
     """
     if files is None:
-        files = _files_for(measure_bytes(rows), bytes_per_file)
-    rows.repartition(files).write.parquet(path)
+        dealt = rows.repartition(_files_for(measure_bytes(rows), bytes_per_file))
+    elif 0 < files <= _MOST_PACKED_SHARES:
+        dealt = _packed_shares(rows, files)
+    else:
+        dealt = rows.repartition(files)
+    dealt.write.parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return (
         written.groupBy(F.col("_metadata.file_path"))
@@ -72,5 +81,22 @@ def compact_star(
     )
 
 
+def _packed_shares(rows: DataFrame, shares: int) -> DataFrame:
+    """The rows in a few even partitions, each of which reads its share from compressed columns.
+
+    A file is one task's work. Through a shuffle, that task would fetch several times as many bytes.
+    """
+    spark = rows.sparkSession
+    # The lower 33 bits of the id count the rows within a partition.
+    turn = F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()
+    dealt, folder = rows.withColumn(_SHARE, turn % shares), scratch_path(spark, "shares")
+    dealt.write.parquet(folder, partitionBy=_SHARE, compression="zstd")
+    delete_at_exit(spark, folder)
+    packed = spark.read.schema(dealt.schema).parquet(folder)
+    parts = [packed.where(F.col(_SHARE) == share).coalesce(1) for share in range(shares)]
+    # Spark runs a union of nothing but single partitions as one task; an empty scan prevents that.
+    return union_all([*parts, packed.where(F.col(_SHARE) == shares)]).drop(_SHARE)
+
+
 def _files_for(size: int, bytes_per_file: int) -> int:
     return max(math.ceil(size / bytes_per_file), 1)

@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from staffmart.errors import IncompleteWarehouseError, SourceError
@@ -122,6 +123,23 @@ def test_skewed_rows_are_written_in_even_files(spark, awkward_dir, tmp_path, fil
     assert_same_rows(spark.read.parquet(path), rows)
 
 
+@pytest.mark.parametrize("count, files", [(0, 2), (3000, 1), (3000, 3)])
+def test_a_few_files_are_filled_from_packed_shares(spark, tmp_path, monkeypatch, count, files):
+    path, write, plans = str(tmp_path / "even"), DataFrameWriter.parquet, {}
+
+    def noting_the_plan(writer, folder, **options):
+        plans[folder] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, folder, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    rows = spark.range(count, numPartitions=10)
+    summary = layout.write_balanced(rows, path, files).first()
+    assert "Exchange" not in plans[path] and "FileScan parquet" in plans[path]
+    each = count // files
+    assert tuple(summary) == ((count, files, each, each) if count else (0, 0, None, None))
+    assert_same_rows(spark.read.parquet(path), rows)
+
+
 def test_the_number_of_even_files_follows_the_size_of_the_rows(spark, tmp_path):
     assert layout.write_balanced(spark.range(1000), str(tmp_path / "small")).first().files == 1
     for count, files in ((0, 0), (3000, 3), (9001, 10)):
