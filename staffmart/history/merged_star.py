@@ -1,5 +1,7 @@
 """Merging the change feed into the stored star, so that it equals a full rebuild."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from staffmart.errors import SetupError
 from staffmart.operators import star
 from staffmart.operators.changes import newer_changes
 from staffmart.operators.cleaning import enrich_distinct
-from staffmart.operators.joins import lookup_join_for
+from staffmart.operators.sieve import sparse_join
+from staffmart.runtime import pin_as_table
 from staffmart.schema import DIM_AI, DIM_EMPLOYEE, DIM_JOB, FACT_TABLE, LEDGER, STAR_TABLE_NAMES
 from staffmart.sources.star_store import StarStore
 
@@ -21,7 +24,7 @@ def merge_into_star(store: StarStore, changes: DataFrame) -> int:
     The star must have been stored as ``mergeable``: its ledger tells which changes are applied
     already, and which dimension rows are still in use. The result is the same however changes are
     batched, delayed or repeated. The tables stay plain Parquet, so a merge that changes anything
-    writes them anew, though without shuffling them while its ids fit in a broadcast.
+    writes them anew, but sifts out the rows of untouched employees before any shuffle.
     """
     store.finish_swaps(_TABLES)
     store.require_complete()
@@ -34,14 +37,16 @@ def merge_into_star(store: StarStore, changes: DataFrame) -> int:
     if not changed:
         return 0
 
-    ids, records = updates.select("employee_id"), updates.where(~F.col("deleted"))
-    join = lookup_join_for(ids)
+    ids, records = pin_as_table(updates.select("employee_id")), updates.where(~F.col("deleted"))
 
     def replaced(name: str, new_rows: DataFrame) -> DataFrame:
-        untouched = join(stored[name], ids, ["employee_id"], "left_anti")
+        untouched = sparse_join(stored[name], ids, ["employee_id"], "left_anti")
         return untouched.union(new_rows.select(*untouched.columns))
 
-    ledger = replaced(LEDGER.name, updates)
+    # The ledger is staged first, so that the two dimensions drawn from it do not repeat its join.
+    run_id = uuid.uuid4().hex
+    staged = store.stage(LEDGER.name, replaced(LEDGER.name, updates), run_id=run_id)
+    ledger = store.spark.read.parquet(staged)
     in_use = ledger.where(~F.col("deleted"))
     store.write_all(
         {
@@ -50,6 +55,7 @@ def merge_into_star(store: StarStore, changes: DataFrame) -> int:
             DIM_AI.name: star.dimension(in_use, DIM_AI),
             FACT_TABLE.name: replaced(FACT_TABLE.name, records),
             LEDGER.name: ledger,
-        }
+        },
+        run_id=run_id,
     )
     return changed
