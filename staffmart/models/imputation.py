@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staffmart.models import holdout
 from staffmart.models.scorecard import fit_scorecards
-from staffmart.runtime import pin
+from staffmart.runtime import pin, pin_as_table
 from staffmart.schema import JOB_STATUSES
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def predict_status(records: DataFrame) -> DataFrame:
         for card, status in zip(cards, JOB_STATUSES)
     ]
     predicted = F.array_max(F.array(*options))["status"].alias("predicted_status")
-    scored = pin(prepared.select("employee_id", "job_status", "held_out", predicted))
+    scored = pin_as_table(prepared.select("employee_id", "job_status", "held_out", predicted))
     log.info("held-out records by known and predicted status: %s", status_confusion(scored))
     return scored
 

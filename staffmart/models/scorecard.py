@@ -15,11 +15,14 @@ from pyspark.sql.types import DoubleType, StructType
 
 from staffmart.errors import ConvergenceError
 from staffmart.models.features import Feature, bin_numbers, encode_labels
-from staffmart.runtime import pin_as_table
+from staffmart.runtime import pin_in_pieces
 from staffmart.schema import COLUMN_TYPES
 
 log = logging.getLogger(__name__)
 
+# The trainer keeps a task's examples unpacked, at many times their stored size, for all its steps.
+_EXAMPLES_PER_TASK = 250_000
+
 
 @dataclass(frozen=True)
 class Scorecard:
@@ -103,4 +106,5 @@ def _examples(
         F.array(*values).alias("values"),
     )
     schema = StructType().add("label", DoubleType()).add("features", VectorUDT())
-    return pin_as_table(records.select(label, sparse_vector).toDF(*schema.names), schema)
+    examples = records.select(label, sparse_vector).toDF(*schema.names)
+    return pin_in_pieces(examples, _EXAMPLES_PER_TASK, schema)

@@ -67,6 +67,24 @@ def pin_as_table(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
     return df.sparkSession.read.schema(read_as or df.schema).parquet(path)
 
 
+def pin_in_pieces(df: DataFrame, rows_per_task: int, read_as: StructType) -> DataFrame:
+    """Like :func:`pin_as_table`, but no task reads over ``rows_per_task``, however well they pack.
+
+    The result belongs to a copy of the session that gives each file a task of its own.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "pinned")
+    writer = df.coalesce(_files_worth_writing(df)).write
+    writer.option("maxRecordsPerFile", rows_per_task).parquet(path)
+    delete_at_exit(spark, path)
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    whole_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    copy.conf.set("spark.sql.files.openCostInBytes", whole_task)
+    return copy.read.schema(read_as).parquet(path)
+
+
 def _files_worth_writing(df: DataFrame) -> int:
     """Two per core, or one per MiB that ``df`` reads, which leaves a large table as it is.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staffmart.errors import ConvergenceError
 from staffmart.functions.workforce import is_replaced
-from staffmart.models import imputation, replacement_risk
+from staffmart.models import imputation, replacement_risk, scorecard
 from staffmart.models.scorecard import fit_scorecards
 from staffmart.queries import QUERIES
 from staffmart.schema import JOB_STATUSES
@@ -50,6 +50,24 @@ def test_every_status_is_mostly_recognised(spark, sample_dir):
     assert imputation.status_confusion(scored) == confusion
 
 
+def test_more_examples_are_trained_on_in_more_tasks(spark, monkeypatch):
+    fit, sizes = LogisticRegression.fit, []
+
+    def noting_the_tasks(estimator, examples, settings):
+        sizes.extend(size for _, size in examples.groupBy(F.spark_partition_id()).count().collect())
+        return fit(estimator, examples, settings)
+
+    monkeypatch.setattr(LogisticRegression, "fit", noting_the_tasks)
+    monkeypatch.setattr(scorecard, "_EXAMPLES_PER_TASK", 100)
+    rows = [
+        record(f"E{n}x", job_status=status, industry=status)
+        for n, status in enumerate(JOB_STATUSES * 200)
+    ]
+    scored = imputation.predict_status(frame(spark, rows).coalesce(1))
+    assert sizes == [100] * 6
+    assert scored.where("predicted_status = job_status").count() == 600
+
+
 def test_predicted_satisfaction_beats_the_mean(spark, sample_dir):
     scored = QUERIES["satisfaction_imputation"](spark, sample_dir)
     training, tested = split(scored, "job_satisfaction", range(1, 11))
