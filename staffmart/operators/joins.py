@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from staffmart.functions.numbers import sum_or_zero
 from staffmart.functions.rows import content_hash
-from staffmart.runtime import pin, shuffle_partitions
+from staffmart.runtime import pin, pin_as_table, shuffle_partitions
 
 _ROW_BYTES = 16
 _SLOT_BYTES = 8
@@ -20,6 +20,10 @@ _PROBE_FRACTION = 0.01
 _PROBED_ROWS_PER_PIECE = 50
 # A key outside the busiest 10,000 holds under a 10,000th of the rows and needs no splitting.
 _HOT_KEY_LIMIT = 10_000
+# Popular keys are many more than hot ones, so it takes a larger sample to find them.
+_POPULARITY_FRACTION = 0.1
+# Leaves room in a broadcast for popular rows that are wider than their table's average.
+_BROADCAST_FILL = 0.75
 
 
 def measure_bytes(df: DataFrame) -> int:
@@ -86,6 +90,37 @@ def lookup_join_for(table: DataFrame) -> Callable[..., DataFrame]:
     return _broadcast_join if fits_in_broadcast(table) else salted_join
 
 
+def popular_lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """The result of :func:`lookup_join`, for a table of which a small part serves most ``rows``.
+
+    If the table is too large to broadcast, its most used part is broadcast instead, and only the
+    other ``rows`` are shuffled. Both sides are read more than once.
+    """
+    if fits_in_broadcast(table):
+        return _broadcast_join(rows, table, keys, how)
+    popular = _popular_part(rows, table, keys)
+    if popular is None:
+        return salted_join(rows, table, keys, how)
+    others = salted_join(_broadcast_join(rows, popular, keys, "left_anti"), table, keys, how)
+    if how == "left_anti":
+        return others
+    return others.union(_broadcast_join(rows, popular, keys, "inner" if how == "left" else how))
+
+
+def _popular_part(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The table's rows for the commonest keys of ``rows``; None unless they fit in a broadcast."""
+    room = broadcast_limit(table.sparkSession) * _BROADCAST_FILL
+    if room <= 0:
+        return None
+    uses = rows.select(*keys).sample(_POPULARITY_FRACTION, seed=0).groupBy(*keys).count()
+    most_keys = int(room * table.count() / measure_bytes(table))
+    commonest = uses.orderBy(F.desc("count"), *keys).limit(most_keys).select(*keys)
+    popular = pin_as_table(null_safe_join(table, commonest, keys, "left_semi"))
+    return popular if fits_in_broadcast(popular) else None
+
+
 def _broadcast_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return null_safe_join(rows, F.broadcast(table), keys, how)
 

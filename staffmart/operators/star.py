@@ -10,17 +10,20 @@ dimensions in three ways:
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffmart.operators.changes import as_unchanged
-from staffmart.operators.cleaning import enrich
-from staffmart.operators.joins import lookup_join, lookup_join_for, salted_join
+from staffmart.operators.cleaning import enrich, with_salary_change
+from staffmart.operators.joins import lookup_join, lookup_join_for, popular_lookup_join, salted_join
 from staffmart.operators.ordering import with_row_number
-from staffmart.runtime import pin, run_together
+from staffmart.runtime import pin, pin_as_table, run_together
 from staffmart.schema import (
+    DIM_AI,
+    DIM_EMPLOYEE,
+    DIM_JOB,
     DIMENSION_COLUMNS,
     DIMENSIONS,
     FACT_MEASURES,
@@ -80,12 +83,19 @@ def split_keyed_star(enriched: DataFrame) -> Star:
     """The surrogate-key star of enriched records."""
     keyed = run_together(enriched.sparkSession, lambda s: keyed_dimension(enriched, s), DIMENSIONS)
     dimensions = {spec.name: table for spec, table in zip(DIMENSIONS, keyed)}
-    facts = pin(fact_table(enriched, full_keys=True))
+    # The salary changes pack badly, and cost less to derive again than to carry through the joins.
+    facts = fact_table(enriched, full_keys=True).drop("salary_change", "salary_change_percent")
+    facts = pin_as_table(facts)
     # Employees come last: theirs is the join that shuffles, and by then the facts are narrow.
     for spec in reversed(DIMENSIONS):
-        facts = lookup_join(facts, dimensions[spec.name], spec.columns).drop(*spec.columns)
+        facts = _join_for(spec)(facts, dimensions[spec.name], spec.columns).drop(*spec.columns)
     keys = [spec.surrogate_key for spec in DIMENSIONS]
-    return dimensions | {FACT_TABLE.name: facts.select(*keys, *FACT_MEASURES)}
+    return dimensions | {FACT_TABLE.name: with_salary_change(facts).select(*keys, *FACT_MEASURES)}
+
+
+def _join_for(spec: DimensionSpec) -> Callable[..., DataFrame]:
+    """Jobs outgrow a broadcast through their long tail, while most facts have a common one."""
+    return popular_lookup_join if spec == DIM_JOB else lookup_join
 
 
 def join_on_declared_keys(star: Star) -> DataFrame:
@@ -135,6 +145,8 @@ def join_on_full_keys(star: Star) -> DataFrame:
 def join_on_surrogate_keys(star: Star) -> DataFrame:
     """Keyed facts with the columns of their dimensions."""
     joined = star[FACT_TABLE.name]
-    for spec in DIMENSIONS:
-        joined = lookup_join(joined, star[spec.name], [spec.surrogate_key], "inner")
-    return joined
+    # Jobs come first: their join reads the facts several times, which is cheap before a shuffle.
+    for spec in (DIM_JOB, DIM_EMPLOYEE, DIM_AI):
+        joined = _join_for(spec)(joined, star[spec.name], [spec.surrogate_key], "inner")
+    columns = (name for spec in (FACT_TABLE, *DIMENSIONS) for name in star[spec.name].columns)
+    return joined.select(*dict.fromkeys(columns))
