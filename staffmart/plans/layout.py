@@ -9,7 +9,7 @@ from staffmart.errors import require_equal
 from staffmart.functions.numbers import sum_or_zero
 from staffmart.operators.frames import checksum, union_all
 from staffmart.operators.joins import measure_bytes
-from staffmart.runtime import local_frame, run_together, scratch_path
+from staffmart.runtime import local_frame, run_together, scratch_path, split_bytes
 from staffmart.schema import STAR_TABLE_NAMES
 from staffmart.sources.filesystem import delete_at_exit
 from staffmart.sources.star_store import StarStore
@@ -52,9 +52,10 @@ def write_balanced(
 def compact_star(
     store: StarStore, max_files: int | None = None, bytes_per_file: int = BYTES_PER_FILE
 ) -> DataFrame:
-    """Rewrite each table that has more than ``max_files`` files. Each file is one task's work.
+    """Rewrite each table that has more than ``max_files`` files.
 
     Without ``max_files``, each table may have a file per ``bytes_per_file`` that it takes on disk.
+    On a mounted file system, a file larger than the session's input splits is many tasks' work.
     The new files are written beside the table, and swapped in only if they have its checksum.
     Returns the rows and files before and after.
     """
@@ -63,11 +64,11 @@ def compact_star(
     def compact(name: str) -> tuple[str, int, int, int, int]:
         files_before = store.inspect(name).parquet_files
         before = after = checksum(store.read(name))
-        cap = max_files
-        if cap is None:
-            cap = _files_for(store.stored_bytes(name), bytes_per_file)
+        size = store.stored_bytes(name)
+        cap = _files_for(size, bytes_per_file) if max_files is None else max_files
         if files_before > cap:
-            staged = store.stage(name, store.read(name), cap, store.run_id(name))
+            jointly = size > cap * split_bytes(store.spark)
+            staged = store.stage(name, store.read(name), cap, store.run_id(name), jointly)
             after = checksum(store.spark.read.parquet(staged))
             require_equal(f"checksum of {staged}", before, after)
             store.swap_in(name, staged)

@@ -48,6 +48,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The bytes of files that the session means one task to read at most."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where losing an executor cannot change it."""
     shared_folder(df.sparkSession)

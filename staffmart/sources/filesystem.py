@@ -26,6 +26,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.isDirectory(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if only Spark can reach it."""
+    filesystem, location = _resolve(spark, path)
+    uri = filesystem.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and those above it, unless it is there."""
     filesystem, location = _resolve(spark, path)

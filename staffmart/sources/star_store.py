@@ -16,6 +16,7 @@ from staffmart.errors import IncompleteWarehouseError
 from staffmart.runtime import run_together, scratch_path
 from staffmart.schema import DIM_JOB, KEYED_STAR_TABLES, STAR_TABLE_NAMES, STAR_TABLES, TableSpec
 from staffmart.sources import filesystem
+from staffmart.sources.joint_files import can_write_jointly, write_jointly
 
 log = logging.getLogger(__name__)
 
@@ -67,14 +68,27 @@ class StarStore:
         self.swap_in(name, self.stage(name, rows, max_files, run_id))
 
     def stage(
-        self, name: str, rows: DataFrame, max_files: int | None = None, run_id: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        max_files: int | None = None,
+        run_id: str | None = None,
+        jointly: bool = False,
     ) -> str:
         """Write a table's replacement to a new folder, and return that.
 
-        ``max_files`` caps its files, and so the tasks of its last stage.
+        ``max_files`` caps its files, and so the tasks of its last stage. With ``jointly``, all
+        tasks share those files instead, where :func:`can_write_jointly` allows it.
         """
         folder = self.path(f"_incoming/{name}-{uuid.uuid4().hex}")
-        (rows if max_files is None else rows.coalesce(max_files)).write.parquet(folder)
+        if max_files is None:
+            rows.write.parquet(folder)
+        elif jointly and can_write_jointly(rows, folder):
+            write_jointly(rows, folder, max_files)
+        else:
+            if jointly:
+                log.warning("tasks cannot share the files of %s; each takes one task", folder)
+            rows.coalesce(max_files).write.parquet(folder)
         self._schemas[folder] = rows.schema
         if run_id is not None:
             filesystem.write_note(self.spark, f"{folder}/{_RUN_NOTE}", run_id)
